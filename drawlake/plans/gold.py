@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drawlake.functions import utc_date, utc_hour
 from drawlake.operators.ranking import competition_rank
+from drawlake.plans.silver import ENRICHED_ENTRIES_SQL
 
 FACT_COLUMNS = ["entry_id", "ticket_number", "farmer_mobile", "retailer_id", "entry_date",
                 "entry_hour", "year_month", "campaign_day", "quantity", "state_rate", "state",
@@ -90,3 +91,70 @@ def retailer_leaderboard(fact: DataFrame, dim: DataFrame) -> DataFrame:
         "total_quantity", "unique_farmers", "first_entry_date", "last_entry_date",
         "legal_name", "retailer_full_name", "erp_code", "rank_in_zone", "rank_in_state",
         "rank_overall")
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+def _with_enriched(body: str) -> str:
+    return f"WITH enriched AS ({ENRICHED_ENTRIES_SQL}),\n{body}"
+
+
+FACT_ENTRIES_SQL = _with_enriched("""
+dated AS (
+    SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS entry_date FROM enriched
+)
+SELECT id AS entry_id, ticket_number, farmer_mobile, retailer_account_id AS retailer_id,
+       entry_date, CAST(hour(timezone('UTC', created_at)) AS INTEGER) AS entry_hour,
+       strftime(entry_date, '%Y-%m') AS year_month,
+       CAST(date_diff('day', (SELECT min(entry_date) FROM dated), entry_date) + 1 AS INTEGER)
+           AS campaign_day,
+       quantity, state_rate, state, district, zone, sales_region, inventory_ledger_id
+FROM dated
+""")
+
+DIM_DATE_SQL = _with_enriched("""
+bounds AS (
+    SELECT min(CAST(timezone('UTC', created_at) AS DATE)) AS first_date,
+           max(CAST(timezone('UTC', created_at) AS DATE)) AS last_date
+    FROM enriched
+), days AS (
+    SELECT CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS date,
+           first_date
+    FROM bounds WHERE first_date IS NOT NULL
+)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(quarter(date) AS INTEGER) AS quarter, CAST(weekofyear(date) AS INTEGER) AS week_of_year,
+       CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, dayname(date) AS day_name,
+       monthname(date) AS month_name, strftime(date, '%Y-%m') AS year_month,
+       dayofweek(date) IN (0, 6) AS is_weekend,
+       CAST(date_diff('day', first_date, date) + 1 AS INTEGER) AS campaign_day
+FROM days
+""")
+
+DIM_RETAILER_SQL = """
+SELECT buyer_account_id AS retailer_id, erp_code, legal_name, state, district, sub_district,
+       sales_region, zone, mdt_hq, status, concat_ws(' ', first_name, last_name)
+           AS retailer_full_name
+FROM retailers
+"""
+
+RETAILER_LEADERBOARD_SQL = f"""
+WITH fact AS ({FACT_ENTRIES_SQL}),
+dim AS ({DIM_RETAILER_SQL}),
+totals AS (
+    SELECT retailer_id, state, zone, sales_region, district,
+           CAST(count(*) AS BIGINT) AS total_entries,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity,
+           CAST(count(DISTINCT farmer_mobile) AS BIGINT) AS unique_farmers,
+           min(entry_date) AS first_entry_date, max(entry_date) AS last_entry_date
+    FROM fact GROUP BY ALL
+), board AS (
+    SELECT t.*, d.legal_name, d.retailer_full_name, d.erp_code
+    FROM totals t LEFT JOIN dim d ON t.retailer_id = d.retailer_id
+)
+SELECT *,
+       CAST(rank() OVER (PARTITION BY zone ORDER BY total_entries DESC) AS INTEGER) AS rank_in_zone,
+       CAST(rank() OVER (PARTITION BY state ORDER BY total_entries DESC) AS INTEGER)
+           AS rank_in_state,
+       CAST(rank() OVER (ORDER BY total_entries DESC) AS INTEGER) AS rank_overall
+FROM board
+"""

@@ -134,3 +134,91 @@ def ledger_enriched(ledger: DataFrame, run_time: dt.datetime | str | None = None
         to_int("_run_out").alias("running_stock_out"),
         F.col("movement_number").cast("int").alias("movement_number"),
         instant_literal(run_time).alias("_silver_processed_at"))
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+# The cleaned-entry columns without the run-time metadata, in table order.
+ENRICHED_ENTRIES_SQL = """
+WITH geo AS (
+    SELECT buyer_account_id, state, district, sub_district, sales_region,
+           CASE WHEN state = 'West Bengal' THEN 'East'
+                WHEN state = 'Karnataka' THEN 'South 2' ELSE zone END AS zone,
+           mdt_hq, status, erp_code
+    FROM retailers
+    WHERE state IS NOT NULL AND trim(state, ' ') <> ''
+), valid AS (
+    SELECT id, ticket_number, trim(farmer_name, ' ') AS farmer_name, farmer_mobile,
+           retailer_account_id, product_id, manufacturer_id,
+           CAST(trunc(quantity) AS INTEGER) AS quantity, inventory_ledger_id,
+           notification_status, notification_sent_at, created_at
+    FROM lucky_draw
+    WHERE quantity > 0 AND quantity < 10000
+), joined AS (
+    SELECT v.*, g.state, g.district, g.sub_district, g.sales_region, g.zone, g.mdt_hq,
+           g.status, g.erp_code
+    FROM valid v LEFT JOIN geo g ON v.retailer_account_id = g.buyer_account_id
+), totals AS (
+    SELECT *, CAST(sum(quantity) OVER (PARTITION BY state) AS BIGINT) AS state_total_quantity,
+           CAST(count(*) OVER (PARTITION BY state) AS BIGINT) AS state_total_entries
+    FROM joined
+)
+SELECT *, ((200 * state_total_quantity + state_total_entries)
+           // (2 * state_total_entries)) / 100.0 AS state_rate
+FROM totals
+"""
+
+FARMER_PROFILES_SQL = f"""
+WITH enriched AS ({ENRICHED_ENTRIES_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY farmer_mobile
+        ORDER BY created_at DESC NULLS LAST, id DESC NULLS LAST, farmer_name DESC NULLS LAST,
+                 state DESC NULLS LAST, district DESC NULLS LAST) AS rn
+    FROM enriched
+), agg AS (
+    SELECT farmer_mobile, CAST(count(*) AS BIGINT) AS total_entries,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity,
+           min(created_at) AS first_entry_date, max(created_at) AS last_entry_date,
+           CAST(count(DISTINCT retailer_account_id) AS BIGINT) AS unique_retailers
+    FROM enriched GROUP BY farmer_mobile
+)
+SELECT a.farmer_mobile, r.farmer_name, r.state, r.district, a.total_entries, a.total_quantity,
+       a.first_entry_date, a.last_entry_date, a.unique_retailers,
+       CAST(a.total_entries AS INTEGER) AS entry_rank_asc, 1 AS entry_rank_desc
+FROM agg a JOIN ranked r ON a.farmer_mobile IS NOT DISTINCT FROM r.farmer_mobile AND r.rn = 1
+"""
+
+# The enriched ledger without the run-time metadata; movements ordered per retailer.
+LEDGER_ENRICHED_SQL = """
+WITH w AS (
+    SELECT *,
+        lag(balance_after) OVER o AS prev_b, lead(balance_after) OVER o AS next_b,
+        lag(created_at) OVER o AS prev_t,
+        sum(CASE WHEN quantity_change > 0 THEN quantity_change ELSE 0 END) OVER r AS run_in,
+        sum(CASE WHEN quantity_change < 0 THEN -quantity_change ELSE 0 END) OVER r AS run_out,
+        row_number() OVER o AS movement_number
+    FROM retailer_ledger
+    WINDOW o AS (PARTITION BY retailer_account_id ORDER BY created_at NULLS FIRST,
+                 id NULLS FIRST, inventory_id NULLS FIRST, product_id NULLS FIRST,
+                 manufacturer_id NULLS FIRST, quantity_change NULLS FIRST,
+                 balance_after NULLS FIRST, ledger_type NULLS FIRST, actor_type NULLS FIRST,
+                 actor_id NULLS FIRST, reference_id NULLS FIRST),
+           r AS (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, inventory_id, retailer_account_id, product_id, manufacturer_id,
+       TRY_CAST(trunc(quantity_change) AS INTEGER) AS quantity_change,
+       TRY_CAST(trunc(balance_after) AS INTEGER) AS balance_after,
+       ledger_type, actor_type, actor_id, reference_id, created_at,
+       strftime(timezone('UTC', created_at), '%Y-%m') AS year_month,
+       TRY_CAST(trunc(prev_b) AS INTEGER) AS prev_balance,
+       TRY_CAST(trunc(next_b) AS INTEGER) AS next_balance,
+       CASE WHEN quantity_change > 0 THEN 'IN' WHEN quantity_change < 0 THEN 'OUT'
+            ELSE 'ADJUSTMENT' END AS movement_direction,
+       CAST(date_diff('day', CAST(timezone('UTC', prev_t) AS DATE),
+                      CAST(timezone('UTC', created_at) AS DATE)) AS INTEGER)
+           AS days_since_last_movement,
+       TRY_CAST(trunc(run_in) AS INTEGER) AS running_stock_in,
+       TRY_CAST(trunc(run_out) AS INTEGER) AS running_stock_out,
+       CAST(movement_number AS INTEGER) AS movement_number
+FROM w
+"""
