@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.functions import valid_quantity
+from drawlake.plans.gold import FACT_ENTRIES_SQL
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.05
@@ -97,3 +98,42 @@ def farmer_monthly_cohorts(fact: DataFrame) -> DataFrame:
         "cohort_month", "activity_month",
         (month_index("activity_month") - month_index("cohort_month")).cast("int")
         .alias("months_since"), "active_farmers")
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+FARMER_ENTRY_INTERVALS_SQL = f"""
+WITH fact AS ({FACT_ENTRIES_SQL}),
+a AS (SELECT farmer_mobile, CAST(count(*) AS BIGINT) AS entries,
+             CAST(count(DISTINCT entry_date) AS BIGINT) AS active_days,
+             min(entry_date) AS first_date, max(entry_date) AS last_date
+      FROM fact WHERE farmer_mobile IS NOT NULL AND entry_date IS NOT NULL
+      GROUP BY farmer_mobile)
+SELECT *, CASE WHEN active_days > 1
+               THEN date_diff('day', first_date, last_date) / (active_days - 1) END
+           AS mean_gap_days
+FROM a
+"""
+
+MULTI_RETAILER_FARMERS_SQL = f"""
+WITH fact AS ({FACT_ENTRIES_SQL}),
+p AS (SELECT farmer_mobile, retailer_id, count(*) AS n FROM fact
+      WHERE farmer_mobile IS NOT NULL AND retailer_id IS NOT NULL GROUP BY ALL)
+SELECT farmer_mobile, CAST(count(*) AS BIGINT) AS retailers, CAST(sum(n) AS BIGINT) AS entries,
+       max(n) / sum(n) AS top_retailer_share
+FROM p GROUP BY farmer_mobile HAVING count(*) >= 2
+"""
+
+FARMER_MONTHLY_COHORTS_SQL = f"""
+WITH fact AS ({FACT_ENTRIES_SQL}),
+a AS (SELECT DISTINCT farmer_mobile, year_month FROM fact
+      WHERE farmer_mobile IS NOT NULL AND year_month IS NOT NULL),
+c AS (SELECT farmer_mobile, min(year_month) AS cohort_month FROM a GROUP BY farmer_mobile)
+SELECT c.cohort_month, a.year_month AS activity_month,
+       CAST((CAST(substr(a.year_month, 1, 4) AS INTEGER) * 12
+             + CAST(substr(a.year_month, 6, 2) AS INTEGER))
+            - (CAST(substr(c.cohort_month, 1, 4) AS INTEGER) * 12
+               + CAST(substr(c.cohort_month, 6, 2) AS INTEGER)) AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS active_farmers
+FROM a JOIN c USING (farmer_mobile)
+GROUP BY ALL
+"""

@@ -18,3 +18,24 @@ def shared_farmer_retailer_groups(entries: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comps.join(sizes, "component").where(F.col("group_size") >= 2)
             .select("retailer_account_id", F.col("component").alias("group_id"), "group_size"))
+
+
+# Reference SQL (DuckDB): the transitive closure of retailer links, by brute force.
+SHARED_FARMER_RETAILER_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+    SELECT DISTINCT retailer_account_id AS r, farmer_mobile AS f FROM lucky_draw
+    WHERE quantity > 0 AND quantity < 10000 AND farmer_mobile IS NOT NULL
+      AND retailer_account_id IS NOT NULL
+), link AS (
+    SELECT DISTINCT a.r AS a, b.r AS b FROM e a JOIN e b ON a.f = b.f
+), reach(a, b) AS (
+    SELECT a, b FROM link
+    UNION
+    SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a
+), g AS (
+    SELECT a AS retailer_account_id, min(b) AS group_id, count(DISTINCT b) AS group_size
+    FROM reach GROUP BY a
+)
+SELECT retailer_account_id, group_id, CAST(group_size AS BIGINT) AS group_size
+FROM g WHERE group_size >= 2
+"""

@@ -199,3 +199,134 @@ def notification_status_summary(entries: DataFrame) -> DataFrame:
         F.count(sent).alias("with_sent_time"),
         F.count(F.when(sent < created, F.lit(1))).alias("sent_before_created"),
         F.avg(seconds_between(sent, created)).alias("avg_delay_seconds"))
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+def _table_checks_sql(table: str, checks: dict[str, str]) -> str:
+    extra = "".join(f",\n        CAST(count(CASE WHEN {test} THEN 1 END) AS BIGINT) AS {name}"
+                    for name, test in checks.items())
+    pairs = ", ".join(["('rows', n)", "('null_id', null_id)", "('repeated_rows', n - dr)",
+                       "('repeated_ids', n - di)"] + [f"('{name}', {name})" for name in checks])
+    return f"""
+SELECT '{table}' AS table_name, c.check_name, CAST(c.v AS BIGINT) AS failing_rows
+FROM (
+    SELECT count(*) AS n, count(CASE WHEN id IS NULL THEN 1 END) AS null_id,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS dr,
+        count(DISTINCT id) AS di{extra}
+    FROM {table} t
+) s, (VALUES {pairs}) AS c(check_name, v)
+"""
+
+
+SOURCE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _table_checks_sql("retailers", {
+        "state_unusable": "state IS NULL OR trim(state, ' ') = ''"}),
+    _table_checks_sql("lucky_draw", {
+        "quantity_null": "quantity IS NULL",
+        "quantity_out_of_range": "quantity IS NOT NULL AND NOT (quantity > 0 AND quantity < 10000)",
+        "unknown_retailer": "retailer_account_id IS NULL OR retailer_account_id NOT IN "
+                            "(SELECT buyer_account_id FROM retailers "
+                            "WHERE buyer_account_id IS NOT NULL)",
+        "created_at_null": "created_at IS NULL"}),
+    _table_checks_sql("retailer_ledger", {
+        "quantity_change_null": "quantity_change IS NULL",
+        "balance_after_null": "balance_after IS NULL",
+        "created_at_null": "created_at IS NULL"}),
+    _table_checks_sql("retailer_inventory", {}),
+])
+
+QUANTITY_REJECTIONS_SQL = """
+SELECT *, CASE WHEN quantity IS NULL THEN 'quantity_null'
+               WHEN quantity <= 0 THEN 'quantity_not_positive'
+               WHEN quantity >= 10000 THEN 'quantity_too_large' END AS reject_reason
+FROM lucky_draw
+"""
+
+ORPHAN_ENTRIES_SQL = """
+SELECT retailer_account_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(CASE WHEN quantity > 0 AND quantity < 10000 THEN 1 END) AS BIGINT) AS valid_rows,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM lucky_draw
+WHERE retailer_account_id IS NULL OR retailer_account_id NOT IN
+      (SELECT buyer_account_id FROM retailers WHERE buyer_account_id IS NOT NULL)
+GROUP BY retailer_account_id
+"""
+
+DUPLICATE_RETAILER_ACCOUNTS_SQL = """
+SELECT buyer_account_id, CAST(count(*) AS BIGINT) AS retailer_rows,
+       CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids
+FROM retailers WHERE buyer_account_id IS NOT NULL
+GROUP BY buyer_account_id HAVING count(DISTINCT id) >= 2
+"""
+
+ENTRY_DUPLICATES_SQL = """
+SELECT id, CAST(sum(c) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS versions
+FROM (SELECT *, count(*) AS c FROM lucky_draw GROUP BY ALL)
+GROUP BY id HAVING sum(c) > 1
+"""
+
+TICKET_NUMBER_REUSE_SQL = """
+SELECT ticket_number, CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids,
+       CAST(count(*) AS BIGINT) AS rows
+FROM lucky_draw WHERE ticket_number IS NOT NULL
+GROUP BY ticket_number HAVING count(DISTINCT id) >= 2
+"""
+
+ENTRY_LEDGER_RECONCILIATION_SQL = """
+WITH labelled AS (
+    SELECT e.quantity,
+        CASE WHEN e.inventory_ledger_id IS NULL THEN 'no_link'
+             WHEN NOT EXISTS (SELECT 1 FROM retailer_ledger l WHERE l.id = e.inventory_ledger_id)
+                 THEN 'missing'
+             WHEN EXISTS (SELECT 1 FROM retailer_ledger l
+                          WHERE l.id = e.inventory_ledger_id AND l.ledger_type = 'SALE'
+                            AND l.retailer_account_id = e.retailer_account_id
+                            AND l.product_id = e.product_id
+                            AND l.quantity_change = -e.quantity) THEN 'ok'
+             ELSE 'mismatch' END AS status
+    FROM lucky_draw e
+)
+SELECT s.status, CAST(count(l.status) AS BIGINT) AS entries,
+       coalesce(sum(l.quantity), 0)::DECIMAL(38,18) AS quantity
+FROM (VALUES ('ok'), ('mismatch'), ('missing'), ('no_link')) s(status)
+LEFT JOIN labelled l ON l.status = s.status
+GROUP BY s.status
+"""
+
+ZONE_OVERRIDE_AUDIT_SQL = """
+SELECT DISTINCT buyer_account_id, state, zone AS source_zone,
+       CASE state WHEN 'West Bengal' THEN 'East' WHEN 'Karnataka' THEN 'South 2' END AS fact_zone
+FROM retailers
+WHERE state IS NOT NULL AND trim(state, ' ') <> '' AND state IN ('West Bengal', 'Karnataka')
+  AND (zone IS NULL OR zone <> CASE state WHEN 'West Bengal' THEN 'East' ELSE 'South 2' END)
+"""
+
+RETAILER_GEO_QUARANTINE_SQL = """
+SELECT *, CASE WHEN state IS NULL THEN 'state_null' ELSE 'state_blank' END AS reason
+FROM retailers WHERE state IS NULL OR trim(state, ' ') = ''
+"""
+
+FARMER_IDENTITY_VARIANTS_SQL = """
+WITH n AS (
+    SELECT farmer_mobile, regexp_replace(farmer_mobile, '[^0-9]', '', 'g') AS d FROM lucky_draw
+    WHERE farmer_mobile IS NOT NULL
+), m AS (
+    SELECT farmer_mobile,
+           CASE WHEN length(d) = 12 AND starts_with(d, '91') THEN substr(d, 3) ELSE d END
+               AS normalized_mobile
+    FROM n
+)
+SELECT normalized_mobile, CAST(count(DISTINCT farmer_mobile) AS BIGINT) AS raw_variants,
+       CAST(count(*) AS BIGINT) AS entries
+FROM m GROUP BY normalized_mobile HAVING count(DISTINCT farmer_mobile) >= 2
+"""
+
+NOTIFICATION_STATUS_SUMMARY_SQL = """
+SELECT notification_status, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(notification_sent_at) AS BIGINT) AS with_sent_time,
+       CAST(count(CASE WHEN notification_sent_at < created_at THEN 1 END) AS BIGINT)
+           AS sent_before_created,
+       avg((epoch_us(notification_sent_at) - epoch_us(created_at)) / 1000000.0)
+           AS avg_delay_seconds
+FROM lucky_draw GROUP BY notification_status
+"""

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions import month_key
+from drawlake.plans.gold import DIM_DATE_SQL, FACT_ENTRIES_SQL, RETAILER_LEADERBOARD_SQL
+from drawlake.plans.silver import ENRICHED_ENTRIES_SQL, FARMER_PROFILES_SQL
 from drawlake.operators.ranking import competition_rank, top_k_with_ties
 
 
@@ -219,3 +221,188 @@ def top_farmers(profiles: DataFrame, k: int = 100) -> DataFrame:
     ranked = competition_rank(known, "total_quantity", [], "rank")
     return top_k_with_ties(ranked, "rank", k).select(
         "farmer_mobile", "farmer_name", "rank", "total_quantity", "total_entries")
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+def _over_fact(body: str) -> str:
+    return f"WITH fact AS ({FACT_ENTRIES_SQL}),\n{body}"
+
+
+KPI_SUMMARY_SQL = _over_fact("""
+t AS (SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) AS q, CAST(count(*) AS BIGINT) AS n
+      FROM fact)
+SELECT 'quantity' AS metric, q AS value FROM t
+UNION ALL SELECT 'entries', n FROM t
+""")
+
+ZONE_PERFORMANCE_SQL = _over_fact("""
+z AS (SELECT zone, CAST(count(*) AS BIGINT) AS total_entries,
+             CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact GROUP BY zone)
+SELECT zone, total_entries, total_quantity,
+       total_entries / (SELECT count(*) FROM fact) AS entries_share,
+       CASE WHEN (SELECT sum(quantity) FROM fact) <> 0
+            THEN total_quantity / (SELECT sum(quantity) FROM fact) END AS quantity_share
+FROM z
+""")
+
+STATE_DRILLDOWN_SQL = _over_fact("""
+s AS (SELECT 'state' AS level, zone, state, CAST(count(*) AS BIGINT) AS total_entries,
+             CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact GROUP BY zone, state)
+SELECT * FROM s
+UNION ALL SELECT 'zone', zone, NULL, CAST(sum(total_entries) AS BIGINT),
+                 CAST(sum(total_quantity) AS BIGINT) FROM s GROUP BY zone
+UNION ALL SELECT 'all', NULL, NULL, CAST(count(*) AS BIGINT),
+                 CAST(coalesce(sum(quantity), 0) AS BIGINT) FROM fact
+""")
+
+RETAILER_PROFILE_SQL = _over_fact("""
+dim AS (SELECT DISTINCT buyer_account_id AS retailer_id FROM retailers
+        WHERE buyer_account_id IS NOT NULL),
+s AS (SELECT retailer_id, count(*) AS e, sum(quantity) AS q,
+             count(DISTINCT farmer_mobile) AS f, count(DISTINCT entry_date) AS d
+      FROM fact GROUP BY retailer_id)
+SELECT dim.retailer_id, CAST(coalesce(e, 0) AS BIGINT) AS total_entries,
+       CAST(coalesce(q, 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(f, 0) AS BIGINT) AS unique_farmers,
+       CAST(coalesce(d, 0) AS BIGINT) AS active_days,
+       CAST(q AS DOUBLE) / e AS quantity_per_entry
+FROM dim LEFT JOIN s ON dim.retailer_id = s.retailer_id
+""")
+
+MOM_TREND_SQL = _over_fact("""
+m AS (SELECT year_month, count(*) AS e, sum(quantity) AS q FROM fact
+      WHERE year_month IS NOT NULL GROUP BY year_month),
+b AS (SELECT CAST(min(year_month) || '-01' AS DATE) AS lo,
+             CAST(max(year_month) || '-01' AS DATE) AS hi FROM m),
+months AS (SELECT strftime(CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE),
+                           '%Y-%m') AS year_month FROM b WHERE lo IS NOT NULL),
+f AS (SELECT months.year_month, CAST(coalesce(e, 0) AS BIGINT) AS total_entries,
+             CAST(coalesce(q, 0) AS BIGINT) AS total_quantity
+      FROM months LEFT JOIN m ON months.year_month = m.year_month),
+l AS (SELECT *, lag(total_entries) OVER (ORDER BY year_month) AS pe,
+             lag(total_quantity) OVER (ORDER BY year_month) AS pq FROM f)
+SELECT year_month, total_entries, total_quantity,
+       CAST(total_entries - pe AS BIGINT) AS entries_change,
+       CAST(total_quantity - pq AS BIGINT) AS quantity_change,
+       CASE WHEN pe <> 0 THEN 100.0 * (total_entries - pe) / pe END AS entries_change_pct,
+       CASE WHEN pq <> 0 THEN 100.0 * (total_quantity - pq) / pq END AS quantity_change_pct
+FROM l
+""")
+
+
+def _over_fact_and_dates(body: str) -> str:
+    return _over_fact(f"dates AS ({DIM_DATE_SQL}),\n{body}")
+
+
+DAILY_TRACKING_SQL = _over_fact_and_dates("""
+d AS (SELECT entry_date, count(*) AS e, sum(quantity) AS q FROM fact
+      WHERE entry_date IS NOT NULL GROUP BY entry_date),
+f AS (SELECT dates.date, CAST(coalesce(e, 0) AS BIGINT) AS total_entries,
+             CAST(coalesce(q, 0) AS BIGINT) AS total_quantity
+      FROM dates LEFT JOIN d ON dates.date = d.entry_date)
+SELECT *, CAST(sum(total_entries) OVER (ORDER BY date) AS BIGINT) AS running_entries,
+       CAST(sum(total_quantity) OVER (ORDER BY date) AS BIGINT) AS running_quantity
+FROM f
+""")
+
+
+def _over_board(body: str) -> str:
+    return f"WITH board AS ({RETAILER_LEADERBOARD_SQL}),\n{body}"
+
+
+TOP_RETAILERS_SQL = _over_board("""
+cols AS (SELECT * FROM board)
+SELECT 'overall' AS scope, CAST(NULL AS VARCHAR) AS scope_value, rank_overall AS rank,
+       retailer_id, legal_name, total_entries, total_quantity FROM cols WHERE rank_overall <= 10
+UNION ALL
+SELECT 'zone', zone, rank_in_zone, retailer_id, legal_name, total_entries, total_quantity
+FROM cols WHERE rank_in_zone <= 10
+UNION ALL
+SELECT 'state', state, rank_in_state, retailer_id, legal_name, total_entries, total_quantity
+FROM cols WHERE rank_in_state <= 10
+""")
+
+CAMPAIGN_PARTICIPATION_SQL = _over_fact("""
+r AS (SELECT * FROM fact WHERE year_month IS NOT NULL),
+firsts AS (SELECT farmer_mobile, min(year_month) AS fm FROM r
+           WHERE farmer_mobile IS NOT NULL GROUP BY farmer_mobile)
+SELECT r.year_month,
+       CAST(count(DISTINCT r.farmer_mobile) AS BIGINT) AS active_farmers,
+       CAST(count(DISTINCT CASE WHEN firsts.fm = r.year_month THEN r.farmer_mobile END)
+            AS BIGINT) AS new_farmers,
+       CAST(count(DISTINCT r.farmer_mobile)
+            - count(DISTINCT CASE WHEN firsts.fm = r.year_month THEN r.farmer_mobile END)
+            AS BIGINT) AS returning_farmers,
+       CAST(count(DISTINCT r.retailer_id) AS BIGINT) AS active_retailers
+FROM r LEFT JOIN firsts ON r.farmer_mobile = firsts.farmer_mobile
+GROUP BY r.year_month
+""")
+
+GEO_SEGMENTATION_SQL = _over_fact("""
+a AS (SELECT zone, sales_region, state, district, CAST(count(*) AS BIGINT) AS total_entries,
+             CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact GROUP BY ALL)
+SELECT *, CAST(ntile(4) OVER (PARTITION BY zone ORDER BY total_entries DESC,
+                              sales_region NULLS FIRST, state NULLS FIRST,
+                              district NULLS FIRST) AS INTEGER) AS entries_quartile
+FROM a
+""")
+
+INVENTORY_MOVEMENT_MONTHLY_SQL = """
+SELECT retailer_account_id, strftime(timezone('UTC', created_at), '%Y-%m') AS year_month,
+       coalesce(sum(CASE WHEN quantity_change > 0 THEN quantity_change END), 0)
+           ::DECIMAL(38,18) AS units_in,
+       coalesce(sum(CASE WHEN quantity_change < 0 THEN -quantity_change END), 0)
+           ::DECIMAL(38,18) AS units_out,
+       coalesce(sum(quantity_change), 0)::DECIMAL(38,18) AS net_change,
+       CAST(count(CASE WHEN quantity_change > 0 THEN 1 END) AS BIGINT) AS in_movements,
+       CAST(count(CASE WHEN quantity_change < 0 THEN 1 END) AS BIGINT) AS out_movements,
+       CAST(count(CASE WHEN quantity_change IS NULL OR quantity_change = 0 THEN 1 END) AS BIGINT)
+           AS adjustment_movements
+FROM retailer_ledger GROUP BY ALL
+"""
+
+
+def _over_enriched(body: str) -> str:
+    return f"WITH enriched AS ({ENRICHED_ENTRIES_SQL}),\n{body}"
+
+
+PRODUCT_PERFORMANCE_SQL = _over_enriched("""
+e AS (SELECT * FROM enriched)
+SELECT product_id, CAST(count(*) AS BIGINT) AS total_entries,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(count(DISTINCT farmer_mobile) AS BIGINT) AS unique_farmers,
+       CAST(count(DISTINCT retailer_account_id) AS BIGINT) AS active_retailers
+FROM e GROUP BY product_id
+""")
+
+MANUFACTURER_SUMMARY_SQL = _over_enriched("""
+e AS (SELECT * FROM enriched)
+SELECT manufacturer_id, CAST(count(*) AS BIGINT) AS total_entries,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products,
+       CAST(count(DISTINCT farmer_mobile) AS BIGINT) AS unique_farmers,
+       CAST(count(DISTINCT retailer_account_id) AS BIGINT) AS active_retailers
+FROM e GROUP BY manufacturer_id
+""")
+
+HOURLY_WEEKDAY_HEATMAP_SQL = _over_fact("""
+f AS (SELECT * FROM fact WHERE entry_date IS NOT NULL)
+SELECT CAST(dayofweek(entry_date) + 1 AS INTEGER) AS day_of_week, entry_hour,
+       CAST(count(*) AS BIGINT) AS total_entries, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM f GROUP BY ALL
+""")
+
+RETAILER_DAILY_ENTRIES_SQL = _over_fact("""
+f AS (SELECT * FROM fact WHERE entry_date IS NOT NULL)
+SELECT retailer_id, entry_date, CAST(count(*) AS BIGINT) AS entries,
+       CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(count(DISTINCT farmer_mobile) AS BIGINT) AS farmers
+FROM f GROUP BY ALL
+""")
+
+TOP_FARMERS_SQL = f"""
+WITH p AS ({FARMER_PROFILES_SQL}),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY total_quantity DESC) AS INTEGER) AS rank
+      FROM p WHERE farmer_mobile IS NOT NULL)
+SELECT farmer_mobile, farmer_name, rank, total_quantity, total_entries FROM r WHERE rank <= 100
+"""

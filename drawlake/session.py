@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir`` (or the one set with ``setCheckpointDi
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,19 @@ def build_session(app_name: str = "drawlake", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); a single-machine
+    ``local[...]`` session without one gets a fresh folder under the system temp folder.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and spark.sparkContext.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="drawlake-checkpoints-")
         if found:
             spark.sparkContext.setCheckpointDir(found)
+            found = spark.sparkContext.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir (or call "
