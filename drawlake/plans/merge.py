@@ -44,3 +44,51 @@ def retailer_history(retailers: DataFrame, slices: int | None = None) -> DataFra
                            slices=slices)
     return scanned.select(*cols, F.col("version").cast("int").alias("version"), "valid_from",
                           "valid_to", F.col("_next").isNull().alias("is_current"))
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+RETAILER_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+        updated_at DESC NULLS LAST, manufacturer_id DESC NULLS LAST,
+        buyer_account_id DESC NULLS LAST, created_at DESC NULLS LAST, erp_code DESC NULLS LAST,
+        status DESC NULLS LAST, state DESC NULLS LAST, district DESC NULLS LAST,
+        sub_district DESC NULLS LAST, sales_region DESC NULLS LAST, zone DESC NULLS LAST,
+        mdt_hq DESC NULLS LAST, legal_name DESC NULLS LAST, first_name DESC NULLS LAST,
+        last_name DESC NULLS LAST, phone_number DESC NULLS LAST) AS rn
+    FROM retailers)
+WHERE rn = 1
+"""
+
+ENTRY_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+        notification_sent_at DESC NULLS LAST, ticket_number DESC NULLS LAST,
+        farmer_name DESC NULLS LAST, farmer_mobile DESC NULLS LAST,
+        retailer_account_id DESC NULLS LAST, product_id DESC NULLS LAST,
+        manufacturer_id DESC NULLS LAST, quantity DESC NULLS LAST,
+        inventory_ledger_id DESC NULLS LAST, notification_status DESC NULLS LAST,
+        created_at DESC NULLS LAST) AS rn
+    FROM lucky_draw)
+WHERE rn = 1
+"""
+
+RETAILER_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM retailers),
+w AS (
+    SELECT *, coalesce(updated_at, created_at) AS valid_from,
+           row_number() OVER o AS version, lead(coalesce(updated_at, created_at)) OVER o AS valid_to,
+           lead(1) OVER o IS NULL AS is_current
+    FROM d
+    WINDOW o AS (PARTITION BY id ORDER BY updated_at NULLS FIRST,
+                 manufacturer_id NULLS FIRST, buyer_account_id NULLS FIRST,
+                 created_at NULLS FIRST, erp_code NULLS FIRST, status NULLS FIRST,
+                 state NULLS FIRST, district NULLS FIRST, sub_district NULLS FIRST,
+                 sales_region NULLS FIRST, zone NULLS FIRST, mdt_hq NULLS FIRST,
+                 legal_name NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST,
+                 phone_number NULLS FIRST)
+)
+SELECT * EXCLUDE (version, valid_from, valid_to, is_current),
+       CAST(version AS INTEGER) AS version, valid_from, valid_to, is_current
+FROM w
+"""

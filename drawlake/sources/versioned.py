@@ -1,0 +1,46 @@
+"""A table kept as numbered, immutable versions with a small commit list.
+
+A new version is written to its own folder first and only then recorded in ``_versions``;
+readers take the highest recorded version. A job that dies mid-write leaves an unrecorded
+folder that nobody reads, and a job never overwrites the files it is reading.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version bigint").parquet(f"{root}/_versions")
+    except AnalysisException:
+        return None
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The highest committed version number, or None for a new table."""
+    versions = _versions(spark, root)
+    if versions is None:
+        return None
+    return versions.agg(F.max("version")).first()[0]
+
+
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The current version's rows, or None when nothing was committed yet."""
+    version = current_version(spark, root)
+    if version is None:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root}/v{version}")
+
+
+def commit(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version, record it, and return the stored rows."""
+    spark = df.sparkSession
+    version = (current_version(spark, root) or 0) + 1
+    df.write.mode("overwrite").parquet(f"{root}/v{version}")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
+        .parquet(f"{root}/_versions")
+    return spark.read.parquet(f"{root}/v{version}")
