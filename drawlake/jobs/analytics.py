@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from drawlake.jobs import inputs
-from drawlake.plans import farmers, groups, quality, reports, stock
+from drawlake.plans import farmers, forecast, groups, quality, reports, stock
 
 
 # Dashboard reports -----------------------------------------------------------------------
@@ -225,3 +225,11 @@ def farmer_monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_farmer_retailer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retailer groups connected through shared farmers."""
     return groups.shared_farmer_retailer_groups(inputs.entries(spark, source_dir))
+
+
+# Forecast ----------------------------------------------------------------------------------
+def daily_entries_forecast(spark: SparkSession, source_dir: str, as_of: str = "2025-03-01",
+                           campaign_end: str = "2025-03-31", history_days: int = 28) -> DataFrame:
+    """Per-zone daily forecast of entries and quantity from ``as_of`` to the campaign end."""
+    return forecast.daily_entries_forecast(inputs.fact(spark, source_dir), as_of, campaign_end,
+                                           history_days)
