@@ -13,6 +13,11 @@ from drawlake.functions import (QUANTITY_BOUNDS, ZONE_OVERRIDES, ascii_trim, hal
                                 zone_override)
 from drawlake.operators.ordered import ordered_scan
 from drawlake.plans.bronze import instant_literal
+from drawlake.session import new_work_dir
+from drawlake.sources.sinks import materialize
+
+# Largest geography table (rows) that is broadcast to the entries rather than shuffled.
+BROADCAST_ROWS = 1_000_000
 
 GEO_COLUMNS = ["state", "district", "sub_district", "sales_region", "zone", "mdt_hq", "status",
                "erp_code"]
@@ -34,36 +39,58 @@ def valid_entries(entries: DataFrame, bounds: tuple[int, int] = QUANTITY_BOUNDS)
 def entries_enriched(entries: DataFrame, retailers: DataFrame,
                      run_time: dt.datetime | str | None = None, *,
                      overrides: Mapping[str, str] = ZONE_OVERRIDES,
-                     bounds: tuple[int, int] = QUANTITY_BOUNDS) -> DataFrame:
+                     bounds: tuple[int, int] = QUANTITY_BOUNDS,
+                     work_dir: str | None = None,
+                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Valid entries with retailer geography, per-state totals and the state rate.
 
     Each valid entry yields one row per usable retailer row of its account (so a duplicated
-    account multiplies it), or one row with NULL geography. The per-state totals are attached
-    through the geography rows rather than joined onto the entries: the entries are never
-    shuffled by state, whose few values would make a handful of huge tasks. Entries without
-    geography form the NULL state; its totals come from a one-row aggregate.
+    account multiplies it), or one row with NULL geography; entries without geography form
+    the NULL state.
+
+    Plan: the entries are first folded per retailer account (a partial aggregate, so a hot
+    retailer costs one row per task), joined to the geography and summed per state. The
+    geography rows with their state totals are then written to the shared work folder: a
+    table the size of the retailer master, whose row count is known exactly. If it holds at
+    most ``broadcast_rows`` rows it is broadcast to the entries, which are then never
+    shuffled; otherwise Spark plans the join from the stored size, and adaptive execution
+    splits a hot retailer's partition.
     """
+    spark = entries.sparkSession
     geo = retailer_geography(retailers, overrides)
     valid = valid_entries(entries, bounds)
     cleaned = valid.withColumns({"quantity": to_int("quantity"),
                                  "farmer_name": ascii_trim("farmer_name")})
     base_cols = cleaned.columns
 
-    def with_geo(g: DataFrame) -> DataFrame:
-        return (cleaned.join(g, cleaned["retailer_account_id"] == g["buyer_account_id"], "left")
-                .drop(g["buyer_account_id"]))
-
-    rows = with_geo(geo)
-    totals = rows.groupBy("state").agg(
-        F.sum("quantity").alias("state_total_quantity"),
-        F.count(F.lit(1)).alias("state_total_entries"))
-    geo_with_totals = geo.join(totals, "state", "left").select(
-        "buyer_account_id", *GEO_COLUMNS, "state_total_quantity", "state_total_entries")
-    # At most one row: the aggregate of the NULL state group.
-    no_geo = totals.where(F.col("state").isNull()).select(
+    per_account = cleaned.groupBy("retailer_account_id").agg(
+        F.sum("quantity").alias("_q"), F.count(F.lit(1)).alias("_n"))
+    states = geo.select(F.col("buyer_account_id").alias("_acct"), "state")
+    totals = (per_account.join(states, per_account["retailer_account_id"] == states["_acct"],
+                               "left")
+              .groupBy("state").agg(F.sum("_q").cast("bigint").alias("state_total_quantity"),
+                                    F.sum("_n").cast("bigint").alias("state_total_entries")))
+    # Usable geography rows carry a state; the one row with a NULL state and NULL account
+    # holds the totals of the entries without geography.
+    table = (geo.join(totals, "state", "left")
+             .select("buyer_account_id", *GEO_COLUMNS, "state_total_quantity",
+                     "state_total_entries")
+             .unionByName(totals.where(F.col("state").isNull()).select(
+                 F.lit(None).cast("string").alias("buyer_account_id"),
+                 *[F.lit(None).cast("string").alias(c) for c in GEO_COLUMNS],
+                 "state_total_quantity", "state_total_entries")))
+    folder = work_dir or new_work_dir(spark, "geography")
+    stored, rows = materialize(table, f"{folder}/geography_with_state_totals")
+    geo_totals = stored.where(F.col("state").isNotNull())
+    if rows <= broadcast_rows:
+        geo_totals = F.broadcast(geo_totals)
+    # At most one row: the totals of the NULL state.
+    no_geo = stored.where(F.col("state").isNull()).select(
         F.col("state_total_quantity").alias("_nq"), F.col("state_total_entries").alias("_ne"))
 
-    enriched = with_geo(geo_with_totals).join(F.broadcast(no_geo), how="left")
+    enriched = (cleaned.join(geo_totals, cleaned["retailer_account_id"]
+                             == geo_totals["buyer_account_id"], "left")
+                .join(F.broadcast(no_geo), how="left"))
     q = F.coalesce(F.col("state_total_quantity"), F.col("_nq"))
     n = F.coalesce(F.col("state_total_entries"), F.col("_ne"))
     return enriched.select(

@@ -59,3 +59,14 @@ def publish_table(df: DataFrame, database: str, table: str, location: str) -> in
     observed, obs = _observed(df, f"publish:{database}.{table}")
     observed.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
     return int(obs.get["rows"])
+
+
+def materialize(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write an intermediate result to the shared work folder and read it back.
+
+    Later joins are then planned with the stored size (Spark estimates a fresh plan over
+    aggregates and joins very loosely), and the returned row count is an exact bound the
+    caller can check before choosing to broadcast.
+    """
+    rows = overwrite_table(df, path)
+    return df.sparkSession.read.parquet(path), rows
