@@ -6,8 +6,9 @@ of the ledger would then sort a third of the data in one task. This operator ins
 1. range-partitions the rows on (key, order), so Spark samples the data and cuts a hot key
    into several contiguous slices of bounded size (a slice is the Spark partition id);
 2. computes positions, neighbours and running sums inside each (slice, key) segment;
-3. reduces every segment to one summary row (row count, sums, first and last values) and runs
-   a small window over the summaries of each key to get the offsets carried into each slice;
+3. reduces every segment to one summary row (row count, sums, first and last values, as a
+   partial aggregate) and runs a small window over the summaries of each key to get the
+   offsets carried into each slice;
 4. joins the offsets back on (slice, key) and fixes the segment edges.
 
 The summaries number about (keys + slices), so step 3 is cheap whatever the skew.
@@ -61,11 +62,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         *[F.lead(src, 1).over(seg).alias(f"_lead_{name}") for name, src in following.items()],
         *[F.sum(f"_val_{name}").over(upto).alias(f"_cum_{name}") for name in running])
 
-    summary = local.groupBy("_slice", *keys).agg(
-        F.max("_rn").alias("_cnt"),
-        *[F.max_by(f"_cum_{name}", "_rn").alias(f"_tot_{name}") for name in running],
-        *[F.max_by(src, "_rn").alias(f"_last_{name}") for name, src in previous.items()],
-        *[F.min_by(src, "_rn").alias(f"_first_{name}") for name, src in following.items()])
+    # Summaries come straight from the sliced rows (a partial aggregate), not from the
+    # windowed rows, so the segment sort runs once. ``order`` is total up to exact repeats,
+    # so the first and last rows by the order struct are the window's first and last rows.
+    order_struct = F.struct(*[F.col(c) for c in order])
+    summary = ranged.groupBy("_slice", *keys).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        *[F.sum(f"_val_{name}").alias(f"_tot_{name}") for name in running],
+        *[F.max_by(src, order_struct).alias(f"_last_{name}") for name, src in previous.items()],
+        *[F.min_by(src, order_struct).alias(f"_first_{name}")
+          for name, src in following.items()])
 
     by_key = Window.partitionBy(*keys).orderBy("_slice")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
