@@ -2,7 +2,8 @@
 
 Nodes on the ``node`` side are linked when they share a ``via`` value (a retailer shares a
 farmer with another retailer). Each round moves labels one hop across the edges with two
-grouped minimums, then checkpoints the labels to the shared checkpoint folder so the lineage
+grouped minimums, lets every node adopt its label's own label (pointer jumping, so long
+chains shrink geometrically), then checkpoints the labels to the shared checkpoint folder so the lineage
 stays one round deep and a lost executor only recomputes the current round. The loop ends
 when no label changes, so the result is exact.
 """
@@ -31,8 +32,12 @@ def connected_components(edges: DataFrame, node: str, via: str,
         rounds += 1
         via_label = (links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
         proposed = links.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"))
+        hooked = (labels.join(proposed, "n", "left")
+                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")))
+        # Pointer jumping: take the label of the label, halving long chains each round.
+        jumps = hooked.select(F.col("n").alias("_ln"), F.col("label").alias("_jl"))
+        updated = (hooked.join(jumps, hooked["label"] == jumps["_ln"], "left")
+                   .select("n", F.least("label", F.coalesce("_jl", "label")).alias("label"))
                    .checkpoint())
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "n")
                    .where(F.col("label") != F.col("old")).limit(1).count())

@@ -45,20 +45,33 @@ def table_checks(df: DataFrame, table_name: str, checks: Mapping[str, Column]) -
         F.lit(table_name).alias("table_name"), "c.check_name", "c.failing_rows")
 
 
+def unknown_retailer_rows(entries: DataFrame, retailers: DataFrame) -> DataFrame:
+    """One row: entries whose retailer account is NULL or carried by no retailer row.
+
+    Entries are folded per account before the join, so the join sees one row per account.
+    """
+    per_account = entries.groupBy("retailer_account_id").agg(F.count(F.lit(1)).alias("_n"))
+    known = _known_accounts(retailers)
+    flagged = per_account.join(known, per_account["retailer_account_id"] == known["_account"],
+                               "left")
+    return flagged.agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))),
+                                  F.lit(0)).cast("bigint").alias("failing_rows")).select(
+        F.lit("lucky_draw").alias("table_name"), F.lit("unknown_retailer").alias("check_name"),
+        "failing_rows")
+
+
 def source_quality_report(retailers: DataFrame, entries: DataFrame, ledger: DataFrame,
                           inventory: DataFrame) -> DataFrame:
     """One row per (table, check) with the number of failing rows, zeros included."""
-    known = _known_accounts(retailers)
-    flagged = entries.join(known, entries["retailer_account_id"] == known["_account"], "left")
     q = F.col("quantity")
     entry_checks = {
         "quantity_null": q.isNull(),
         "quantity_out_of_range": q.isNotNull() & ~valid_quantity("quantity"),
-        "unknown_retailer": F.col("_known").isNull(),
         "created_at_null": F.col("created_at").isNull(),
     }
     return (table_checks(retailers, "retailers", {"state_unusable": ~is_usable_state("state")})
-            .unionByName(table_checks(flagged.drop("_account"), "lucky_draw", entry_checks))
+            .unionByName(table_checks(entries, "lucky_draw", entry_checks))
+            .unionByName(unknown_retailer_rows(entries, retailers))
             .unionByName(table_checks(ledger, "retailer_ledger", {
                 "quantity_change_null": F.col("quantity_change").isNull(),
                 "balance_after_null": F.col("balance_after").isNull(),

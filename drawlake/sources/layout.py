@@ -1,10 +1,11 @@
 """Clustered file layout: rows close in the clustering columns share files.
 
-One column: a range partition on it, then a sort inside each file. Several columns: each
-column is mapped to an order-preserving bucket number (0..255) using approximate quantiles of
-an order-preserving numeric prefix of its value, the bucket bits are interleaved into a
-Z-order value, and the table is range-partitioned and sorted on it. Min/max statistics of
-the Parquet files then let a filter on any clustering column skip most files.
+One column: a range partition on it, then a sort inside each file. Several columns: the
+leading bytes of each value's text are read as an order-preserving number, the top bits of
+these numbers are interleaved into a Z-order value, and the table is range-partitioned and
+sorted on it. Min/max statistics of the Parquet files then let a filter on any clustering
+column skip most files. No extra pass over the data is needed to build the key; the range
+partitioner's own sample balances the file sizes.
 
 Range partitioning without a fixed partition count lets adaptive execution size the files
 (merging small ones), so the rewrite also compacts.
@@ -17,48 +18,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 8
+# Bits of each column kept in the Z-order value.
+KEY_BITS = 16
 
 
-def order_prefix(c: str) -> Column:
-    """The first 7 bytes of a value's UTF-8 text as a number, preserving binary order."""
-    hexed = F.rpad(F.substring(F.hex(F.col(c).cast("string")), 1, 14), 14, "0")
-    return F.coalesce(F.conv(hexed, 16, 10).cast("bigint"), F.lit(-1).cast("bigint"))
+def order_prefix(c: str, bits: int = KEY_BITS) -> Column:
+    """The top ``bits`` bits of a value's UTF-8 text, preserving binary order (NULL -> 0)."""
+    digits = (bits + 3) // 4
+    hexed = F.rpad(F.substring(F.hex(F.col(c).cast("string")), 1, digits), digits, "0")
+    return F.coalesce(F.conv(hexed, 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def _interleave(buckets: Sequence[Column], bits: int) -> Column:
+def zorder_value(cols: Sequence[str], bits: int = KEY_BITS) -> Column:
+    """Interleave the top bits of each column's order prefix, most significant first."""
+    prefixes = [order_prefix(c, bits) for c in cols]
+    width = len(prefixes)
     z = F.lit(0).cast("bigint")
-    width = len(buckets)
     for bit in range(bits):
-        for pos, b in enumerate(buckets):
-            one = F.shiftright(b, bit).bitwiseAND(F.lit(1)).cast("bigint")
+        for pos, p in enumerate(prefixes):
+            one = F.shiftright(p, bit).bitwiseAND(F.lit(1)).cast("bigint")
             z = z.bitwiseOR(F.shiftleft(one, bit * width + (width - 1 - pos)))
     return z
 
 
-def _bucket_of(c: str) -> Column:
-    value = F.col(f"_pfx_{c}")
-    return F.size(F.filter(F.col(f"_b_{c}"), lambda b: b < value))
-
-
-def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = BUCKET_BITS) -> DataFrame:
-    """Add ``_zorder`` for ``cols``; the quantile boundaries are one bounded row."""
-    n_buckets = 1 << bits
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    prefixed = df.select("*", *[order_prefix(c).alias(f"_pfx_{c}") for c in cols])
-    bounds = prefixed.agg(*[F.percentile_approx(f"_pfx_{c}", fractions, 1000).alias(f"_b_{c}")
-                            for c in cols])
-    # A global aggregate: exactly one row of at most 255 boundaries per column.
-    joined = prefixed.join(F.broadcast(bounds), how="cross")
-    buckets = [_bucket_of(c) for c in cols]
-    return joined.select(*df.columns, _interleave(buckets, bits).alias("_zorder"))
-
-
 def clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``df`` laid out for writing clustered on ``cols``; rows and schema unchanged."""
     cols = list(cols)
     if len(cols) == 1:
         return df.repartitionByRange(F.col(cols[0]).asc_nulls_first()).sortWithinPartitions(cols[0])
-    keyed = zorder_key(df, cols)
+    keyed = df.withColumn("_zorder", zorder_value(cols))
     return (keyed.repartitionByRange("_zorder").sortWithinPartitions("_zorder", *cols)
             .drop("_zorder"))

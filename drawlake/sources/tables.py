@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from drawlake.schemas import SOURCE_SCHEMAS
 
 
+NULL_MARKER = "\u0000<null>\u0000"
+
+
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -42,6 +45,10 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return (spark.read.schema(SOURCE_SCHEMAS[name])
             .option("header", True)
             .option("escape", '"')
+            # An unused marker as the NULL text: unquoted empty fields become NULL, while a
+            # quoted empty field keeps the empty string.
+            .option("nullValue", NULL_MARKER)
+            .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]x")
             .csv(path))
