@@ -134,17 +134,18 @@ def top_retailers(board: DataFrame, k: int = 10) -> DataFrame:
 
 
 def campaign_participation(fact: DataFrame) -> DataFrame:
-    """Per month: active, first-time and returning farmers, and active retailers."""
+    """Per month: active, first-time and returning farmers, and active retailers.
+
+    Each farmer's active months are collected once (bounded by the campaign calendar), so
+    the first month and the monthly activity come from one shuffle on the farmer.
+    """
     rows = fact.where(F.col("year_month").isNotNull())
-    first = rows.where(F.col("farmer_mobile").isNotNull()).groupBy("farmer_mobile").agg(
-        F.min("year_month").alias("first_month"))
-    farmers = (rows.where(F.col("farmer_mobile").isNotNull())
-               .select("year_month", "farmer_mobile").distinct()
-               .join(first, "farmer_mobile")
+    months = (rows.where(F.col("farmer_mobile").isNotNull()).groupBy("farmer_mobile")
+              .agg(F.array_sort(F.collect_set("year_month")).alias("_months")))
+    farmers = (months.select(F.posexplode("_months").alias("_pos", "year_month"))
                .groupBy("year_month").agg(
                    F.count(F.lit(1)).alias("active_farmers"),
-                   F.count(F.when(F.col("first_month") == F.col("year_month"), F.lit(1)))
-                   .alias("new_farmers")))
+                   F.count(F.when(F.col("_pos") == 0, F.lit(1))).alias("new_farmers")))
     retailers = rows.groupBy("year_month").agg(
         F.count_distinct("retailer_id").alias("active_retailers"))
     zero = F.lit(0).cast("bigint")

@@ -174,3 +174,21 @@ def test_null_id_fails_the_load(spark):
     _, e, _ = frames(spark, entries=[entry(id=None)])
     with pytest.raises(PySparkException):
         require_non_null(e, "id").collect()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from compare import assert_same, duck
+    from conftest import data_dir
+    from drawlake.jobs import analytics
+    from drawlake.plans import reports
+    source = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(analytics.hourly_weekday_heatmap(spark, source), duck(source),
+                    reports.HOURLY_WEEKDAY_HEATMAP_SQL)
+        assert_same(analytics.mom_trend(spark, source), duck(source), reports.MOM_TREND_SQL)
+        assert_same(analytics.campaign_participation(spark, source), duck(source),
+                    reports.CAMPAIGN_PARTICIPATION_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
