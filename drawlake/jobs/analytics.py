@@ -233,3 +233,13 @@ def daily_entries_forecast(spark: SparkSession, source_dir: str, as_of: str = "2
     """Per-zone daily forecast of entries and quantity from ``as_of`` to the campaign end."""
     return forecast.daily_entries_forecast(inputs.fact(spark, source_dir), as_of, campaign_end,
                                            history_days)
+
+
+def retailer_stock_cover(spark: SparkSession, source_dir: str, window_days: int = 28) -> DataFrame:
+    """Days of stock cover per retailer and product from recent sales."""
+    return stock.retailer_stock_cover(inputs.ledger(spark, source_dir), window_days)
+
+
+def zone_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries and quantity per zone and product with shares of the zone."""
+    return reports.zone_product_mix(inputs.enriched(spark, source_dir))

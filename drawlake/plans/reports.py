@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions import month_key
+from drawlake.operators.joins import join_null_safe
 from drawlake.plans.gold import DIM_DATE_SQL, FACT_ENTRIES_SQL, RETAILER_LEADERBOARD_SQL
 from drawlake.plans.silver import ENRICHED_ENTRIES_SQL, FARMER_PROFILES_SQL
 from drawlake.operators.ranking import competition_rank, top_k_with_ties
@@ -224,6 +225,21 @@ def top_farmers(profiles: DataFrame, k: int = 100) -> DataFrame:
         "farmer_mobile", "farmer_name", "rank", "total_quantity", "total_entries")
 
 
+
+def zone_product_mix(enriched: DataFrame) -> DataFrame:
+    """Entries and quantity per (zone, product) with the product's share of its zone.
+
+    Reads the cleaned entries (the fact has no product column; its rows and zones are the
+    same). The zone totals are a small aggregate of the mix, joined back.
+    """
+    mix = _kpis(enriched, "zone", "product_id")
+    zones = mix.groupBy("zone").agg(F.sum("total_entries").alias("_ze"),
+                                    F.sum("total_quantity").alias("_zq"))
+    return join_null_safe(mix, zones, ["zone"], "inner").select(
+        "zone", "product_id", "total_entries", "total_quantity",
+        (F.col("total_entries") / F.col("_ze")).alias("entries_share"),
+        F.when(F.col("_zq") != 0, F.col("total_quantity") / F.col("_zq")).alias("quantity_share"))
+
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 def _over_fact(body: str) -> str:
     return f"WITH fact AS ({FACT_ENTRIES_SQL}),\n{body}"
@@ -407,3 +423,14 @@ r AS (SELECT *, CAST(rank() OVER (ORDER BY total_quantity DESC) AS INTEGER) AS r
       FROM p WHERE farmer_mobile IS NOT NULL)
 SELECT farmer_mobile, farmer_name, rank, total_quantity, total_entries FROM r WHERE rank <= 100
 """
+
+ZONE_PRODUCT_MIX_SQL = _over_enriched("""
+m AS (SELECT zone, product_id, CAST(count(*) AS BIGINT) AS total_entries,
+             CAST(sum(quantity) AS BIGINT) AS total_quantity FROM enriched GROUP BY ALL)
+SELECT zone, product_id, total_entries, total_quantity,
+       total_entries / sum(total_entries) OVER (PARTITION BY zone) AS entries_share,
+       CASE WHEN sum(total_quantity) OVER (PARTITION BY zone) <> 0
+            THEN total_quantity / sum(total_quantity) OVER (PARTITION BY zone) END
+           AS quantity_share
+FROM m
+""")

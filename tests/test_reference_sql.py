@@ -56,6 +56,8 @@ CASES = {
     "stock_asof": (analytics.stock_on_hand_asof, stock.STOCK_ON_HAND_ASOF_SQL),
     "monthly_close": (analytics.ledger_monthly_close, stock.LEDGER_MONTHLY_CLOSE_SQL),
     "ledger_types": (analytics.ledger_type_summary, stock.LEDGER_TYPE_SUMMARY_SQL),
+    "stock_cover": (analytics.retailer_stock_cover, stock.RETAILER_STOCK_COVER_SQL),
+    "zone_product_mix": (analytics.zone_product_mix, reports.ZONE_PRODUCT_MIX_SQL),
     "intervals": (analytics.farmer_entry_intervals, farmers.FARMER_ENTRY_INTERVALS_SQL),
     "multi_retailer": (analytics.multi_retailer_farmers, farmers.MULTI_RETAILER_FARMERS_SQL),
     "cohorts": (analytics.farmer_monthly_cohorts, farmers.FARMER_MONTHLY_COHORTS_SQL),
