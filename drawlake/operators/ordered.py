@@ -33,7 +33,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  previous: Mapping[str, str] | None = None,
                  following: Mapping[str, str] | None = None,
                  running: Mapping[str, Column] | None = None,
-                 slices: int | None = None) -> DataFrame:
+                 slices: int | None = None, drop_repeats: bool = False) -> DataFrame:
     """Add ordered-window columns per ``keys``, ordering by ``order`` ascending, NULL first.
 
     position:  name of a 1-based row position column.
@@ -41,6 +41,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     following: output name -> column; the value on the next row of the key (NULL last).
     running:   output name -> expression; its sum over rows up to and including this one.
     slices:    number of range slices; defaults to ``spark.sql.shuffle.partitions``.
+    drop_repeats: keep one copy of exactly repeated rows. When ``keys`` and ``order`` cover
+               every column, repeats share a slice, so this needs no shuffle of its own.
     ``order`` should make rows unique up to exact repeats, so the result is deterministic.
     """
     keys, order = list(keys), list(order)
@@ -49,9 +51,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base_cols = df.columns
 
-    staged = df.select("*", *[expr.alias(f"_val_{name}") for name, expr in running.items()])
-    ranged = (staged.repartitionByRange(n, *[_asc(k) for k in keys], *[_asc(c) for c in order])
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = df.repartitionByRange(n, *[_asc(k) for k in keys], *[_asc(c) for c in order])
+    if drop_repeats:
+        ranged = ranged.dropDuplicates()
+    ranged = ranged.select("*", *[expr.alias(f"_val_{name}") for name, expr in running.items()],
+                           F.spark_partition_id().alias("_slice"))
 
     seg = Window.partitionBy("_slice", *keys).orderBy(*[_asc(c) for c in order])
     upto = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)

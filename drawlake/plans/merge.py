@@ -36,13 +36,13 @@ def retailer_history(retailers: DataFrame, slices: int | None = None) -> DataFra
     updated_at or else created_at; valid_to is the next version's valid_from.
     """
     cols = retailers.columns
-    distinct = retailers.distinct().withColumn(
-        "valid_from", F.coalesce("updated_at", "created_at"))
-    scanned = ordered_scan(distinct, ["id"], version_order(cols, "updated_at"),
-                           position="version", following={"valid_to": "valid_from",
-                                                          "_next": F.lit(True)},
-                           slices=slices)
-    return scanned.select(*cols, F.col("version").cast("int").alias("version"), "valid_from",
+    scanned = ordered_scan(retailers, ["id"], version_order(cols, "updated_at"),
+                           position="version",
+                           following={"valid_to": F.coalesce("updated_at", "created_at"),
+                                      "_next": F.lit(True)},
+                           slices=slices, drop_repeats=True)
+    return scanned.select(*cols, F.col("version").cast("int").alias("version"),
+                          F.coalesce("updated_at", "created_at").alias("valid_from"),
                           "valid_to", F.col("_next").isNull().alias("is_current"))
 
 
