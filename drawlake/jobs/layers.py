@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from drawlake.jobs.run import SILVER_CLUSTERING, CampaignRun, bronze_schema
 from drawlake.plans import bronze
+from drawlake.plans import gold as gold_plans
+from drawlake.plans import silver as silver_plans
 from drawlake.sources.layout import clustered
 from drawlake.sources.sinks import overwrite_table, replace_partitions
 from drawlake.sources.tables import read_source, require_non_null
@@ -147,3 +149,31 @@ def silver_clustered_rewrite(spark: SparkSession, source_dir: str, run_time: Run
     for table, df in stored.items():
         overwrite_table(clustered(df, SILVER_CLUSTERING[table]), f"{target}/{table}")
     return spark.read.parquet(f"{target}/farmer_profiles")
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+def _count(layer: str, table: str, source: str) -> str:
+    return (f"SELECT '{layer}' AS layer, '{table}' AS table_name, "
+            f"CAST(count(*) AS BIGINT) AS row_count FROM ({source})")
+
+
+GOLD_TABLE_COUNTS = [
+    ("fact_lucky_draw_entries", gold_plans.FACT_ENTRIES_SQL),
+    ("dim_date", gold_plans.DIM_DATE_SQL),
+    ("dim_retailer", gold_plans.DIM_RETAILER_SQL),
+    ("agg_retailer_leaderboard", gold_plans.RETAILER_LEADERBOARD_SQL),
+]
+
+FULL_REFRESH_COUNTS_SQL = "\nUNION ALL\n".join(
+    [_count("bronze", "lucky_draw", "SELECT * FROM lucky_draw"),
+     _count("bronze", "ledger", "SELECT * FROM retailer_ledger"),
+     _count("bronze", "retailers", "SELECT * FROM retailers"),
+     _count("bronze", "inventory", "SELECT * FROM retailer_inventory"),
+     _count("silver", "lucky_draw_enriched", silver_plans.ENRICHED_ENTRIES_SQL),
+     _count("silver", "farmer_profiles", silver_plans.FARMER_PROFILES_SQL),
+     _count("silver", "ledger_enriched", "SELECT * FROM retailer_ledger")]
+    + [_count("gold", name, sql) for name, sql in GOLD_TABLE_COUNTS])
+
+PUBLISHED_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT table_name, row_count FROM ({_count('gold', name, sql)})"
+    for name, sql in GOLD_TABLE_COUNTS)

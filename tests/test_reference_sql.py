@@ -19,6 +19,8 @@ CASES = {
     "leaderboard": (layers.gold_retailer_leaderboard, gold.RETAILER_LEADERBOARD_SQL),
     "profiles": (layers.silver_farmer_profiles, silver.FARMER_PROFILES_SQL),
     "clustered_profiles": (layers.silver_clustered_rewrite, silver.FARMER_PROFILES_SQL),
+    "publish": (layers.gold_publish, layers.PUBLISHED_COUNTS_SQL),
+    "full_run": (layers.full_refresh_run, layers.FULL_REFRESH_COUNTS_SQL),
     "kpi_summary": (analytics.kpi_summary, reports.KPI_SUMMARY_SQL),
     "zone_performance": (analytics.zone_performance, reports.ZONE_PERFORMANCE_SQL),
     "state_drilldown": (analytics.state_drilldown, reports.STATE_DRILLDOWN_SQL),
