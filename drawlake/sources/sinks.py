@@ -52,12 +52,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
 
 
 def publish_table(df: DataFrame, database: str, table: str, location: str) -> int:
-    """Drop and recreate ``database.table`` in the session catalog from ``df``."""
+    """Drop and recreate ``database.table`` in the session catalog from ``df``.
+
+    The table is external: its files live at ``location/<table>``, and dropping the old
+    catalog entry leaves earlier copies' files where they are.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     observed, obs = _observed(df, f"publish:{database}.{table}")
-    observed.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
+    (observed.write.mode("overwrite").format("parquet").option("path", f"{location}/{table}")
+     .saveAsTable(f"`{database}`.`{table}`"))
     return int(obs.get["rows"])
 
 
