@@ -30,8 +30,8 @@ def _asc(c: str | Column) -> Column:
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  position: str | None = None,
-                 previous: Mapping[str, str] | None = None,
-                 following: Mapping[str, str] | None = None,
+                 previous: Mapping[str, str | Column] | None = None,
+                 following: Mapping[str, str | Column] | None = None,
                  running: Mapping[str, Column] | None = None,
                  slices: int | None = None, drop_repeats: bool = False) -> DataFrame:
     """Add ordered-window columns per ``keys``, ordering by ``order`` ascending, NULL first.
@@ -51,11 +51,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base_cols = df.columns
 
-    ranged = df.repartitionByRange(n, *[_asc(k) for k in keys], *[_asc(c) for c in order])
+    # The slice is fixed as a column right after the range exchange, so it stays the range
+    # partition of the row whatever Spark plans afterwards.
+    ranged = (df.repartitionByRange(n, *[_asc(k) for k in keys], *[_asc(c) for c in order])
+              .withColumn("_slice", F.spark_partition_id()))
     if drop_repeats:
         ranged = ranged.dropDuplicates()
-    ranged = ranged.select("*", *[expr.alias(f"_val_{name}") for name, expr in running.items()],
-                           F.spark_partition_id().alias("_slice"))
+    ranged = ranged.select("*", *[expr.alias(f"_val_{name}") for name, expr in running.items()])
 
     seg = Window.partitionBy("_slice", *keys).orderBy(*[_asc(c) for c in order])
     upto = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
