@@ -106,6 +106,9 @@ def test_watermark_drops_only_late_rows(spark, scratch):
     total = duck(source).execute(
         "SELECT count(*) FROM lucky_draw WHERE quantity > 0 AND quantity < 10000 "
         "AND created_at IS NOT NULL").fetchone()[0]
-    counted = sum(r.entries for r in counts.collect())
+    rows = counts.collect()
+    counted = sum(r.entries for r in rows)
     assert counted + dropped == total
-    assert counted <= total
+    assert sum(r.late_dropped for r in rows) == dropped
+    assert all(r.late_dropped >= 0 for r in rows)
+    assert dropped > 0  # the input has entries that arrive days late
