@@ -57,3 +57,31 @@ def bronze_snapshot(df: DataFrame, run_time: dt.datetime | str | None) -> DataFr
 def month_rows(bronze: DataFrame, month: str) -> DataFrame:
     """Rows of one month partition; a filter on the partition column prunes the scan."""
     return bronze.where(F.col("year_month") == F.lit(month))
+
+
+# Reference SQL (DuckDB, over the source tables registered as views under their names);
+# ``{run_time}`` stands for the run's instant, e.g. '2025-04-01 00:00:00+00'.
+BRONZE_ENTRIES_SQL = """
+SELECT *, TIMESTAMPTZ '{run_time}' AS _ingested_at, 'postgres' AS _source,
+       strftime(timezone('UTC', created_at), '%Y-%m') AS year_month
+FROM lucky_draw
+"""
+
+BRONZE_LEDGER_SQL = """
+SELECT *, TIMESTAMPTZ '{run_time}' AS _ingested_at, 'postgres' AS _source,
+       strftime(timezone('UTC', created_at), '%Y-%m') AS year_month
+FROM retailer_ledger
+"""
+
+BRONZE_RETAILERS_SQL = """
+SELECT *, TIMESTAMPTZ '{run_time}' AS _ingested_at, 'postgres' AS _source FROM retailers
+"""
+
+BRONZE_INVENTORY_SQL = """
+SELECT *, TIMESTAMPTZ '{run_time}' AS _ingested_at, 'postgres' AS _source
+FROM retailer_inventory
+"""
+
+BRONZE_MONTH_SQL = """
+SELECT * FROM ({bronze}) WHERE year_month = '{month}'
+"""
