@@ -19,22 +19,28 @@ from pyspark.sql import functions as F
 from drawlake.operators.joins import join_null_safe
 
 
-def competition_rank(df: DataFrame, score: str, group_cols: Sequence[str] = (),
-                     rank_col: str = "rank", descending: bool = True) -> DataFrame:
-    """Add ``rank_col`` = 1 + rows of the same group with a better score.
-
-    Groups compare NULL equal to NULL. Rows with a NULL score get a NULL rank.
-    """
+def rank_table(df: DataFrame, score: str, group_cols: Sequence[str] = (),
+               rank_col: str = "rank", descending: bool = True) -> DataFrame:
+    """(group, score, rank): the competition rank of every score present in each group."""
     group_cols = list(group_cols)
     hist = (df.groupBy(*group_cols, score).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col(score).isNotNull()))
     order = F.col(score).desc() if descending else F.col(score).asc()
     better = Window.partitionBy(*group_cols).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
-    ranks = hist.select(*group_cols, score,
-                        (F.coalesce(F.sum("_n").over(better), F.lit(0)) + F.lit(1))
-                        .cast("int").alias(rank_col))
-    return join_null_safe(df, ranks, group_cols + [score], "left")
+    return hist.select(*group_cols, score,
+                       (F.coalesce(F.sum("_n").over(better), F.lit(0)) + F.lit(1))
+                       .cast("int").alias(rank_col))
+
+
+def competition_rank(df: DataFrame, score: str, group_cols: Sequence[str] = (),
+                     rank_col: str = "rank", descending: bool = True) -> DataFrame:
+    """Add ``rank_col`` = 1 + rows of the same group with a better score.
+
+    Groups compare NULL equal to NULL. Rows with a NULL score get a NULL rank.
+    """
+    ranks = rank_table(df, score, group_cols, rank_col, descending)
+    return join_null_safe(df, ranks, list(group_cols) + [score], "left")
 
 
 def top_k_with_ties(ranked: DataFrame, rank_col: str, k: int) -> DataFrame:

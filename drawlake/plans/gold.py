@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.functions import utc_date, utc_hour
-from drawlake.operators.ranking import competition_rank
+from drawlake.operators.joins import join_null_safe
+from drawlake.operators.ranking import rank_table
 from drawlake.plans.silver import ENRICHED_ENTRIES_SQL
 
 FACT_COLUMNS = ["entry_id", "ticket_number", "farmer_mobile", "retailer_id", "entry_date",
@@ -23,17 +24,17 @@ def date_bounds(entries: DataFrame, ts_col: str = "created_at") -> DataFrame:
 def fact_entries(enriched: DataFrame) -> DataFrame:
     """One fact row per enriched entry, with UTC date parts and the campaign day.
 
-    Day 1 is the earliest entry date of the input. The bounds are a global aggregate, exactly
-    one row, so broadcasting them is safe at any scale.
+    Day 1 is the earliest entry date of the input, a scalar subquery: Spark computes it once,
+    and plans that do not read ``campaign_day`` drop it without scanning for it.
     """
-    bounds = F.broadcast(date_bounds(enriched).select("first_date"))
+    first_date = date_bounds(enriched).select("first_date").scalar()
     dated = enriched.withColumn("entry_date", utc_date("created_at"))
-    return dated.join(bounds, how="cross").select(
+    return dated.select(
         F.col("id").alias("entry_id"), "ticket_number", "farmer_mobile",
         F.col("retailer_account_id").alias("retailer_id"), "entry_date",
         utc_hour("created_at").alias("entry_hour"),
         F.date_format("entry_date", "yyyy-MM").alias("year_month"),
-        (F.datediff("entry_date", "first_date") + F.lit(1)).cast("int").alias("campaign_day"),
+        (F.datediff("entry_date", first_date) + F.lit(1)).cast("int").alias("campaign_day"),
         "quantity", "state_rate", "state", "district", "zone", "sales_region",
         "inventory_ledger_id")
 
@@ -80,13 +81,19 @@ def retailer_totals(fact: DataFrame) -> DataFrame:
 
 
 def retailer_leaderboard(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Retailer totals with names and competition ranks within zone, state and overall."""
+    """Retailer totals with names and competition ranks within zone, state and overall.
+
+    The three rank tables are small histograms of the same board, so Spark computes the
+    board's aggregation once and reuses it for each of them.
+    """
     names = dim.select("retailer_id", "legal_name", "retailer_full_name", "erp_code")
     board = retailer_totals(fact).join(names, "retailer_id", "left")
-    board = competition_rank(board, "total_entries", ["zone"], "rank_in_zone")
-    board = competition_rank(board, "total_entries", ["state"], "rank_in_state")
-    board = competition_rank(board, "total_entries", [], "rank_overall")
-    return board.select(
+    ranked = board
+    for groups, name in ((["zone"], "rank_in_zone"), (["state"], "rank_in_state"),
+                         ([], "rank_overall")):
+        ranked = join_null_safe(ranked, rank_table(board, "total_entries", groups, name),
+                                groups + ["total_entries"], "left")
+    return ranked.select(
         "retailer_id", "state", "zone", "sales_region", "district", "total_entries",
         "total_quantity", "unique_farmers", "first_entry_date", "last_entry_date",
         "legal_name", "retailer_full_name", "erp_code", "rank_in_zone", "rank_in_state",
