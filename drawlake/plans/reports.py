@@ -34,13 +34,13 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
 def zone_performance(fact: DataFrame) -> DataFrame:
     """KPIs per zone (NULL a zone) and each zone's share of all entries and quantity."""
     zones = _kpis(fact, "zone")
-    totals = fact.agg(F.count(F.lit(1)).alias("_all_entries"),
-                      F.sum("quantity").alias("_all_quantity"))
-    return zones.join(F.broadcast(totals), how="cross").select(
+    # Campaign totals as scalar subqueries: one aggregate, computed once.
+    all_entries = fact.agg(F.count(F.lit(1))).scalar()
+    all_quantity = fact.agg(F.sum("quantity")).scalar()
+    return zones.select(
         "zone", "total_entries", "total_quantity",
-        (F.col("total_entries") / F.col("_all_entries")).alias("entries_share"),
-        F.when(F.col("_all_quantity") != 0,
-               F.col("total_quantity") / F.col("_all_quantity")).alias("quantity_share"))
+        (F.col("total_entries") / all_entries).alias("entries_share"),
+        F.when(all_quantity != 0, F.col("total_quantity") / all_quantity).alias("quantity_share"))
 
 
 def state_drilldown(fact: DataFrame) -> DataFrame:

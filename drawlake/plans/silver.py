@@ -84,15 +84,15 @@ def entries_enriched(entries: DataFrame, retailers: DataFrame,
     geo_totals = stored.where(F.col("state").isNotNull())
     if rows <= broadcast_rows:
         geo_totals = F.broadcast(geo_totals)
-    # At most one row: the totals of the NULL state.
-    no_geo = stored.where(F.col("state").isNull()).select(
-        F.col("state_total_quantity").alias("_nq"), F.col("state_total_entries").alias("_ne"))
-
-    enriched = (cleaned.join(geo_totals, cleaned["retailer_account_id"]
-                             == geo_totals["buyer_account_id"], "left")
-                .join(F.broadcast(no_geo), how="left"))
-    q = F.coalesce(F.col("state_total_quantity"), F.col("_nq"))
-    n = F.coalesce(F.col("state_total_entries"), F.col("_ne"))
+    # The totals of the NULL state: at most one row, read as scalar subqueries.
+    no_geo = stored.where(F.col("state").isNull())
+    null_quantity = no_geo.select("state_total_quantity").scalar()
+    null_entries = no_geo.select("state_total_entries").scalar()
+
+    enriched = cleaned.join(geo_totals, cleaned["retailer_account_id"]
+                            == geo_totals["buyer_account_id"], "left")
+    q = F.coalesce(F.col("state_total_quantity"), null_quantity)
+    n = F.coalesce(F.col("state_total_entries"), null_entries)
     return enriched.select(
         *base_cols, *GEO_COLUMNS,
         q.alias("state_total_quantity"), n.alias("state_total_entries"),
