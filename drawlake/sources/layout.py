@@ -8,7 +8,8 @@ column skip most files. No extra pass over the data is needed to build the key;
 partitioner's own sample balances the file sizes.
 
 Range partitioning without a fixed partition count lets adaptive execution size the files
-(merging small ones), so the rewrite also compacts.
+(merging small ones), so the rewrite also compacts. A row hash breaks ties in the range key,
+so one very common value is split over several files instead of one huge one.
 """
 
 from __future__ import annotations
@@ -42,10 +43,18 @@ def zorder_value(cols: Sequence[str], bits: int = KEY_BITS) -> Column:
 
 
 def clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``df`` laid out for writing clustered on ``cols``; rows and schema unchanged."""
+    """``df`` laid out for writing clustered on ``cols``; rows and schema unchanged.
+
+    A hash of the whole row breaks ties in the range key, so a value that holds a large
+    share of the rows (one hot retailer) is spread over several files, each still holding a
+    narrow range of the clustering columns.
+    """
     cols = list(cols)
+    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
     if len(cols) == 1:
-        return df.repartitionByRange(F.col(cols[0]).asc_nulls_first()).sortWithinPartitions(cols[0])
-    keyed = df.withColumn("_zorder", zorder_value(cols))
-    return (keyed.repartitionByRange("_zorder").sortWithinPartitions("_zorder", *cols)
-            .drop("_zorder"))
+        keyed = df.select("*", tie)
+        return (keyed.repartitionByRange(F.col(cols[0]).asc_nulls_first(), F.col("_tie"))
+                .sortWithinPartitions(cols[0]).drop("_tie"))
+    keyed = df.select("*", zorder_value(cols).alias("_zorder"), tie)
+    return (keyed.repartitionByRange("_zorder", "_tie").sortWithinPartitions("_zorder", *cols)
+            .drop("_zorder", "_tie"))
