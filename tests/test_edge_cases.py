@@ -192,3 +192,18 @@ def test_results_do_not_depend_on_session_time_zone(spark):
                     reports.CAMPAIGN_PARTICIPATION_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_large_geography_takes_the_stored_join(spark, scratch):
+    from compare import assert_same, duck
+    from conftest import data_dir
+    from drawlake.jobs import inputs
+    source = data_dir("odd")
+    stored = silver.entries_enriched(
+        bronze_events(inputs.entries(spark, source), RUN), inputs.retailers(spark, source), RUN,
+        work_dir=scratch, broadcast_rows=0)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "geography_with_state_totals" in plan
+    con = duck(source)
+    columns = [d[0] for d in con.execute(silver.ENRICHED_ENTRIES_SQL).description]
+    assert_same(stored.select(*columns), con, silver.ENRICHED_ENTRIES_SQL)
