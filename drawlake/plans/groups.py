@@ -10,10 +10,18 @@ from drawlake.operators.components import connected_components
 
 
 def shared_farmer_retailer_groups(entries: DataFrame) -> DataFrame:
-    """Retailers whose group (connected through common farmers) has two or more members."""
-    edges = (entries.where(valid_quantity("quantity") & F.col("farmer_mobile").isNotNull()
+    """Retailers whose group (connected through common farmers) has two or more members.
+
+    group_id is the smallest retailer account of the group (binary text order).
+    """
+    pairs = (entries.where(valid_quantity("quantity") & F.col("farmer_mobile").isNotNull()
                            & F.col("retailer_account_id").isNotNull())
-             .select("retailer_account_id", "farmer_mobile"))
+             .select("retailer_account_id", "farmer_mobile").distinct())
+    # Only farmers seen at two or more retailers link anything; most farmers use one
+    # retailer, so the graph shrinks to the pairs that matter before the iterations.
+    linking = (pairs.groupBy("farmer_mobile").agg(F.count(F.lit(1)).alias("_r"))
+               .where(F.col("_r") >= 2).select("farmer_mobile"))
+    edges = pairs.join(linking, "farmer_mobile", "left_semi")
     comps = connected_components(edges, "retailer_account_id", "farmer_mobile")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comps.join(sizes, "component").where(F.col("group_size") >= 2)
