@@ -207,3 +207,13 @@ def test_large_geography_takes_the_stored_join(spark, scratch):
     con = duck(source)
     columns = [d[0] for d in con.execute(silver.ENRICHED_ENTRIES_SQL).description]
     assert_same(stored.select(*columns), con, silver.ENRICHED_ENTRIES_SQL)
+
+
+def test_one_farmer_at_a_hundred_retailers(spark):
+    from drawlake.plans.farmers import farmer_unique_retailers_approx
+    rs = [retailer(buyer_account_id=f"R{i:03d}", state="Goa", zone="West") for i in range(100)]
+    es = [entry(id=f"e{i}", retailer_account_id=f"R{i:03d}") for i in range(100)]
+    e = enriched(spark, rs, es)
+    assert silver.farmer_profiles(e).first().unique_retailers == 100
+    estimate = farmer_unique_retailers_approx(e).first().unique_retailers_estimate
+    assert abs(estimate - 100) <= 15
