@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -99,3 +101,30 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node string, via string")
     got = {r.node: r.component for r in connected_components(df, "node", "via").collect()}
     assert got == union_find_components(edges)
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 5)),
+              st.integers(0, 30)),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=rows_strategy, slices=st.integers(1, 6))
+def test_ordered_scan_any_slicing(spark, rows, slices):
+    data = [(k, t, f"id{i:03d}", v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t int, id string, v int")
+    got = ordered_scan(df, ["k"], ["t", "id", "v"], position="pos",
+                       previous={"p": "v"}, following={"n": "v"},
+                       running={"r": F.col("v")}, slices=slices)
+    expected = []
+    for key in {r[0] for r in data}:
+        group = sorted((r for r in data if r[0] == key),
+                       key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        total = 0
+        for i, r in enumerate(group):
+            total += r[3]
+            expected.append(r + (i + 1, group[i - 1][3] if i else None,
+                                 group[i + 1][3] if i + 1 < len(group) else None, total))
+    cols = ["k", "t", "id", "v", "pos", "p", "n", "r"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(expected, key=repr)
