@@ -83,6 +83,12 @@ def retailer_daily_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.retailer_daily_entries(inputs.fact(spark, source_dir))
 
 
+def dormant_retailers(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Active retailers with no valid entry in the campaign's last ``days`` days."""
+    return reports.dormant_retailers(inputs.entries(spark, source_dir),
+                                     inputs.retailers(spark, source_dir), days)
+
+
 def top_farmers(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """Farmers with the largest purchased quantity, ties kept."""
     return reports.top_farmers(inputs.profiles(spark, source_dir), k)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawlake.functions import month_key
+from drawlake.functions import month_key, utc_date, valid_quantity
 from drawlake.operators.joins import join_null_safe
 from drawlake.plans.gold import DIM_DATE_SQL, FACT_ENTRIES_SQL, RETAILER_LEADERBOARD_SQL
 from drawlake.plans.silver import ENRICHED_ENTRIES_SQL, FARMER_PROFILES_SQL
@@ -240,6 +240,27 @@ def zone_product_mix(enriched: DataFrame) -> DataFrame:
         (F.col("total_entries") / F.col("_ze")).alias("entries_share"),
         F.when(F.col("_zq") != 0, F.col("total_quantity") / F.col("_zq")).alias("quantity_share"))
 
+
+def dormant_retailers(entries: DataFrame, retailers: DataFrame, days: int = 30) -> DataFrame:
+    """Active retailer accounts without a valid entry in the campaign's last ``days`` days.
+
+    The campaign's last day (latest UTC date of a valid entry) is a scalar subquery; entries
+    are folded per account before the join with the (retailer-sized) active accounts.
+    last_entry_date is the account's latest valid entry date, NULL when it has none.
+    """
+    valid = entries.where(valid_quantity("quantity")).withColumn("_d", utc_date("created_at"))
+    last_day = valid.agg(F.max("_d")).scalar()
+    per_account = valid.groupBy("retailer_account_id").agg(
+        F.max("_d").alias("last_entry_date"),
+        F.max(F.when((F.col("_d") >= F.date_sub(last_day, days - 1)) & (F.col("_d") <= last_day),
+                     F.lit(True))).alias("_recent"))
+    active = (retailers.where((F.col("status") == F.lit("ACTIVE"))
+                              & F.col("buyer_account_id").isNotNull())
+              .select("buyer_account_id").distinct())
+    joined = active.join(per_account, active["buyer_account_id"]
+                         == per_account["retailer_account_id"], "left")
+    return joined.where(F.col("_recent").isNull()).select("buyer_account_id", "last_entry_date")
+
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 def _over_fact(body: str) -> str:
     return f"WITH fact AS ({FACT_ENTRIES_SQL}),\n{body}"
@@ -434,3 +455,16 @@ SELECT zone, product_id, total_entries, total_quantity,
            AS quantity_share
 FROM m
 """)
+
+DORMANT_RETAILERS_SQL = """
+WITH v AS (SELECT retailer_account_id, CAST(timezone('UTC', created_at) AS DATE) AS d
+           FROM lucky_draw WHERE quantity > 0 AND quantity < 10000),
+last AS (SELECT max(d) AS last_day FROM v),
+a AS (SELECT DISTINCT buyer_account_id FROM retailers
+      WHERE status = 'ACTIVE' AND buyer_account_id IS NOT NULL)
+SELECT a.buyer_account_id,
+       (SELECT max(d) FROM v WHERE v.retailer_account_id = a.buyer_account_id) AS last_entry_date
+FROM a
+WHERE NOT EXISTS (SELECT 1 FROM v, last WHERE v.retailer_account_id = a.buyer_account_id
+                  AND v.d >= last.last_day - 29 AND v.d <= last.last_day)
+"""

@@ -217,3 +217,19 @@ def test_one_farmer_at_a_hundred_retailers(spark):
     assert silver.farmer_profiles(e).first().unique_retailers == 100
     estimate = farmer_unique_retailers_approx(e).first().unique_retailers_estimate
     assert abs(estimate - 100) <= 15
+
+
+def test_dormancy_window_is_thirty_days_inclusive(spark):
+    from drawlake.plans.reports import dormant_retailers
+    rs = [retailer(buyer_account_id=k, state="Goa", zone="West", status=s)
+          for k, s in (("IN", "ACTIVE"), ("OUT", "ACTIVE"), ("NONE", "ACTIVE"),
+                       ("OFF", "INACTIVE"), ("LOW", "active"))]
+    es = [entry(id="last", retailer_account_id="X", created_at=ts("2025-03-31T10:00:00")),
+          entry(id="in", retailer_account_id="IN", created_at=ts("2025-03-02T00:00:00")),
+          entry(id="out", retailer_account_id="OUT", created_at=ts("2025-03-01T23:59:59")),
+          entry(id="bad", retailer_account_id="NONE", quantity=0,
+                created_at=ts("2025-03-30T00:00:00"))]
+    r, e, _ = frames(spark, rs, es)
+    got = {row.buyer_account_id: row.last_entry_date
+           for row in dormant_retailers(e, r).collect()}
+    assert got == {"OUT": dt.date(2025, 3, 1), "NONE": None}

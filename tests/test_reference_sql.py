@@ -37,6 +37,7 @@ CASES = {
     "heatmap": (analytics.hourly_weekday_heatmap, reports.HOURLY_WEEKDAY_HEATMAP_SQL),
     "retailer_daily": (analytics.retailer_daily_entries, reports.RETAILER_DAILY_ENTRIES_SQL),
     "top_farmers": (analytics.top_farmers, reports.TOP_FARMERS_SQL),
+    "dormant": (analytics.dormant_retailers, reports.DORMANT_RETAILERS_SQL),
     "quality": (analytics.source_quality_report, quality.SOURCE_QUALITY_REPORT_SQL),
     "quarantine": (analytics.entry_quantity_quarantine, quality.QUANTITY_REJECTIONS_SQL),
     "orphans": (analytics.orphan_entries_report, quality.ORPHAN_ENTRIES_SQL),
