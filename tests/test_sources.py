@@ -66,3 +66,12 @@ def test_overwrite_reports_rows_and_replaces_schema(spark, scratch):
     assert overwrite_table(spark.createDataFrame([(1, "a")], "x int, y string"), path) == 1
     assert overwrite_table(spark.createDataFrame([(1.5,), (2.5,)], "z double"), path) == 2
     assert spark.read.parquet(path).columns == ["z"]
+
+
+def test_command_line_lists_the_jobs():
+    from drawlake.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("full_refresh_run", "kpi_summary", "retailer_upsert_latest",
+                 "csv_ingest_retailers", "stream_retailer_totals", "dormant_retailers"):
+        assert name in jobs
+    assert len(jobs) >= 70
