@@ -120,18 +120,21 @@ def daily_tracking(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def top_retailers(board: DataFrame, k: int = 10) -> DataFrame:
-    """Leaderboard rows ranked at most ``k`` overall, per zone and per state; ties kept."""
+    """Leaderboard rows ranked at most ``k`` overall, per zone and per state; ties kept.
+
+    Each leaderboard row is expanded into its three (scope, scope value, rank) views in one
+    pass, then cut at ``k``, so the leaderboard is read once.
+    """
+    scopes = F.array(
+        F.struct(F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("scope_value"),
+                 F.col("rank_overall").alias("rank")),
+        F.struct(F.lit("zone").alias("scope"), F.col("zone").alias("scope_value"),
+                 F.col("rank_in_zone").alias("rank")),
+        F.struct(F.lit("state").alias("scope"), F.col("state").alias("scope_value"),
+                 F.col("rank_in_state").alias("rank")))
     cols = ["retailer_id", "legal_name", "total_entries", "total_quantity"]
-    overall = top_k_with_ties(board, "rank_overall", k).select(
-        F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("scope_value"),
-        F.col("rank_overall").alias("rank"), *cols)
-    zone = top_k_with_ties(board, "rank_in_zone", k).select(
-        F.lit("zone").alias("scope"), F.col("zone").alias("scope_value"),
-        F.col("rank_in_zone").alias("rank"), *cols)
-    state = top_k_with_ties(board, "rank_in_state", k).select(
-        F.lit("state").alias("scope"), F.col("state").alias("scope_value"),
-        F.col("rank_in_state").alias("rank"), *cols)
-    return overall.unionByName(zone).unionByName(state)
+    expanded = board.select(F.explode(scopes).alias("s"), *cols)
+    return top_k_with_ties(expanded.select("s.scope", "s.scope_value", "s.rank", *cols), "rank", k)
 
 
 def campaign_participation(fact: DataFrame) -> DataFrame:
