@@ -34,9 +34,10 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
 def zone_performance(fact: DataFrame) -> DataFrame:
     """KPIs per zone (NULL a zone) and each zone's share of all entries and quantity."""
     zones = _kpis(fact, "zone")
-    # Campaign totals as scalar subqueries: one aggregate, computed once.
-    all_entries = fact.agg(F.count(F.lit(1))).scalar()
-    all_quantity = fact.agg(F.sum("quantity")).scalar()
+    # Campaign totals from the zone aggregate itself: one row per zone, a small window.
+    everything = Window.partitionBy()
+    all_entries = F.sum("total_entries").over(everything)
+    all_quantity = F.sum("total_quantity").over(everything)
     return zones.select(
         "zone", "total_entries", "total_quantity",
         (F.col("total_entries") / all_entries).alias("entries_share"),

@@ -50,11 +50,12 @@ def entries_enriched(entries: DataFrame, retailers: DataFrame,
 
     Plan: the entries are first folded per retailer account (a partial aggregate, so a hot
     retailer costs one row per task), joined to the geography and summed per state. The
-    geography rows with their state totals form a table the size of the retailer master; its
-    row count is bounded exactly by counting the usable retailer rows. Up to
-    ``broadcast_rows`` rows it is broadcast to the entries, which are then never shuffled.
-    Beyond that it is written to the shared work folder first, so Spark plans the join from
-    its stored size, and adaptive execution splits a hot retailer's partition.
+    geography rows with their state totals, a table the size of the retailer master, are
+    written to the shared work folder; the write reports the exact row count. Up to
+    ``broadcast_rows`` rows the table is broadcast to the entries, which are then never
+    shuffled; beyond that Spark plans the join from the stored size, and adaptive execution
+    splits a hot retailer's partition. The stored table is read, not recomputed, for the NULL
+    state's totals.
     """
     spark = entries.sparkSession
     geo = retailer_geography(retailers, overrides)
@@ -79,16 +80,13 @@ def entries_enriched(entries: DataFrame, retailers: DataFrame,
                  F.lit(None).cast("string").alias("buyer_account_id"),
                  *[F.lit(None).cast("string").alias(c) for c in GEO_COLUMNS],
                  "state_total_quantity", "state_total_entries")))
-    # The table has one row per usable geography row plus at most one: an exact bound,
-    # counted on the retailer master alone.
-    bound = geo.count() + 1
-    if bound <= broadcast_rows:
-        stored = table
-        geo_totals = F.broadcast(stored.where(F.col("state").isNotNull()))
-    else:
-        folder = work_dir or new_work_dir(spark, "geography")
-        stored, _ = materialize(table, f"{folder}/geography_with_state_totals")
-        geo_totals = stored.where(F.col("state").isNotNull())
+    # The table has one row per usable geography row plus at most one: the size of the
+    # retailer master, written once; the write reports its exact row count.
+    folder = work_dir or new_work_dir(spark, "geography")
+    stored, rows = materialize(table, f"{folder}/geography_with_state_totals")
+    geo_totals = stored.where(F.col("state").isNotNull())
+    if rows <= broadcast_rows:
+        geo_totals = F.broadcast(geo_totals)
     # The totals of the NULL state: at most one row, read as one scalar subquery.
     null_totals = stored.where(F.col("state").isNull()).select(
         F.struct("state_total_quantity", "state_total_entries")).scalar()
