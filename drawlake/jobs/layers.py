@@ -18,8 +18,10 @@ from drawlake.sources.tables import read_source, require_non_null
 RunTime = dt.datetime | str | None
 
 
-def _run(spark, source_dir, warehouse, run_time) -> CampaignRun:
-    return CampaignRun(spark, source_dir, warehouse, run_time)
+def _run(spark, source_dir, warehouse, run_time, cluster_silver: bool = False) -> CampaignRun:
+    """A run for one job. Clustering the cleaned tables is a step of the full run (and of the
+    clustered rewrite); single-table jobs store them as built."""
+    return CampaignRun(spark, source_dir, warehouse, run_time, cluster_silver=cluster_silver)
 
 
 def bronze_load_entries(spark: SparkSession, source_dir: str, run_time: RunTime = None,
@@ -131,7 +133,7 @@ def gold_publish(spark: SparkSession, source_dir: str, run_time: RunTime = None,
 def full_refresh_run(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                      warehouse: str | None = None, database: str = "serving") -> DataFrame:
     """The whole batch run with a row-count audit of every table written."""
-    return _run(spark, source_dir, warehouse, run_time).run_all(database)
+    return _run(spark, source_dir, warehouse, run_time, cluster_silver=True).run_all(database)
 
 
 def silver_clustered_rewrite(spark: SparkSession, source_dir: str, run_time: RunTime = None,
