@@ -36,7 +36,10 @@ def overwrite_table(df: DataFrame, path: str, *, partition_by: list[str] | None
     observed, obs = _observed(df, f"write:{path}")
     writer = observed.write.mode("overwrite").format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Static overwrite whatever the session default: partitions missing from ``df`` go.
+        # No repartition before the write: each task writes one file per partition value it
+        # holds, and event tables arrive roughly in time order, so that is one or two months.
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path)
     return int(obs.get["rows"])
 

@@ -170,3 +170,21 @@ def test_full_run_audit_and_rerun(spark, scratch):
     assert spark_rows(spark.read.parquet(fact_path)) == fact
     published = spark.table("serving.agg_retailer_leaderboard").count()
     assert published == counts[("gold", "agg_retailer_leaderboard")]
+
+
+def test_full_refresh_ignores_a_dynamic_session_default(spark, scratch):
+    source = data_dir("sf0.001")
+    warehouse = os.path.join(scratch, "wh")
+    layers.bronze_load_entries(spark, source, warehouse=warehouse)
+    smaller = os.path.join(scratch, "src")
+    os.makedirs(smaller)
+    (read_source(spark, source, "lucky_draw").where("created_at >= '2025-03-01'")
+     .write.parquet(os.path.join(smaller, "lucky_draw.parquet")))
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        again = layers.bronze_load_entries(spark, smaller, warehouse=warehouse)
+        months = {r.year_month for r in again.select("year_month").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert months == {"2025-03"}
