@@ -1,13 +1,20 @@
-"""Report, check and analytics jobs over the source tables (nothing is stored)."""
+"""Report, check and analytics jobs over the source tables.
+
+Reports are built lazily from the sources; the two quarantine checks also store the rows
+they set aside.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drawlake.jobs import inputs
 from drawlake.plans import farmers, forecast, groups, quality, reports, stock
+from drawlake.session import new_work_dir
+from drawlake.sources.sinks import overwrite_table
 
 
 # Dashboard reports -----------------------------------------------------------------------
@@ -102,9 +109,17 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         inputs.ledger(spark, source_dir), inputs.inventory(spark, source_dir))
 
 
-def entry_quantity_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw entry labelled with its quantity rejection reason (NULL if accepted)."""
-    return quality.quantity_rejections(inputs.entries(spark, source_dir))
+def entry_quantity_quarantine(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    """Every raw entry labelled with its quantity rejection reason (NULL if accepted).
+
+    The rejected rows are written to ``<warehouse>/quarantine/lucky_draw``.
+    """
+    labelled = quality.quantity_rejections(inputs.entries(spark, source_dir))
+    root = (warehouse or new_work_dir(spark, "quarantine")).rstrip("/")
+    overwrite_table(labelled.where(F.col("reject_reason").isNotNull()),
+                    f"{root}/quarantine/lucky_draw")
+    return labelled
 
 
 def orphan_entries_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,9 +154,13 @@ def zone_override_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.zone_override_audit(inputs.retailers(spark, source_dir))
 
 
-def retailer_geo_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Retailer rows without a usable state."""
-    return quality.retailer_geo_quarantine(inputs.retailers(spark, source_dir))
+def retailer_geo_quarantine(spark: SparkSession, source_dir: str,
+                            warehouse: str | None = None) -> DataFrame:
+    """Retailer rows without a usable state, stored in ``<warehouse>/quarantine/retailers``."""
+    root = (warehouse or new_work_dir(spark, "quarantine")).rstrip("/")
+    path = f"{root}/quarantine/retailers"
+    overwrite_table(quality.retailer_geo_quarantine(inputs.retailers(spark, source_dir)), path)
+    return spark.read.parquet(path)
 
 
 def farmer_identity_variants(spark: SparkSession, source_dir: str) -> DataFrame:
