@@ -19,7 +19,7 @@ from drawlake.plans import bronze, gold, silver
 from drawlake.schemas import SOURCE_SCHEMAS
 from drawlake.session import new_work_dir
 from drawlake.sources.layout import clustered
-from drawlake.sources.sinks import WriteAudit, overwrite_table, publish_table
+from drawlake.sources.sinks import WriteAudit, overwrite_table, publish_table, register_table
 from drawlake.sources.tables import read_source, require_non_null
 
 # Clustering columns of the cleaned tables: the columns their readers filter on.
@@ -133,11 +133,24 @@ class CampaignRun:
                 "dim_retailer": self.gold_dim_retailer(),
                 "agg_retailer_leaderboard": self.gold_leaderboard()}
 
-    def publish(self, database: str = "serving") -> list[tuple[str, int]]:
-        """Drop and recreate the four reporting tables in the session catalog."""
+    def publish(self, database: str = "serving", copy: bool = False) -> list[tuple[str, int]]:
+        """Drop and recreate the four reporting tables in the session catalog.
+
+        By default each catalog table is registered over the stored reporting table (no data
+        is copied; the row count is the one observed when it was written). With ``copy`` the
+        rows are copied into the catalog's own location instead.
+        """
         location = f"{self.warehouse}/serving"
-        return [(name, publish_table(df, database, name, f"{location}"))
-                for name, df in self.gold().items()]
+        tables = self.gold()
+        if copy:
+            return [(name, publish_table(df, database, name, location))
+                    for name, df in tables.items()]
+        written = {table: count for layer, table, count in self.audit.rows if layer == "gold"}
+        published = []
+        for name in tables:
+            register_table(self.spark, database, name, self.path("gold", name), location)
+            published.append((name, written[name]))
+        return published
 
     def run_all(self, database: str = "serving") -> DataFrame:
         """Every layer in order, then publishing; returns the audit of written tables."""

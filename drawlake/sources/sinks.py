@@ -69,6 +69,17 @@ def publish_table(df: DataFrame, database: str, table: str, location: str) -> in
     return int(obs.get["rows"])
 
 
+def register_table(spark: SparkSession, database: str, table: str, path: str,
+                   database_location: str) -> None:
+    """Drop and recreate ``database.table`` as an external catalog table over stored files.
+
+    Nothing is copied or deleted: the catalog entry is replaced and points at ``path``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_location}'")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+
+
 def materialize(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write an intermediate result to the shared work folder and read it back.
 

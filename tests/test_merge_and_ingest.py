@@ -188,3 +188,16 @@ def test_full_refresh_ignores_a_dynamic_session_default(spark, scratch):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     assert months == {"2025-03"}
+
+
+def test_publishing_by_copy_or_registration_gives_the_same_tables(spark, scratch):
+    from drawlake.jobs.run import CampaignRun
+    run = CampaignRun(spark, data_dir("sf0.001"), os.path.join(scratch, "wh"),
+                      "2025-04-01T00:00:00Z", cluster_silver=False)
+    registered = dict(run.publish("serving_registered"))
+    copied = dict(run.publish("serving_copied", copy=True))
+    assert registered == copied
+    for name, rows in registered.items():
+        a = spark_rows(spark.sql(f"SELECT * FROM serving_registered.{name}"))
+        b = spark_rows(spark.sql(f"SELECT * FROM serving_copied.{name}"))
+        assert a == b and sum(a.values()) == rows
