@@ -72,3 +72,15 @@ def test_utc_parts_ignore_session_time_zone(spark):
     assert tuple(before_epoch.select(utc_date("t"), utc_hour("t")).first()) == \
         (dt.date(1969, 12, 31), 23)
     assert df.select(F.count("t")).first()[0] == 1
+
+
+def test_half_up_ratio_random_pairs(spark):
+    import random
+    rnd = random.Random(17)
+    pairs = [(rnd.randrange(0, 10**9), rnd.randrange(1, 10**6)) for _ in range(2000)]
+    pairs += [(n * 5, 1000) for n in range(1, 200)]  # exact ties at the third decimal
+    df = spark.createDataFrame(pairs, "a bigint, b bigint")
+    got = [r[0] for r in df.select(half_up_ratio("a", "b")).collect()]
+    want = [float((Decimal(a) / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+            for a, b in pairs]
+    assert got == want
