@@ -82,6 +82,7 @@ class CampaignRun:
 
     # Raw layer -------------------------------------------------------------------------
     def bronze(self, source: str) -> DataFrame:
+        """Load a source table into the raw layer (event tables partitioned by month)."""
         table, partitioned = BRONZE_TABLES[source]
 
         def build() -> DataFrame:
@@ -102,7 +103,8 @@ class CampaignRun:
 
     def silver_entries(self) -> DataFrame:
         return self._silver("lucky_draw_enriched", lambda: silver.entries_enriched(
-            self.bronze("lucky_draw"), self.bronze("retailers"), self.run_time))
+            self.bronze("lucky_draw"), self.bronze("retailers"), self.run_time,
+            work_dir=f"{self.warehouse}/work"))
 
     def silver_profiles(self) -> DataFrame:
         return self._silver("farmer_profiles",
