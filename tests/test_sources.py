@@ -75,3 +75,12 @@ def test_command_line_lists_the_jobs():
                  "csv_ingest_retailers", "stream_retailer_totals", "dormant_retailers"):
         assert name in jobs
     assert len(jobs) >= 70
+
+
+def test_command_line_writes_a_report(spark, scratch):
+    from drawlake.__main__ import main
+    from conftest import data_dir
+    out = os.path.join(scratch, "kpis")
+    main(["kpi_summary", "--source", data_dir("sf0.001"), "--output", out])
+    metrics = {r.metric for r in spark.read.parquet(out).collect()}
+    assert metrics == {"quantity", "entries"}
