@@ -7,12 +7,23 @@ folder that nobody reads, and a job never overwrites the files it is reading.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def _known_missing(path: str) -> bool:
+    """True when ``path`` is on the local file system and absent (remote paths: unknown)."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    return not os.path.exists(path.removeprefix("file://").removeprefix("file:"))
+
+
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    if _known_missing(f"{root}/_versions"):
+        return None
     try:
         return spark.read.schema("version bigint").parquet(f"{root}/_versions")
     except AnalysisException:
