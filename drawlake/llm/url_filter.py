@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -80,7 +80,7 @@ def _normal(rule: str) -> str:
 
 def _share(spark: SparkSession, data: bytes) -> str:
     """Put ``data`` in a file that Spark copies to every executor; returns the file's name."""
-    name = f"url-rules-{hashlib.sha256(data).hexdigest()[:16]}.bin"
+    name = f"url-rules-{uuid.uuid4().hex}.bin"  # Spark takes a file name only once
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{new_work_dir(spark, 'url-rules')}/{name}")
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
