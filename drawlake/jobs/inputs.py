@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drawlake.plans import gold, silver
-from drawlake.plans.bronze import bronze_events
 from drawlake.sources.tables import read_source
 
 
@@ -25,10 +24,9 @@ def inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "retailer_inventory")
 
 
-def enriched(spark: SparkSession, source_dir: str, run_time=None) -> DataFrame:
-    """Cleaned, geography-enriched valid entries (the silver entries table)."""
-    raw = bronze_events(entries(spark, source_dir), run_time)
-    return silver.entries_enriched(raw, retailers(spark, source_dir), run_time)
+def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned valid entries with geography; reports need no per-state totals."""
+    return silver.located_entries(entries(spark, source_dir), retailers(spark, source_dir))
 
 
 def fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from drawlake.plans import bronze
 from drawlake.plans import gold as gold_plans
 from drawlake.plans import silver as silver_plans
 from drawlake.sources.layout import clustered
-from drawlake.sources.sinks import overwrite_table, replace_partitions
+from drawlake.sources.sinks import overwrite_table, replace_partition
 from drawlake.sources.tables import read_source, require_non_null
 
 RunTime = dt.datetime | str | None
@@ -60,8 +60,8 @@ def month_partition_rebuild(spark: SparkSession, source_dir: str, month: str = "
                             table_path: str | None = None) -> DataFrame:
     """Reload one month of entries into the month-partitioned raw table.
 
-    Only the partition of ``month`` is replaced (dynamic partition overwrite); every other
-    month keeps its files. Without ``table_path`` the raw table is first loaded in full.
+    Only the partition of ``month`` is replaced, also when the source has no rows left for it;
+    every other month keeps its files. Without ``table_path`` the raw table is first loaded in full.
     Returns the rows stored in that month afterwards.
     """
     if table_path is None:
@@ -75,7 +75,7 @@ def month_partition_rebuild(spark: SparkSession, source_dir: str, month: str = "
     in_month = source.where((F.col("created_at") >= bronze.instant_literal(start))
                             & (F.col("created_at") < bronze.instant_literal(end)))
     rows = bronze.bronze_events(in_month, run_time).where(F.col("year_month") == F.lit(month))
-    replace_partitions(rows, table_path, ["year_month"])
+    replace_partition(rows, table_path, "year_month", month)
     stored = spark.read.schema(bronze_schema("lucky_draw")).parquet(table_path)
     return bronze.month_rows(stored, month)
 

@@ -15,8 +15,10 @@ from drawlake.sources.sinks import overwrite_table
 def upsert(updates: DataFrame, table_root: str, key: str, newest_by: str,
            schema: str) -> DataFrame:
     """Merge ``updates`` into the versioned table at ``table_root``; returns the new version."""
-    current = versioned.read_current(updates.sparkSession, table_root, schema)
-    return versioned.commit(merge_latest(current, updates, key, newest_by), table_root)
+    spark = updates.sparkSession
+    base = versioned.current_version(spark, table_root)
+    current = None if base is None else versioned.read_version(spark, table_root, base, schema)
+    return versioned.commit(merge_latest(current, updates, key, newest_by), table_root, base or 0)
 
 
 def retailer_upsert_latest(spark: SparkSession, source_dir: str,

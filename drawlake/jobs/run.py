@@ -135,12 +135,12 @@ class CampaignRun:
                 "dim_retailer": self.gold_dim_retailer(),
                 "agg_retailer_leaderboard": self.gold_leaderboard()}
 
-    def publish(self, database: str = "serving", copy: bool = False) -> list[tuple[str, int]]:
+    def publish(self, database: str = "serving", copy: bool = True) -> list[tuple[str, int]]:
         """Drop and recreate the four reporting tables in the session catalog.
 
-        By default each catalog table is registered over the stored reporting table (no data
-        is copied; the row count is the one observed when it was written). With ``copy`` the
-        rows are copied into the catalog's own location instead.
+        The rows are copied into the catalog's own location, so readers of the published tables
+        are not disturbed while a later run rewrites the reporting tables. Without ``copy`` each
+        catalog table is registered over the stored reporting table instead.
         """
         location = f"{self.warehouse}/serving"
         tables = self.gold()

@@ -1,10 +1,11 @@
 """Ordered per-key scans (position, previous/next value, running sums) that split hot keys.
 
 ``Window.partitionBy(key).orderBy(...)`` sorts each key in one task; a retailer holding a third
-of the ledger would then sort a third of the data in one task. This operator instead:
+of the ledger would then sort a third of the data in one task. Where no key has more than
+``slice_rows`` rows, that window is used as it is. Otherwise this operator:
 
-1. range-partitions the rows on (key, order), so Spark samples the data and cuts a hot key
-   into several contiguous slices of bounded size (a slice is the Spark partition id);
+1. cuts the hot keys at quantiles of the leading order column, as many as their size asks for,
+   and stores these cut points, so that every row's slice is fixed by the row itself;
 2. computes positions, neighbours and running sums inside each (slice, key) segment;
 3. reduces every segment to one summary row (row count, sums, first and last values, as a
    partial aggregate) and runs a small window over the summaries of each key to get the
@@ -22,42 +23,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.operators.joins import join_null_safe
+from drawlake.session import new_work_dir
+
+SLICE_ROWS = 2_000_000
 
 
 def _asc(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
 
+def _cut_points(df: DataFrame, keys: list[str], lead: str,
+                slice_rows: int | None) -> DataFrame | None:
+    """The stored ``_cuts`` of each key with more than ``slice_rows`` rows; None if there is none.
+
+    The table has one row per hot key, so at most one for every ``slice_rows`` rows of ``df``.
+    """
+    most = slice_rows or SLICE_ROWS
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return None
+    slices = -(-largest // most)
+    points = [i / slices for i in range(1, slices)]
+    path = new_work_dir(df.sparkSession, "cut-points")
+    cuts = (join_null_safe(df.select(*keys, F.col(lead).alias("_lead")), hot, keys, "inner").groupBy(*keys)
+            .agg(F.percentile_approx("_lead", points, 100 * slices).alias("_cuts")))
+    cuts.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  position: str | None = None,
                  previous: Mapping[str, str | Column] | None = None,
                  following: Mapping[str, str | Column] | None = None,
                  running: Mapping[str, Column] | None = None,
-                 slices: int | None = None, drop_repeats: bool = False) -> DataFrame:
+                 slice_rows: int | None = None, drop_repeats: bool = False) -> DataFrame:
     """Add ordered-window columns per ``keys``, ordering by ``order`` ascending, NULL first.
 
     position:  name of a 1-based row position column.
     previous:  output name -> column; the value on the previous row of the key (NULL first).
     following: output name -> column; the value on the next row of the key (NULL last).
     running:   output name -> expression; its sum over rows up to and including this one.
-    slices:    number of range slices; defaults to ``spark.sql.shuffle.partitions``.
-    drop_repeats: keep one copy of exactly repeated rows. When ``keys`` and ``order`` cover
-               every column, repeats share a slice, so this needs no shuffle of its own.
-    ``order`` should make rows unique up to exact repeats, so the result is deterministic.
+    slice_rows: about how many rows of one key are ordered in one task (``SLICE_ROWS``).
+    drop_repeats: keep one copy of exactly repeated rows.
+    The first column of ``order`` is a number, date or time; rows of a key that are equal in it
+    share a slice. ``order`` should make rows unique up to exact repeats, so the result is
+    deterministic.
     """
     keys, order = list(keys), list(order)
     previous, following, running = dict(previous or {}), dict(following or {}), dict(running or {})
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base_cols = df.columns
-
-    # The slice is fixed as a column right after the range exchange, so it stays the range
-    # partition of the row whatever Spark plans afterwards.
-    ranged = (df.repartitionByRange(n, *[_asc(k) for k in keys], *[_asc(c) for c in order])
-              .withColumn("_slice", F.spark_partition_id()))
-    if drop_repeats:
-        ranged = ranged.dropDuplicates()
-    ranged = ranged.select("*", *[expr.alias(f"_val_{name}") for name, expr in running.items()])
+    rows = df.dropDuplicates() if drop_repeats else df
+    cuts = _cut_points(df, keys, order[0], slice_rows)
+    if cuts is None:
+        whole = Window.partitionBy(*keys).orderBy(*[_asc(c) for c in order])
+        upto = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select(
+            *base_cols, *([F.row_number().over(whole).alias(position)] if position else []),
+            *[F.lag(src, 1).over(whole).alias(name) for name, src in previous.items()],
+            *[F.lead(src, 1).over(whole).alias(name) for name, src in following.items()],
+            *[F.sum(expr).over(upto).alias(name) for name, expr in running.items()])
+
+    # The slice depends on the row and the stored cut points alone, so it is the same wherever
+    # the plan computes it.
+    passed = F.filter("_cuts", lambda cut: cut < F.col(order[0]))
+    ranged = (join_null_safe(rows, cuts, keys)
+              .withColumn("_slice", F.greatest(F.lit(0), F.size(passed))).drop("_cuts")
+              .select("*", *[expr.alias(f"_val_{name}") for name, expr in running.items()]))
 
     seg = Window.partitionBy("_slice", *keys).orderBy(*[_asc(c) for c in order])
     upto = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -25,7 +25,8 @@ def fact_entries(enriched: DataFrame) -> DataFrame:
     """One fact row per enriched entry, with UTC date parts and the campaign day.
 
     Day 1 is the earliest entry date of the input, a scalar subquery: Spark computes it once,
-    and plans that do not read ``campaign_day`` drop it without scanning for it.
+    and plans that do not read ``campaign_day`` drop it without scanning for it. Entries without
+    state totals give a fact without ``state_rate``.
     """
     first_date = date_bounds(enriched).select("first_date").scalar()
     dated = enriched.withColumn("entry_date", utc_date("created_at"))
@@ -35,7 +36,7 @@ def fact_entries(enriched: DataFrame) -> DataFrame:
         utc_hour("created_at").alias("entry_hour"),
         F.date_format("entry_date", "yyyy-MM").alias("year_month"),
         (F.datediff("entry_date", first_date) + F.lit(1)).cast("int").alias("campaign_day"),
-        "quantity", "state_rate", "state", "district", "zone", "sales_region",
+        "quantity", *[c for c in ["state_rate"] if c in enriched.columns], "state", "district", "zone", "sales_region",
         "inventory_ledger_id")
 
 

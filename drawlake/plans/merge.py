@@ -29,7 +29,7 @@ def merge_latest(target: DataFrame | None, updates: DataFrame, key: str,
         *updates.columns)
 
 
-def retailer_history(retailers: DataFrame, slices: int | None = None) -> DataFrame:
+def retailer_history(retailers: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """Slowly changing history: one row per distinct version of each retailer id.
 
     Versions are ordered by updated_at (NULL first), then the other columns; valid_from is
@@ -40,7 +40,7 @@ def retailer_history(retailers: DataFrame, slices: int | None = None) -> DataFra
                            position="version",
                            following={"valid_to": F.coalesce("updated_at", "created_at"),
                                       "_next": F.lit(True)},
-                           slices=slices, drop_repeats=True)
+                           slice_rows=slice_rows, drop_repeats=True)
     return scanned.select(*cols, F.col("version").cast("int").alias("version"),
                           F.coalesce("updated_at", "created_at").alias("valid_from"),
                           "valid_to", F.col("_next").isNull().alias("is_current"))

@@ -47,14 +47,19 @@ def zone_performance(fact: DataFrame) -> DataFrame:
 def state_drilldown(fact: DataFrame) -> DataFrame:
     """KPIs per (zone, state), per zone, and overall, told apart by ``level``.
 
-    ``rollup`` with ``grouping_id`` separates subtotal rows from real NULL zones and states.
+    Subtotals add up the few state rows. The overall row comes from a global aggregate, which
+    has a row for an empty fact as well.
     """
-    rolled = fact.rollup("zone", "state").agg(
-        F.count(F.lit(1)).alias("total_entries"), F.sum("quantity").alias("total_quantity"),
-        F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 0, F.lit("state")).when(F.col("_gid") == 1, F.lit("zone"))
-             .otherwise(F.lit("all")))
-    return rolled.select(level.alias("level"), "zone", "state", "total_entries",
+    states = _kpis(fact, "zone", "state")
+    add_up = [F.sum(c).alias(c) for c in ("total_entries", "total_quantity")]
+    none = F.lit(None).cast("string")
+    levels = (states.withColumn("level", F.lit("state"))
+              .unionByName(states.groupBy("zone").agg(*add_up)
+                           .withColumns({"level": F.lit("zone"), "state": none}))
+              .unionByName(states.agg(*add_up)
+                           .withColumns({"level": F.lit("all"), "zone": none, "state": none})))
+    return levels.select("level", "zone", "state",
+                         F.coalesce("total_entries", F.lit(0)).alias("total_entries"),
                          F.coalesce(F.col("total_quantity"), F.lit(0)).cast("bigint")
                          .alias("total_quantity"))
 

@@ -36,6 +36,19 @@ def valid_entries(entries: DataFrame, bounds: tuple[int, int] = QUANTITY_BOUNDS)
     return entries.where(valid_quantity("quantity", bounds))
 
 
+def located_entries(entries: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Valid entries with retailer geography, without the per-state totals.
+
+    The rows are those of ``entries_enriched``; nothing is computed before the result is read.
+    Spark picks the join from the size of the retailer master.
+    """
+    geo = retailer_geography(retailers)
+    cleaned = valid_entries(entries).withColumns({"quantity": to_int("quantity"),
+                                                  "farmer_name": ascii_trim("farmer_name")})
+    located = cleaned.join(geo, cleaned["retailer_account_id"] == geo["buyer_account_id"], "left")
+    return located.drop("buyer_account_id")
+
+
 def entries_enriched(entries: DataFrame, retailers: DataFrame,
                      run_time: dt.datetime | str | None = None, *,
                      overrides: Mapping[str, str] = ZONE_OVERRIDES,
@@ -134,7 +147,7 @@ LEDGER_ORDER = ["created_at", "id", "inventory_id", "product_id", "manufacturer_
 
 def ledger_enriched(ledger: DataFrame, run_time: dt.datetime | str | None = None, *,
                     keys: tuple[str, ...] = ("retailer_account_id",),
-                    slices: int | None = None) -> DataFrame:
+                    slice_rows: int | None = None) -> DataFrame:
     """Every stock movement with neighbours, direction, gaps, running in/out and position.
 
     Movements are ordered per ``keys`` (by default the retailer, all products together) by
@@ -151,7 +164,7 @@ def ledger_enriched(ledger: DataFrame, run_time: dt.datetime | str | None = None
         following={"_next_balance": "balance_after"},
         running={"_run_in": F.when(q > 0, q).otherwise(F.lit(0)),
                  "_run_out": F.when(q < 0, -q).otherwise(F.lit(0))},
-        slices=slices)
+        slice_rows=slice_rows)
     int_cols = {"quantity_change", "balance_after"}
     return scanned.select(
         *[to_int(c).alias(c) if c in int_cols else F.col(c) for c in ledger.columns],

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from drawlake.schemas import RETAILERS, column_names
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive repetition: the engine loops over a long field instead of recursing into it.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
 FIELD_PATTERN = rf",({_FIELD})"
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\+00$"

@@ -44,14 +44,12 @@ def overwrite_table(df: DataFrame, path: str, *, partition_by: list[str] | None
     return int(obs.get["rows"])
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       fmt: str = "parquet") -> int:
-    """Replace only the partitions present in ``df``; other partitions keep their files."""
-    observed, obs = _observed(df, f"partitions:{path}")
-    (observed.write.mode("overwrite").format(fmt)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
-    return int(obs.get["rows"])
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> int:
+    """Replace the partition ``column`` = ``value`` by ``df``, which may be empty.
+
+    Only that partition's folder is written, so the other partitions keep their files.
+    """
+    return overwrite_table(df.drop(column), f"{path.rstrip('/')}/{column}={value}")
 
 
 def publish_table(df: DataFrame, database: str, table: str, location: str) -> int:

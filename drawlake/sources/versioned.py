@@ -1,57 +1,69 @@
-"""A table kept as numbered, immutable versions with a small commit list.
+"""A table kept as immutable versions with a small commit list.
 
-A new version is written to its own folder first and only then recorded in ``_versions``;
-readers take the highest recorded version. A job that dies mid-write leaves an unrecorded
-folder that nobody reads, and a job never overwrites the files it is reading.
+A new version is written to a folder of its own and only then recorded, as the next number in
+``_versions``; readers take the highest number. A job that dies mid-write leaves an unrecorded
+folder that nobody reads, and no job ever writes into an existing version. Of two writers that
+build on the same version, the second fails when it records its own, instead of undoing the
+first one's changes.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-def _known_missing(path: str) -> bool:
-    """True when ``path`` is on the local file system and absent (remote paths: unknown)."""
-    if "://" in path and not path.startswith("file:"):
-        return False
-    return not os.path.exists(path.removeprefix("file://").removeprefix("file:"))
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path itself, as the session's Hadoop settings have it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    if _known_missing(f"{root}/_versions"):
-        return None
-    try:
-        return spark.read.schema("version bigint").parquet(f"{root}/_versions")
-    except AnalysisException:
-        return None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its own file system; errors of that system surface."""
+    files, location = _located(spark, path)
+    return files.exists(location)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The highest committed version number, or None for a new table."""
-    versions = _versions(spark, root)
-    if versions is None:
+    """The highest recorded version number, or None for a new table."""
+    files, folder = _located(spark, f"{root}/_versions")
+    if not files.exists(folder):
         return None
-    return versions.agg(F.max("version")).first()[0]
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    return max((int(n) for n in names if n.isdigit()), default=None)
+
+
+def read_version(spark: SparkSession, root: str, version: int,
+                 schema: str | None = None) -> DataFrame:
+    """The rows of one recorded version."""
+    files, record = _located(spark, f"{root}/_versions/{version}")
+    stream = files.open(record)
+    folder = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root}/{folder}")
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The current version's rows, or None when nothing was committed yet."""
+    """The current version's rows, or None when nothing was recorded yet."""
     version = current_version(spark, root)
-    if version is None:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{root}/v{version}")
+    return None if version is None else read_version(spark, root, version, schema)
+
 
+def commit(df: DataFrame, root: str, base: int | None = None) -> DataFrame:
+    """Write ``df`` as the version after ``base`` and return the stored rows.
 
-def commit(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version, record it, and return the stored rows."""
+    ``base`` is the version that ``df`` was built on (default: the current one). Recording fails
+    if another writer has recorded that number meanwhile.
+    """
     spark = df.sparkSession
-    version = (current_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{root}/v{version}")
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
-        .parquet(f"{root}/_versions")
-    return spark.read.parquet(f"{root}/v{version}")
+    version = (base if base is not None else current_version(spark, root) or 0) + 1
+    folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{root}/{folder}")
+    files, record = _located(spark, f"{root}/_versions/{version}")
+    out = files.create(record, False)
+    out.write(bytearray(folder.encode()))
+    out.close()
+    return spark.read.parquet(f"{root}/{folder}")

@@ -85,7 +85,7 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark):
 
 def test_clustered_layout_keeps_rows_and_narrows_files(spark, scratch):
     source = data_dir("sf0.01")
-    entries = inputs.enriched(spark, source, "2025-04-01T00:00:00Z")
+    entries = inputs.enriched(spark, source)
     plain = os.path.join(scratch, "plain")
     laid = os.path.join(scratch, "laid")
     entries.repartition(8).write.parquet(plain)
@@ -117,9 +117,15 @@ def test_reports_stay_in_the_jvm(spark):
         assert "BatchEvalPython" not in plan
 
 
-def test_date_bounds_are_broadcast(spark):
-    plan = inputs.fact(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+def test_building_a_report_starts_no_job(spark):
+    source = data_dir("sf0.001")
+    analytics.kpi_summary(spark, source)  # file footers are read on first use
+    spark.sparkContext.setJobGroup("build-report", "build only")
+    try:
+        analytics.kpi_summary(spark, source)
+        assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("build-report"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_scans_read_only_needed_columns(spark):

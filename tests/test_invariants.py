@@ -52,8 +52,8 @@ def test_results_ignore_input_partitioning(spark):
 
 def test_ledger_rerun_is_identical(spark):
     ledger = inputs.ledger(spark, data_dir("odd"))
-    one = silver.ledger_enriched(bronze_events(ledger, RUN), RUN, slices=3)
-    two = silver.ledger_enriched(bronze_events(ledger.repartition(7), RUN), RUN, slices=11)
+    one = silver.ledger_enriched(bronze_events(ledger, RUN), RUN, slice_rows=50)
+    two = silver.ledger_enriched(bronze_events(ledger.repartition(7), RUN), RUN, slice_rows=7)
     assert spark_rows(one) == spark_rows(two)
 
 

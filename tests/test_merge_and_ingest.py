@@ -194,10 +194,82 @@ def test_publishing_by_copy_or_registration_gives_the_same_tables(spark, scratch
     from drawlake.jobs.run import CampaignRun
     run = CampaignRun(spark, data_dir("sf0.001"), os.path.join(scratch, "wh"),
                       "2025-04-01T00:00:00Z", cluster_silver=False)
-    registered = dict(run.publish("serving_registered"))
-    copied = dict(run.publish("serving_copied", copy=True))
+    registered = dict(run.publish("serving_registered", copy=False))
+    copied = dict(run.publish("serving_copied"))
     assert registered == copied
     for name, rows in registered.items():
         a = spark_rows(spark.sql(f"SELECT * FROM serving_registered.{name}"))
         b = spark_rows(spark.sql(f"SELECT * FROM serving_copied.{name}"))
         assert a == b and sum(a.values()) == rows
+
+
+def test_upsert_on_another_file_system_keeps_old_ids(spark, scratch):
+    files = spark.sparkContext._jsc.hadoopConfiguration()
+    files.set("fs.viewfs.mounttable.store.link./tables", f"file://{scratch}")
+    rows = read_source(spark, data_dir("sf0.001"), "retailers").dropDuplicates(["id"])
+    old, new = rows.where("id < '8'"), rows.where("id >= '8'")
+    default = files.get("fs.defaultFS")
+    files.set("fs.defaultFS", "viewfs://store/")
+    try:
+        merges.upsert(old, "/tables/current", "id", "updated_at", RETAILERS_DDL)
+        merged = merges.upsert(new, "/tables/current", "id", "updated_at", RETAILERS_DDL)
+        assert merged.count() == rows.count()
+    finally:
+        files.set("fs.defaultFS", default)
+
+
+def test_second_writer_on_the_same_version_fails(spark, scratch):
+    import pytest
+    versioned.commit(spark.range(1).toDF("x"), scratch)
+    versioned.commit(spark.range(2).toDF("x"), scratch, base=1)
+    with pytest.raises(Exception, match="exist"):
+        versioned.commit(spark.range(3).toDF("x"), scratch, base=1)
+    assert versioned.read_current(spark, scratch).count() == 2
+
+
+def test_long_fields_parse_and_the_first_bad_line_is_named(spark):
+    from drawlake.schemas import RETAILERS, column_names
+    names = column_names(RETAILERS)
+    uid = "00000000-0000-4000-8000-{:012d}"
+    long = "a" * 100_000
+    values = {"id": uid.format(1), "legal_name": f'"{long}"', "first_name": '"' + 'b""' * 50_000 + '"'}
+    good = ",".join(values.get(n, "") for n in names)
+    rows = [("good", 1, "header"), ("good", 2, good), ("bad", 1, "header"), ("bad", 2, good),
+            ("bad", 3, good + ","), ("bad", 4, '"')]
+    typed, rejected = parse_retailer_export(
+        spark.createDataFrame(rows, "file_name string, line_number bigint, line string"))
+    [row] = typed.collect()
+    assert row.legal_name == long and row.first_name == 'b"' * 50_000
+    assert [(r.file_name, r.first_bad_line) for r in rejected.collect()] == [("bad", 3)]
+
+
+def test_rebuild_empties_a_month_that_the_source_lost(spark, scratch):
+    source, warehouse = data_dir("sf0.001"), os.path.join(scratch, "wh")
+    before = layers.bronze_load_entries(spark, source, warehouse=warehouse)
+    kept = spark_rows(before.where("year_month <> '2025-01' OR year_month IS NULL"))
+    smaller = os.path.join(scratch, "src")
+    (read_source(spark, source, "lucky_draw").where("created_at < '2024-12-01'")
+     .write.parquet(os.path.join(smaller, "lucky_draw.parquet")))
+    path = os.path.join(warehouse, "bronze", "lucky_draw")
+    assert layers.month_partition_rebuild(spark, smaller, "2025-01", table_path=path).count() == 0
+    assert spark_rows(spark.read.schema(before.schema).parquet(path)) == kept
+
+
+def test_published_rows_stay_until_the_next_publish(spark, scratch):
+    from drawlake.jobs.run import CampaignRun
+    warehouse = os.path.join(scratch, "wh")
+    published = dict(CampaignRun(spark, data_dir("sf0.001"), warehouse).publish("serving_kept"))
+    smaller = os.path.join(scratch, "src")
+    for table in ("lucky_draw", "retailers"):
+        read_source(spark, data_dir("sf0.001"), table).limit(5).write.parquet(
+            os.path.join(smaller, f"{table}.parquet"))
+    CampaignRun(spark, smaller, warehouse).gold()
+    for name, rows in published.items():
+        spark.catalog.refreshTable(f"serving_kept.{name}")
+        assert spark.table(f"serving_kept.{name}").count() == rows
+
+
+def test_drilldown_of_no_entries_has_an_overall_row(spark):
+    from drawlake.plans import reports
+    empty = spark.createDataFrame([], "zone string, state string, quantity int")
+    assert [tuple(r) for r in reports.state_drilldown(empty).collect()] == [("all", None, None, 0, 0)]

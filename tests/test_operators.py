@@ -34,7 +34,7 @@ def test_ordered_scan_matches_window_with_hot_key(spark):
     df = spark.createDataFrame(hot_rows(), "k string, t int, id string, v decimal(38,18)")
     got = ordered_scan(df, ["k"], ["t", "id", "v"], position="pos",
                        previous={"prev_v": "v", "prev_t": "t"}, following={"next_v": "v"},
-                       running={"run": F.coalesce(F.col("v"), F.lit(0))}, slices=8)
+                       running={"run": F.coalesce(F.col("v"), F.lit(0))}, slice_rows=200)
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id", "v")
     want = df.select("*", F.row_number().over(w).alias("pos"),
                      F.lag("v").over(w).alias("prev_v"), F.lag("t").over(w).alias("prev_t"),
@@ -44,10 +44,6 @@ def test_ordered_scan_matches_window_with_hot_key(spark):
     cols = ["k", "t", "id", "v", "pos", "prev_v", "prev_t", "next_v", "run"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, want.select(*cols).collect()), key=repr)
-    # the hot key really was cut into several slices
-    hot_slices = (df.repartitionByRange(8, "k", "t", "id", "v")
-                  .where(F.col("k") == "HOT").select(F.spark_partition_id()).distinct().count())
-    assert hot_slices > 1
 
 
 def test_competition_rank_matches_rank_window(spark):
@@ -110,13 +106,13 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=rows_strategy, slices=st.integers(1, 6))
-def test_ordered_scan_any_slicing(spark, rows, slices):
+@given(rows=rows_strategy, slice_rows=st.integers(1, 20))
+def test_ordered_scan_any_slicing(spark, rows, slice_rows):
     data = [(k, t, f"id{i:03d}", v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t int, id string, v int")
     got = ordered_scan(df, ["k"], ["t", "id", "v"], position="pos",
                        previous={"p": "v"}, following={"n": "v"},
-                       running={"r": F.col("v")}, slices=slices)
+                       running={"r": F.col("v")}, slice_rows=slice_rows)
     expected = []
     for key in {r[0] for r in data}:
         group = sorted((r for r in data if r[0] == key),
@@ -128,3 +124,16 @@ def test_ordered_scan_any_slicing(spark, rows, slices):
                                  group[i + 1][3] if i + 1 < len(group) else None, total))
     cols = ["k", "t", "id", "v", "pos", "p", "n", "r"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_ordered_scan_keeps_rows_without_exchange_reuse(spark):
+    df = spark.createDataFrame(hot_rows(), "k string, t int, id string, v decimal(38,18)").distinct()
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id")
+    want = df.select("k", "id", F.row_number().over(w).alias("pos"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ordered_scan(df, ["k"], ["t", "id"], position="pos", slice_rows=100)
+        assert sorted(map(tuple, got.select("k", "id", "pos").collect()), key=repr) == \
+            sorted(map(tuple, want.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -96,19 +96,16 @@ def test_ledger_stream_matches_batch(spark, staged):
                 duck(source), streams.LEDGER_RUNNING_STOCK_SQL)
 
 
-def test_watermark_drops_only_late_rows(spark, scratch):
-    source = data_dir("sf0.001")
-    split_source(source, scratch, "lucky_draw", 4)
-    counts = streams.stream_late_entries_watermark(spark, scratch, os.path.join(scratch, "w"),
-                                                   lateness="1 hour", max_files_per_trigger=1)
-    report = spark.read.parquet(os.path.join(scratch, "w", "late_report"))
-    dropped = sum(r.dropped_rows for r in report.collect())
-    total = duck(source).execute(
+def test_late_report_accounts_for_every_row(spark, scratch):
+    split_source(data_dir("sf0.01"), scratch, "lucky_draw", 4)
+    work = os.path.join(scratch, "w")
+    first = streams.stream_late_entries_watermark(spark, scratch, work, lateness="1 hour",
+                                                  max_files_per_trigger=1).collect()
+    total = duck(data_dir("sf0.01")).execute(
         "SELECT count(*) FROM lucky_draw WHERE quantity > 0 AND quantity < 10000 "
         "AND created_at IS NOT NULL").fetchone()[0]
-    rows = counts.collect()
-    counted = sum(r.entries for r in rows)
-    assert counted + dropped == total
-    assert sum(r.late_dropped for r in rows) == dropped
-    assert all(r.late_dropped >= 0 for r in rows)
-    assert dropped > 0  # the input has entries that arrive days late
+    assert sum(r.entries + r.late_dropped for r in first) == total
+    assert all(r.late_dropped >= 0 for r in first) and sum(r.late_dropped for r in first) > 0
+    again = streams.stream_late_entries_watermark(spark, scratch, work, lateness="1 hour",
+                                                  max_files_per_trigger=1).collect()
+    assert sorted(again) == sorted(first)  # a restart keeps the report
