@@ -18,39 +18,48 @@ from drawlake.sources.tables import read_source, require_non_null
 RunTime = dt.datetime | str | None
 
 
-def _run(spark, source_dir, warehouse, run_time, cluster_silver: bool = False) -> CampaignRun:
-    """A run for one job. Clustering the cleaned tables is a step of the full run (and of the
-    clustered rewrite); single-table jobs store them as built."""
-    return CampaignRun(spark, source_dir, warehouse, run_time, cluster_silver=cluster_silver)
+def _run(spark, source_dir, warehouse, run_time, *tables: tuple[str, str]) -> CampaignRun:
+    """A run for one job that builds ``tables`` anew and reads stored ones otherwise.
+
+    Clustering the cleaned tables is a step of the full run (and of the clustered rewrite);
+    single-table jobs store them as built."""
+    return CampaignRun(spark, source_dir, warehouse, run_time, cluster_silver=False,
+                       rebuild=set(tables))
 
 
 def bronze_load_entries(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                         warehouse: str | None = None) -> DataFrame:
     """Full-refresh load of draw entries into the raw layer, partitioned by month."""
-    return _run(spark, source_dir, warehouse, run_time).bronze("lucky_draw")
+    return _run(spark, source_dir, warehouse, run_time,
+                ("bronze", "lucky_draw")).bronze("lucky_draw")
 
 
 def bronze_load_ledger(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                        warehouse: str | None = None) -> DataFrame:
     """Full-refresh load of the stock ledger into the raw layer, partitioned by month."""
-    return _run(spark, source_dir, warehouse, run_time).bronze("retailer_ledger")
+    return _run(spark, source_dir, warehouse, run_time,
+                ("bronze", "ledger")).bronze("retailer_ledger")
 
 
 def bronze_load_retailers(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                           warehouse: str | None = None) -> DataFrame:
     """Full-refresh snapshot of the retailer master into the raw layer."""
-    return _run(spark, source_dir, warehouse, run_time).bronze("retailers")
+    return _run(spark, source_dir, warehouse, run_time,
+                ("bronze", "retailers")).bronze("retailers")
 
 
 def bronze_load_inventory(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                           warehouse: str | None = None) -> DataFrame:
     """Full-refresh snapshot of inventory balances into the raw layer."""
-    return _run(spark, source_dir, warehouse, run_time).bronze("retailer_inventory")
+    return _run(spark, source_dir, warehouse, run_time,
+                ("bronze", "inventory")).bronze("retailer_inventory")
 
 
 def bronze_month_scan(spark: SparkSession, source_dir: str, month: str = "2024-12",
                       run_time: RunTime = None, warehouse: str | None = None) -> DataFrame:
-    """Rows of one month of the raw entries table, reading only that month's partition."""
+    """Rows of one month of the raw entries table, reading only that month's partition.
+
+    The table is loaded first only if ``warehouse`` does not hold it yet."""
     stored = _run(spark, source_dir, warehouse, run_time).bronze("lucky_draw")
     return bronze.month_rows(stored, month)
 
@@ -83,43 +92,50 @@ def month_partition_rebuild(spark: SparkSession, source_dir: str, month: str = "
 def silver_entries_enriched(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                             warehouse: str | None = None) -> DataFrame:
     """Stored cleaned entries, built from the stored raw entries and retailers."""
-    return _run(spark, source_dir, warehouse, run_time).silver_entries()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("silver", "lucky_draw_enriched")).silver_entries()
 
 
 def silver_farmer_profiles(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                            warehouse: str | None = None) -> DataFrame:
     """Stored farmer profiles, built from the stored cleaned entries."""
-    return _run(spark, source_dir, warehouse, run_time).silver_profiles()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("silver", "farmer_profiles")).silver_profiles()
 
 
 def silver_ledger_enriched(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                            warehouse: str | None = None) -> DataFrame:
     """Stored enriched ledger, built from the stored raw ledger."""
-    return _run(spark, source_dir, warehouse, run_time).silver_ledger()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("silver", "ledger_enriched")).silver_ledger()
 
 
 def gold_fact_entries(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                       warehouse: str | None = None) -> DataFrame:
     """Stored entry fact, built from the stored cleaned entries."""
-    return _run(spark, source_dir, warehouse, run_time).gold_fact()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("gold", "fact_lucky_draw_entries")).gold_fact()
 
 
 def gold_dim_date(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                   warehouse: str | None = None) -> DataFrame:
     """Stored calendar dimension."""
-    return _run(spark, source_dir, warehouse, run_time).gold_dim_date()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("gold", "dim_date")).gold_dim_date()
 
 
 def gold_dim_retailer(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                       warehouse: str | None = None) -> DataFrame:
     """Stored retailer dimension, from the raw retailer rows."""
-    return _run(spark, source_dir, warehouse, run_time).gold_dim_retailer()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("gold", "dim_retailer")).gold_dim_retailer()
 
 
 def gold_retailer_leaderboard(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                               warehouse: str | None = None) -> DataFrame:
     """Stored retailer leaderboard, from the stored fact and retailer dimension."""
-    return _run(spark, source_dir, warehouse, run_time).gold_leaderboard()
+    return _run(spark, source_dir, warehouse, run_time,
+                ("gold", "agg_retailer_leaderboard")).gold_leaderboard()
 
 
 def gold_publish(spark: SparkSession, source_dir: str, run_time: RunTime = None,
@@ -133,7 +149,7 @@ def gold_publish(spark: SparkSession, source_dir: str, run_time: RunTime = None,
 def full_refresh_run(spark: SparkSession, source_dir: str, run_time: RunTime = None,
                      warehouse: str | None = None, database: str = "serving") -> DataFrame:
     """The whole batch run with a row-count audit of every table written."""
-    return _run(spark, source_dir, warehouse, run_time, cluster_silver=True).run_all(database)
+    return CampaignRun(spark, source_dir, warehouse, run_time).run_all(database)
 
 
 def silver_clustered_rewrite(spark: SparkSession, source_dir: str, run_time: RunTime = None,
@@ -143,7 +159,7 @@ def silver_clustered_rewrite(spark: SparkSession, source_dir: str, run_time: Run
     The stored tables are read and written elsewhere (a job never overwrites the path it
     reads). Returns the rewritten profiles table.
     """
-    run = CampaignRun(spark, source_dir, warehouse, run_time, cluster_silver=False)
+    run = _run(spark, source_dir, warehouse, run_time)
     stored = {"lucky_draw_enriched": run.silver_entries(),
               "farmer_profiles": run.silver_profiles(),
               "ledger_enriched": run.silver_ledger()}

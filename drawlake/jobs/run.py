@@ -4,7 +4,8 @@ A ``CampaignRun`` writes each table at most once, under ``<warehouse>/<layer>/<t
 later steps read the stored table back (cleaned tables from stored raw ones, reporting tables
 from stored cleaned ones), as the layered design requires. Every write replaces its table
 whole and every table is a deterministic function of the sources and the run time, so a run
-stopped anywhere and started again from the beginning leaves the same tables.
+stopped anywhere and started again from the beginning leaves the same tables. A job for a single
+table reads the tables it needs as an earlier run stored them, where the warehouse has them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from drawlake.session import new_work_dir
 from drawlake.sources.layout import clustered
 from drawlake.sources.sinks import WriteAudit, overwrite_table, publish_table, register_table
 from drawlake.sources.tables import read_source, require_non_null
+from drawlake.sources.versioned import path_exists
 
 # Clustering columns of the cleaned tables: the columns their readers filter on.
 SILVER_CLUSTERING = {
@@ -55,12 +57,16 @@ class CampaignRun:
     """Writes and reads back the layer tables of one run."""
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: str | None = None,
-                 run_time: dt.datetime | str | None = None, cluster_silver: bool = True):
+                 run_time: dt.datetime | str | None = None, cluster_silver: bool = True,
+                 rebuild: set[tuple[str, str]] | None = None):
+        """``rebuild`` names the (layer, table) pairs to build anew even if the warehouse has
+        them; other stored tables are read as they are. By default every table is built anew."""
         self.spark = spark
         self.source_dir = source_dir
         self.warehouse = (warehouse or new_work_dir(spark, "warehouse")).rstrip("/")
         self.run_time = bronze.instant(run_time)
         self.cluster_silver = cluster_silver
+        self.rebuild = rebuild
         self.audit = WriteAudit()
         self._stored: dict[tuple[str, str], DataFrame] = {}
 
@@ -73,7 +79,9 @@ class CampaignRun:
         key = (layer, table)
         if key not in self._stored:
             path = self.path(layer, table)
-            self.audit.add(layer, table, overwrite_table(build(), path, partition_by=partition_by))
+            if (self.rebuild is None or key in self.rebuild
+                    or not path_exists(self.spark, f"{path}/_SUCCESS")):
+                self.audit.add(layer, table, overwrite_table(build(), path, partition_by=partition_by))
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
@@ -149,9 +157,9 @@ class CampaignRun:
                     for name, df in tables.items()]
         written = {table: count for layer, table, count in self.audit.rows if layer == "gold"}
         published = []
-        for name in tables:
+        for name, df in tables.items():
             register_table(self.spark, database, name, self.path("gold", name), location)
-            published.append((name, written[name]))
+            published.append((name, written[name] if name in written else df.count()))
         return published
 
     def run_all(self, database: str = "serving") -> DataFrame:

@@ -1,14 +1,15 @@
 """Clustered file layout: rows close in the clustering columns share files.
 
 One column: a range partition on it, then a sort inside each file. Several columns: the
-leading bytes of each value's text are read as an order-preserving number, the top bits of
-these numbers are interleaved into a Z-order value, and the table is range-partitioned and
-sorted on it. Min/max statistics of the Parquet files then let a filter on any clustering
+leading bytes of each value's text are read as an order-preserving number, the bits of these
+numbers are interleaved into a Z-order value, and the table is range-partitioned and sorted on
+it and then on the columns themselves, so that equal values stay together however many files
+there are. Min/max statistics of the Parquet files then let a filter on any clustering
 column skip most files. No extra pass over the data is needed to build the key; the range
 partitioner's own sample balances the file sizes.
 
 Range partitioning without a fixed partition count lets adaptive execution size the files
-(merging small ones), so the rewrite also compacts. A row hash breaks ties in the range key,
+(merging small ones), so the rewrite also compacts. A row hash breaks ties between equal values,
 so one very common value is split over several files instead of one huge one.
 """
 
@@ -19,19 +20,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bits of each column kept in the Z-order value.
-KEY_BITS = 16
+# Bits of the Z-order value, shared by the columns.
+ZORDER_BITS = 60
 
 
-def order_prefix(c: str, bits: int = KEY_BITS) -> Column:
+def order_prefix(c: str, bits: int) -> Column:
     """The top ``bits`` bits of a value's UTF-8 text, preserving binary order (NULL -> 0)."""
     digits = (bits + 3) // 4
     hexed = F.rpad(F.substring(F.hex(F.col(c).cast("string")), 1, digits), digits, "0")
     return F.coalesce(F.conv(hexed, 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def zorder_value(cols: Sequence[str], bits: int = KEY_BITS) -> Column:
-    """Interleave the top bits of each column's order prefix, most significant first."""
+def zorder_value(cols: Sequence[str]) -> Column:
+    """Interleave the bits of each column's order prefix, most significant first."""
+    bits = ZORDER_BITS // len(cols) // 4 * 4
     prefixes = [order_prefix(c, bits) for c in cols]
     width = len(prefixes)
     z = F.lit(0).cast("bigint")
@@ -56,5 +58,5 @@ def clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         return (keyed.repartitionByRange(F.col(cols[0]).asc_nulls_first(), F.col("_tie"))
                 .sortWithinPartitions(cols[0]).drop("_tie"))
     keyed = df.select("*", zorder_value(cols).alias("_zorder"), tie)
-    return (keyed.repartitionByRange("_zorder", "_tie").sortWithinPartitions("_zorder", *cols)
+    return (keyed.repartitionByRange("_zorder", *cols, "_tie").sortWithinPartitions("_zorder", *cols)
             .drop("_zorder", "_tie"))

@@ -101,6 +101,37 @@ def test_clustered_layout_keeps_rows_and_narrows_files(spark, scratch):
     assert files_touched(laid) < files_touched(plain)
 
 
+def test_many_clustered_files_keep_a_retailer_together(spark, scratch):
+    settings = {"spark.sql.shuffle.partitions": "300",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        entries = inputs.enriched(spark, data_dir("sf0.01"))
+        clustered(entries, ["retailer_account_id", "state"]).write.parquet(os.path.join(scratch, "many"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = (spark.read.parquet(os.path.join(scratch, "many")).withColumn("file", F.input_file_name())
+             .groupBy("retailer_account_id", "state").agg(F.count_distinct("file").alias("files"),
+                                                         F.count(F.lit(1)).alias("n")).collect())
+    assert max(r.files for r in files if r.n <= 20) <= 2
+    assert max(r.files for r in files) > 5  # the largest retailer is spread
+
+
+def test_single_table_jobs_read_what_the_warehouse_has(spark, scratch):
+    source, warehouse = data_dir("sf0.001"), os.path.join(scratch, "wh")
+    layers.bronze_load_entries(spark, source, warehouse=warehouse)
+    stored = os.path.join(warehouse, "bronze", "lucky_draw", "_SUCCESS")
+    written = os.stat(stored).st_mtime_ns
+    assert layers.bronze_month_scan(spark, source, "2024-12", warehouse=warehouse).count() > 0
+    layers.gold_dim_date(spark, source, warehouse=warehouse)
+    assert os.stat(stored).st_mtime_ns == written
+    layers.bronze_load_entries(spark, source, warehouse=warehouse)
+    assert os.stat(stored).st_mtime_ns > written
+
+
 def test_month_scan_prunes_partitions(spark):
     scan = layers.bronze_month_scan(spark, data_dir("sf0.001"), "2024-12")
     plan = scan._jdf.queryExecution().executedPlan().toString()
