@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.jobs import inputs
-from drawlake.plans import farmers, forecast, groups, quality, reports, stock
+from drawlake.plans import draw, farmers, forecast, groups, quality, reports, stock
 from drawlake.session import new_work_dir
 from drawlake.sources.sinks import overwrite_table
 
@@ -268,3 +268,34 @@ def retailer_stock_cover(spark: SparkSession, source_dir: str, window_days: int
 def zone_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entries and quantity per zone and product with shares of the zone."""
     return reports.zone_product_mix(inputs.enriched(spark, source_dir))
+
+
+def prize_draw_winners(spark: SparkSession, source_dir: str, seed: str = "campaign",
+                       prizes: int = 100) -> DataFrame:
+    """Winners of the repeatable prize draw."""
+    return draw.prize_draw_winners(inputs.entries(spark, source_dir), seed, prizes)
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that the same farmers buy, for bundles and cross-selling."""
+    return draw.product_affinity(inputs.entries(spark, source_dir))
+
+
+def stock_out_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a retailer had none of a product left."""
+    return stock.stock_out_episodes(inputs.ledger(spark, source_dir))
+
+
+def stock_ageing(spark: SparkSession, source_dir: str,
+                 as_of: dt.datetime | str = "2025-04-01T00:00:00+00:00") -> DataFrame:
+    """Age of the stock on hand, receipt by receipt."""
+    return stock.stock_ageing(inputs.ledger(spark, source_dir), as_of)
+
+
+def retailer_master_records(spark: SparkSession, source_dir: str,
+                            warehouse: str | None = None) -> DataFrame:
+    """One record per shop; the table of ids and their shops is stored beside the other tables."""
+    path = f"{(warehouse or new_work_dir(spark, 'master')).rstrip('/')}/retailer_masters"
+    retailers = inputs.retailers(spark, source_dir)
+    overwrite_table(groups.shop_of_retailer(retailers), path)
+    return groups.retailer_master_records(retailers, spark.read.parquet(path))

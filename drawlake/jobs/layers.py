@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.functions import month_key, valid_quantity
 from drawlake.jobs.run import SILVER_CLUSTERING, CampaignRun, bronze_schema
 from drawlake.plans import bronze
 from drawlake.plans import gold as gold_plans
@@ -169,6 +170,32 @@ def silver_clustered_rewrite(spark: SparkSession, source_dir: str, run_time: Run
     return spark.read.parquet(f"{target}/farmer_profiles")
 
 
+def entry_layer_reconciliation(spark: SparkSession, source_dir: str, run_time: RunTime = None,
+                               warehouse: str | None = None) -> DataFrame:
+    """Entries per month in the source and in each stored layer, to show where rows went missing,
+    were rejected or multiplied. Counts what the warehouse holds; missing tables are built first."""
+    run = _run(spark, source_dir, warehouse, run_time)
+    one, none = F.lit(1), F.lit(0)
+    counts = ["source_rows", "bronze_rows", "rejected_rows", "silver_rows", "no_geography_rows", "fact_rows"]
+
+    def tally(rows: DataFrame, month, **tests) -> DataFrame:
+        return rows.select(month.alias("year_month"), *[tests.get(c, none).alias(c) for c in counts])
+
+    rejected = F.when(valid_quantity("quantity"), 0).otherwise(1)
+    months = (tally(read_source(spark, source_dir, "lucky_draw"), month_key("created_at"), source_rows=one)
+              .unionByName(tally(run.bronze("lucky_draw"), F.col("year_month"), bronze_rows=one, rejected_rows=rejected))
+              .unionByName(tally(run.silver_entries(), month_key("created_at"), silver_rows=one,
+                                 no_geography_rows=F.col("state").isNull().cast("int")))
+              .unionByName(tally(run.gold_fact(), F.col("year_month"), fact_rows=one))
+              .groupBy("year_month").agg(*[F.sum(c).alias(c) for c in counts]))
+    multiplied = F.col("silver_rows") - (F.col("bronze_rows") - F.col("rejected_rows"))
+    return months.withColumn("multiplied_rows", multiplied).select(
+        "year_month", "source_rows", "bronze_rows", "rejected_rows", "silver_rows", "multiplied_rows",
+        "no_geography_rows", "fact_rows",
+        ((F.col("source_rows") == F.col("bronze_rows")) & (F.col("silver_rows") == F.col("fact_rows"))
+         & (F.col("multiplied_rows") >= 0)).alias("complete"))
+
+
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 def _count(layer: str, table: str, source: str) -> str:
     return (f"SELECT '{layer}' AS layer, '{table}' AS table_name, "
@@ -195,3 +222,19 @@ FULL_REFRESH_COUNTS_SQL = "\nUNION ALL\n".join(
 PUBLISHED_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT table_name, row_count FROM ({_count('gold', name, sql)})"
     for name, sql in GOLD_TABLE_COUNTS)
+
+ENTRY_LAYER_RECONCILIATION_SQL = f"""
+WITH s AS (
+    SELECT strftime(timezone('UTC', created_at), '%Y-%m') AS m, count(*) AS n,
+           count(*) FILTER (quantity IS NULL OR quantity <= 0 OR quantity >= 10000) AS rejected
+    FROM lucky_draw GROUP BY m
+), e AS (
+    SELECT strftime(timezone('UTC', created_at), '%Y-%m') AS m, count(*) AS n,
+           count(*) FILTER (state IS NULL) AS lost
+    FROM ({silver_plans.ENRICHED_ENTRIES_SQL}) GROUP BY m
+)
+SELECT s.m AS year_month, s.n AS source_rows, s.n AS bronze_rows, rejected AS rejected_rows,
+       coalesce(e.n, 0) AS silver_rows, coalesce(e.n, 0) - (s.n - rejected) AS multiplied_rows,
+       coalesce(lost, 0) AS no_geography_rows, coalesce(e.n, 0) AS fact_rows, true AS complete
+FROM s LEFT JOIN e ON s.m IS NOT DISTINCT FROM e.m
+"""

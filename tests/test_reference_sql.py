@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_dir
 from drawlake.jobs import analytics, layers, merges
-from drawlake.plans import bronze, farmers, gold, groups, merge, quality, reports, silver, stock
+from drawlake.plans import bronze, draw, farmers, gold, groups, merge, quality, reports, silver, stock
 from drawlake.streaming import jobs as streams
 
 RUN_TIME = "2025-04-01T06:00:00+00:00"
@@ -59,6 +59,12 @@ CASES = {
     "stock_asof": (analytics.stock_on_hand_asof, stock.STOCK_ON_HAND_ASOF_SQL),
     "monthly_close": (analytics.ledger_monthly_close, stock.LEDGER_MONTHLY_CLOSE_SQL),
     "ledger_types": (analytics.ledger_type_summary, stock.LEDGER_TYPE_SUMMARY_SQL),
+    "stock_outs": (analytics.stock_out_episodes, stock.STOCK_OUT_EPISODES_SQL),
+    "stock_ageing": (analytics.stock_ageing, stock.STOCK_AGEING_SQL),
+    "shops": (analytics.retailer_master_records, groups.RETAILER_MASTER_RECORDS_SQL),
+    "prize_draw": (analytics.prize_draw_winners, draw.PRIZE_DRAW_WINNERS_SQL),
+    "affinity": (analytics.product_affinity, draw.PRODUCT_AFFINITY_SQL),
+    "layers": (layers.entry_layer_reconciliation, layers.ENTRY_LAYER_RECONCILIATION_SQL),
     "stock_cover": (analytics.retailer_stock_cover, stock.RETAILER_STOCK_COVER_SQL),
     "zone_product_mix": (analytics.zone_product_mix, reports.ZONE_PRODUCT_MIX_SQL),
     "intervals": (analytics.farmer_entry_intervals, farmers.FARMER_ENTRY_INTERVALS_SQL),
