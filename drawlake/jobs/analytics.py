@@ -299,3 +299,9 @@ def retailer_master_records(spark: SparkSession, source_dir: str,
     retailers = inputs.retailers(spark, source_dir)
     overwrite_table(groups.shop_of_retailer(retailers), path)
     return groups.retailer_master_records(retailers, spark.read.parquet(path))
+
+
+def farmer_return_scores(spark: SparkSession, source_dir: str,
+                         cutoff: dt.datetime | str = "2025-03-01T00:00:00+00:00") -> DataFrame:
+    """How likely each farmer is to enter again in the coming month."""
+    return farmers.farmer_return_scores(inputs.entries(spark, source_dir), cutoff)

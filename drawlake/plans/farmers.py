@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.functions import valid_quantity
+from drawlake.plans.bronze import instant_literal
 from drawlake.plans.gold import FACT_ENTRIES_SQL
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.05
+RETURN_DAYS = 31
+PRIOR_FARMERS = 10
 
 
 def retailer_unique_farmers_approx(entries: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -100,6 +105,40 @@ def farmer_monthly_cohorts(fact: DataFrame) -> DataFrame:
         .alias("months_since"), "active_farmers")
 
 
+def _habits(entries: DataFrame, cutoff: Column, until: Column) -> DataFrame:
+    """Each farmer's entries before ``cutoff``, coarse habits, and whether they came back before
+    ``until``. Entries sent twice count once."""
+    past = F.col("created_at") < cutoff
+    return (entries.where(F.col("created_at") < until).groupBy("farmer_mobile").agg(
+        F.count_distinct(F.when(past, F.col("id"))).alias("entries_before"),
+        F.max(F.when(past, F.col("created_at"))).alias("last"),
+        F.max(~past).alias("returned"))
+        .where(F.col("entries_before") > 0)
+        .select("farmer_mobile", "entries_before", "returned",
+                F.floor(2 * F.log2("entries_before")).alias("often"),
+                F.least(F.lit(3), F.floor(F.datediff(cutoff, "last") / RETURN_DAYS)).alias("ago")))
+
+
+def farmer_return_scores(entries: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
+    """How likely each farmer is to enter again in the ``RETURN_DAYS`` days from ``cutoff`` on.
+
+    The score is the share of farmers with the same habits (how often they entered, how long ago
+    they last did) who came back in the period just before the cutoff. Few farmers with a habit pull
+    its share towards the overall one. Nothing after the cutoff enters a score.
+    """
+    valid = entries.where(valid_quantity("quantity") & F.col("farmer_mobile").isNotNull()
+                          & F.col("created_at").isNotNull())
+    now, period = instant_literal(cutoff), F.make_dt_interval(F.lit(RETURN_DAYS))
+    earlier = _habits(valid, now - period, now)
+    came = F.sum(F.col("returned").cast("int"))
+    overall = F.coalesce(earlier.agg(F.avg(F.col("returned").cast("int"))).scalar(), F.lit(0.5))
+    shares = earlier.groupBy("often", "ago").agg(came.alias("came"), F.count(F.lit(1)).alias("farmers"))
+    score = ((F.coalesce("came", F.lit(0)) + PRIOR_FARMERS * overall)
+             / (F.coalesce("farmers", F.lit(0)) + PRIOR_FARMERS))
+    return _habits(valid, now, now + period).join(shares, ["often", "ago"], "left").select(
+        "farmer_mobile", "entries_before", score.cast("double").alias("score"), "returned")
+
+
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 FARMER_ENTRY_INTERVALS_SQL = f"""
 WITH fact AS ({FACT_ENTRIES_SQL}),

@@ -112,19 +112,16 @@ def duplicate_retailer_accounts(retailers: DataFrame) -> DataFrame:
             .where(F.col("distinct_ids") >= 2))
 
 
-def entry_duplicates(entries: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
+def entry_duplicates(entries: DataFrame) -> DataFrame:
     """Entry ids on several rows: copies, and distinct versions (all columns, NULL = NULL).
 
     Repeated ids are found from the id column alone (a narrow shuffle); only their rows are
-    then grouped by every column. The repeated ids are counted first and broadcast to the
-    entries when at most ``broadcast_ids``; otherwise the semi-join shuffles.
+    then grouped by every column. Spark broadcasts the repeated ids if they turn out to be small.
     """
     cols = column_names(ENTRIES)
     repeated = (entries.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
                 .where(F.col("copies") > 1))
     ids = repeated.select(F.col("id").alias("_rid"))
-    if ids.count() <= broadcast_ids:
-        ids = F.broadcast(ids)
     rows = entries.join(ids, entries["id"].eqNullSafe(ids["_rid"]), "left_semi")
     versions = (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
                 .groupBy("id").agg(F.sum("_copies").alias("copies"),

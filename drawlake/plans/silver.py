@@ -16,9 +16,6 @@ from drawlake.plans.bronze import instant_literal
 from drawlake.session import new_work_dir
 from drawlake.sources.sinks import materialize
 
-# Largest geography table (rows) that is broadcast to the entries rather than shuffled.
-BROADCAST_ROWS = 1_000_000
-
 GEO_COLUMNS = ["state", "district", "sub_district", "sales_region", "zone", "mdt_hq", "status",
                "erp_code"]
 
@@ -53,8 +50,7 @@ def entries_enriched(entries: DataFrame, retailers: DataFrame,
                      run_time: dt.datetime | str | None = None, *,
                      overrides: Mapping[str, str] = ZONE_OVERRIDES,
                      bounds: tuple[int, int] = QUANTITY_BOUNDS,
-                     work_dir: str | None = None,
-                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                     work_dir: str | None = None) -> DataFrame:
     """Valid entries with retailer geography, per-state totals and the state rate.
 
     Each valid entry yields one row per usable retailer row of its account (so a duplicated
@@ -64,10 +60,9 @@ def entries_enriched(entries: DataFrame, retailers: DataFrame,
     Plan: the entries are first folded per retailer account (a partial aggregate, so a hot
     retailer costs one row per task), joined to the geography and summed per state. The
     geography rows with their state totals, a table the size of the retailer master, are
-    written to the shared work folder; the write reports the exact row count. Up to
-    ``broadcast_rows`` rows the table is broadcast to the entries, which are then never
-    shuffled; beyond that Spark plans the join from the stored size, and adaptive execution
-    splits a hot retailer's partition. The stored table is read, not recomputed, for the NULL
+    written to the shared work folder. Spark plans the join from the stored size in bytes: a small
+    table is broadcast to the entries, which are then never shuffled; with a large one, adaptive
+    execution splits a hot retailer's partition. The stored table is read, not recomputed, for the NULL
     state's totals.
     """
     spark = entries.sparkSession
@@ -94,12 +89,10 @@ def entries_enriched(entries: DataFrame, retailers: DataFrame,
                  *[F.lit(None).cast("string").alias(c) for c in GEO_COLUMNS],
                  "state_total_quantity", "state_total_entries")))
     # The table has one row per usable geography row plus at most one: the size of the
-    # retailer master, written once; the write reports its exact row count.
+    # retailer master, written once.
     folder = work_dir or new_work_dir(spark, "geography")
-    stored, rows = materialize(table, f"{folder}/geography_with_state_totals")
+    stored = materialize(table, f"{folder}/geography_with_state_totals")
     geo_totals = stored.where(F.col("state").isNotNull())
-    if rows <= broadcast_rows:
-        geo_totals = F.broadcast(geo_totals)
     # The totals of the NULL state: at most one row, read as one scalar subquery.
     null_totals = stored.where(F.col("state").isNull()).select(
         F.struct("state_total_quantity", "state_total_entries")).scalar()

@@ -78,12 +78,11 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
     spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
 
 
-def materialize(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 
-    Later joins are then planned with the stored size (Spark estimates a fresh plan over
-    aggregates and joins very loosely), and the returned row count is an exact bound the
-    caller can check before choosing to broadcast.
+    Later joins are then planned with the stored size; Spark estimates a fresh plan over
+    aggregates and joins very loosely.
     """
-    rows = overwrite_table(df, path)
-    return df.sparkSession.read.parquet(path), rows
+    overwrite_table(df, path)
+    return df.sparkSession.read.parquet(path)

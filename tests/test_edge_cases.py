@@ -87,9 +87,9 @@ def test_null_mobile_is_one_profile_and_no_farmer(spark):
     assert [b.unique_farmers for b in board] == [0]
 
 
-def ledger_rows(spark, moves, slices=None):
+def ledger_rows(spark, moves, slice_rows=None):
     _, _, ledger = frames(spark, ledger=moves)
-    out = silver.ledger_enriched(bronze_events(ledger, RUN), RUN, slices=slices)
+    out = silver.ledger_enriched(bronze_events(ledger, RUN), RUN, slice_rows=slice_rows)
     return sorted(out.collect(), key=lambda r: r.movement_number)
 
 
@@ -201,7 +201,7 @@ def test_large_geography_takes_the_stored_join(spark, scratch):
     source = data_dir("odd")
     stored = silver.entries_enriched(
         bronze_events(inputs.entries(spark, source), RUN), inputs.retailers(spark, source), RUN,
-        work_dir=scratch, broadcast_rows=0)
+        work_dir=scratch)
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "geography_with_state_totals" in plan
     con = duck(source)

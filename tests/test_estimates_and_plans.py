@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
+import itertools
 import os
 
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from conftest import data_dir
 from drawlake.jobs import analytics, inputs, layers
-from drawlake.plans import forecast
+from drawlake.plans import farmers, forecast
 from drawlake.sources.layout import clustered
 
 
@@ -69,18 +71,50 @@ def test_forecast_recovers_a_weekly_pattern_on_a_trend(spark):
         assert abs(value - expected) < 1.0, (d, value, expected)
 
 
-def test_forecast_beats_flat_mean_on_held_out_days(spark):
-    source = data_dir("sf0.1")
-    fact = inputs.fact(spark, source)
+def test_forecast_beats_each_zones_recent_mean(spark):
+    fact = inputs.fact(spark, data_dir("sf0.1"))
     out = forecast.daily_entries_forecast(fact, "2025-03-01", "2025-03-28")
-    actual = (fact.where("entry_date >= '2025-03-01' AND entry_date <= '2025-03-28'")
-              .groupBy("zone", "entry_date").agg(F.count("*").alias("actual")))
-    joined = out.join(actual, (out.zone.eqNullSafe(actual.zone))
-                      & (out.forecast_date == actual.entry_date), "left")
-    rows = joined.select(F.coalesce("actual", F.lit(0)).alias("y"), "forecast_entries").collect()
-    model_err = sum(abs(r.y - r.forecast_entries) for r in rows)
-    mean = sum(r.y for r in rows) / len(rows)
-    assert model_err <= 1.5 * sum(abs(r.y - mean) for r in rows)
+    daily = fact.groupBy("zone", "entry_date").count()
+    actual = {(r.zone, r.entry_date): r["count"] for r in daily.collect()}
+    recent = {}
+    for (zone, day), n in actual.items():
+        if day is not None and dt.date(2025, 2, 1) <= day < dt.date(2025, 3, 1):
+            recent[zone] = recent.get(zone, 0) + n / 28
+    rows = [(actual.get((r.zone, r.forecast_date), 0), r.forecast_entries, recent[r.zone])
+            for r in out.collect()]
+    assert sum(abs(y - f) for y, f, _ in rows) < sum(abs(y - mean) for y, _, mean in rows)
+
+
+def test_return_scores_rank_farmers_from_history_alone(spark):
+    entries = inputs.entries(spark, data_dir("sf0.1"))
+    cutoff = "2025-03-01T00:00:00+00:00"
+    rows = sorted(farmers.farmer_return_scores(entries, cutoff).collect(), key=lambda r: r.score)
+    assert all(0 <= r.score <= 1 and r.entries_before > 0 for r in rows)
+    above, lower, same = 0.0, 0, []
+    for score, group in itertools.groupby(rows, key=lambda r: r.score):
+        same = list(group)
+        stayed = sum(not r.returned for r in same)
+        above += (len(same) - stayed) * (lower + stayed / 2)
+        lower += stayed
+    assert above / (lower * (len(rows) - lower)) > 0.7
+    history = farmers.farmer_return_scores(entries.where(F.col("created_at") < F.to_timestamp(F.lit(cutoff))), cutoff)
+    assert {r.farmer_mobile: r.score for r in history.collect()} == {r.farmer_mobile: r.score for r in rows}
+
+
+def test_latency_quantiles_stay_within_their_error(spark):
+    entries = inputs.entries(spark, data_dir("sf0.01"))
+    delays = {}
+    for r in entries.where("notification_sent_at IS NOT NULL AND created_at IS NOT NULL").select(
+            "notification_status", (F.unix_micros("notification_sent_at") - F.unix_micros("created_at"))
+            .alias("d")).collect():
+        delays.setdefault(r.notification_status, []).append(int(r.d / 1e6))
+    got = farmers.notification_latency_quantiles(entries).collect()
+    assert got
+    for r in got:
+        values = sorted(delays[r.notification_status])
+        for name, q in {"p50": 0.5, "p95": 0.95}.items():
+            assert bisect.bisect_left(values, r[name]) / len(values) <= q + 0.001
+            assert bisect.bisect_right(values, r[name]) / len(values) >= q - 0.001
 
 
 def test_clustered_layout_keeps_rows_and_narrows_files(spark, scratch):
