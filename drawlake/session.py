@@ -52,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if not found and spark.sparkContext.master.startswith("local"):
+        if not found and spark.sparkContext.master.split("[")[0] == "local":
             found = tempfile.mkdtemp(prefix="drawlake-checkpoints-")
         if found:
             spark.sparkContext.setCheckpointDir(found)

@@ -31,7 +31,7 @@ def connection_properties(user_env: str = "PGUSER", password_env: str = "PGPASSW
 def hash_predicates(key: str, buckets: int) -> list[str]:
     """One WHERE clause per bucket of ``key``; together they cover every row exactly once
     (a NULL key falls in the first bucket)."""
-    bucket = f"mod(abs(hashtext(coalesce({key}::text, ''))), {buckets})"
+    bucket = f"mod(abs(hashtext(coalesce({key}::text, ''))::bigint), {buckets})"
     return [f"{bucket} = {i}" for i in range(buckets)]
 
 
