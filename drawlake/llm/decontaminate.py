@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.llm.tables import packed, stored, unpacked
-from drawlake.llm.text_arrays import STEP, chunks, hash_segments, segments
+from drawlake.llm.text_arrays import chunks, hash_segments, segments
 
 MAX_EDITS = 0.2  # of an item's words
 STEPS = 18  # of the walk; it moves on in half of them
