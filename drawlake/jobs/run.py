@@ -19,10 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from drawlake.plans import bronze, gold, silver
 from drawlake.schemas import SOURCE_SCHEMAS
 from drawlake.session import new_work_dir
+from drawlake.sources.files import path_exists
 from drawlake.sources.layout import clustered
 from drawlake.sources.sinks import WriteAudit, overwrite_table, publish_table, register_table
 from drawlake.sources.tables import read_source, require_non_null
-from drawlake.sources.versioned import path_exists
 
 # Clustering columns of the cleaned tables: the columns their readers filter on.
 SILVER_CLUSTERING = {
@@ -162,13 +162,17 @@ class CampaignRun:
             published.append((name, written[name] if name in written else df.count()))
         return published
 
-    def run_all(self, database: str = "serving") -> DataFrame:
-        """Every layer in order, then publishing; returns the audit of written tables."""
+    def layers(self) -> dict[str, DataFrame]:
+        """Every table of the three layers in order; returns the reporting tables."""
         for source in BRONZE_TABLES:
             self.bronze(source)
         self.silver_entries()
         self.silver_profiles()
         self.silver_ledger()
-        self.gold()
+        return self.gold()
+
+    def run_all(self, database: str = "serving") -> DataFrame:
+        """Every layer in order, then publishing; returns the audit of written tables."""
+        self.layers()
         self.publish(database)
         return self.audit.to_frame(self.spark)

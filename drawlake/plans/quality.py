@@ -21,12 +21,13 @@ def _known_accounts(retailers: DataFrame) -> DataFrame:
 def table_checks(df: DataFrame, table_name: str, checks: Mapping[str, Column]) -> DataFrame:
     """Rows, NULL ids, repeated rows and repeated ids, plus ``checks`` (name -> failing test).
 
-    Exact repeats are counted from one aggregation over all columns: each task first folds
-    its own repeats, so the shuffle carries distinct rows with their multiplicity.
+    Repeated rows share their id, so they are told apart by a 64-bit hash of the whole row within
+    an id (NULLs take part by their place): the shuffle carries ids and hashes, not rows.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"),
-                                          *[F.count(F.when(test, F.lit(1))).alias(f"_c_{name}")
-                                            for name, test in checks.items()])
+    row_hash = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_row = df.groupBy("id", row_hash.alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.count(F.when(test, F.lit(1))).alias(f"_c_{name}") for name, test in checks.items()])
     totals = per_row.agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

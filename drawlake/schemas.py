@@ -50,11 +50,15 @@ INVENTORY_DDL = (
 
 EXPORT_LINES_DDL = "file_name string, line_number bigint, line string"
 
+ENTRY_ARRIVALS_DDL = (
+    "entry_id string, quantity decimal(38,18), created_at timestamp, arrived_at timestamp")
+
 RETAILERS = struct(RETAILERS_DDL)
 ENTRIES = struct(ENTRIES_DDL)
 LEDGER = struct(LEDGER_DDL)
 INVENTORY = struct(INVENTORY_DDL)
 EXPORT_LINES = struct(EXPORT_LINES_DDL)
+ENTRY_ARRIVALS = struct(ENTRY_ARRIVALS_DDL)
 
 # Source table name -> declared schema. Entries are stored as `lucky_draw`.
 SOURCE_SCHEMAS: dict[str, StructType] = {
@@ -63,6 +67,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "retailer_ledger": LEDGER,
     "retailer_inventory": INVENTORY,
     "retailer_export_lines": EXPORT_LINES,
+    "entry_arrivals": ENTRY_ARRIVALS,
 }
 
 

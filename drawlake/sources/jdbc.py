@@ -10,6 +10,7 @@ large table.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +49,19 @@ def jdbc_snapshot_read(spark: SparkSession, url: str, table: str, *, key: str =
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def jdbc_source_tables(spark: SparkSession, url: str, num_partitions: int = 16,
+#: Where each source table lives: the database that holds it and its name there.
+SOURCE_TABLES = {
+    "retailers": ("retailer", "public.retailers"),
+    "lucky_draw": ("transaction", "public.farmer_lucky_draw"),
+    "retailer_ledger": ("transaction", "public.retailer_ledger"),
+    "retailer_inventory": ("transaction", "public.retailer_inventory"),
+}
+
+
+def jdbc_source_tables(spark: SparkSession, urls: Mapping[str, str], num_partitions: int = 16,
                        properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """All four source tables as snapshot reads."""
-    return {name: jdbc_snapshot_read(spark, url, name, num_partitions=num_partitions,
-                                     properties=properties)
-            for name in ("retailers", "lucky_draw", "retailer_ledger", "retailer_inventory")}
+    """All four source tables as snapshot reads; ``urls`` names the ``retailer`` and the
+    ``transaction`` database."""
+    return {name: jdbc_snapshot_read(spark, urls[database], table, num_partitions=num_partitions,
+                                     properties=properties, source_name=name)
+            for name, (database, table) in SOURCE_TABLES.items()}

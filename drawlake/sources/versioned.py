@@ -13,32 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _located(spark: SparkSession, path: str):
-    """The file system of ``path`` and the path itself, as the session's Hadoop settings have it."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in its own file system; errors of that system surface."""
-    files, location = _located(spark, path)
-    return files.exists(location)
+from drawlake.sources.files import children, located
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The highest recorded version number, or None for a new table."""
-    files, folder = _located(spark, f"{root}/_versions")
-    if not files.exists(folder):
-        return None
-    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    names = children(spark, f"{root}/_versions")
     return max((int(n) for n in names if n.isdigit()), default=None)
 
 
 def read_version(spark: SparkSession, root: str, version: int,
                  schema: str | None = None) -> DataFrame:
     """The rows of one recorded version."""
-    files, record = _located(spark, f"{root}/_versions/{version}")
+    files, record = located(spark, f"{root}/_versions/{version}")
     stream = files.open(record)
     folder = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
@@ -62,7 +49,7 @@ def commit(df: DataFrame, root: str, base: int | None = None) -> DataFrame:
     version = (base if base is not None else current_version(spark, root) or 0) + 1
     folder = f"v{version}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{root}/{folder}")
-    files, record = _located(spark, f"{root}/_versions/{version}")
+    files, record = located(spark, f"{root}/_versions/{version}")
     out = files.create(record, False)
     out.write(bytearray(folder.encode()))
     out.close()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from compare import assert_same, duck, spark_rows
 from conftest import data_dir
 from drawlake.streaming import jobs as streams
+from drawlake.streaming.sinks import FULL_EVERY, read_current, versioned_batch_writer
 
 
 def split_source(source: str, target: str, table: str, parts: int) -> None:
@@ -96,16 +99,47 @@ def test_ledger_stream_matches_batch(spark, staged):
                 duck(source), streams.LEDGER_RUNNING_STOCK_SQL)
 
 
-def test_late_report_accounts_for_every_row(spark, scratch):
-    split_source(data_dir("sf0.01"), scratch, "lucky_draw", 4)
+def test_late_report_names_entries_that_came_after_the_watermark(spark, scratch):
+    """Against the rule itself: a micro-batch drops hours that ended a day before the newest entry
+    known when the batch before it began; an entry is late if every copy of it was dropped."""
+    log = pq.read_table(os.path.join(data_dir("sf0.01"), "entry_arrivals.parquet")).sort_by("arrived_at")
+    folder = os.path.join(scratch, "entry_arrivals.parquet")
+    os.makedirs(folder)
+    step, newest, in_time, everything = -(-log.num_rows // 6), [], set(), set()
+    for i in range(6):
+        part = log.slice(i * step, step)
+        file = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(part, file)
+        os.utime(file, (1_700_000_000 + i, 1_700_000_000 + i))
+        valid = [(r["entry_id"], r["created_at"]) for r in part.to_pylist()
+                 if r["created_at"] and r["quantity"] and 0 < r["quantity"] < 10000]
+        for entry, created in valid:
+            hour = created.replace(minute=0, second=0, microsecond=0)
+            everything.add((entry, hour))
+            if i < 2 or hour + timedelta(hours=1) > max(newest[:i - 1]) - timedelta(days=1):
+                in_time.add((entry, hour))
+        newest.append(max(created for _, created in valid))
     work = os.path.join(scratch, "w")
-    first = streams.stream_late_entries_watermark(spark, scratch, work, lateness="1 hour",
-                                                  max_files_per_trigger=1).collect()
-    total = duck(data_dir("sf0.01")).execute(
-        "SELECT count(*) FROM lucky_draw WHERE quantity > 0 AND quantity < 10000 "
-        "AND created_at IS NOT NULL").fetchone()[0]
-    assert sum(r.entries + r.late_dropped for r in first) == total
-    assert all(r.late_dropped >= 0 for r in first) and sum(r.late_dropped for r in first) > 0
-    again = streams.stream_late_entries_watermark(spark, scratch, work, lateness="1 hour",
-                                                  max_files_per_trigger=1).collect()
-    assert sorted(again) == sorted(first)  # a restart keeps the report
+    for _ in range(2):  # a restart keeps the report
+        report = streams.stream_late_entries_watermark(spark, scratch, work, max_files_per_trigger=1).collect()
+        counted = Counter(hour.replace(tzinfo=None) for _, hour in in_time)
+        late = Counter(hour.replace(tzinfo=None) for _, hour in everything - in_time)
+        assert {r.window_start: r.entries for r in report if r.entries} == counted
+        assert {r.window_start: r.late_dropped for r in report if r.late_dropped} == late
+        assert late
+
+
+def test_current_table_reads_the_newest_whole_copy_and_later_changes(spark, scratch):
+    ddl = "k string, n bigint"
+    write = versioned_batch_writer(scratch, ["k"])
+    for batch in range(FULL_EVERY + 2):
+        rows = spark.createDataFrame([("every", batch), (f"once-{batch}", batch)], ddl)
+        write(rows, batch)
+        if batch in (3, FULL_EVERY - 1):
+            write(rows, batch)  # replayed after a failure
+    current = read_current(spark, scratch, ["k"], ddl)
+    assert sorted(map(tuple, current.collect())) == sorted(
+        [("every", FULL_EVERY + 1)] + [(f"once-{b}", b) for b in range(FULL_EVERY + 2)])
+    folders = {os.path.basename(os.path.dirname(f)) for f in current.inputFiles()}
+    assert folders == {f"batch_id={b}" for b in range(FULL_EVERY - 1, FULL_EVERY + 2)}
+    assert read_current(spark, os.path.join(scratch, "none"), ["k"], ddl).count() == 0
