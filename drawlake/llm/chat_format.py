@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawlake.llm.tables import tasks_for
 from drawlake.session import checkpoint_dir
 
 ROLES = ("system", "user", "assistant")
@@ -21,6 +22,7 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 STATES = len(ROLES) + 1  # the last role written, or the start
 NEVER = 1 << 40
 REMEMBERED_TURNS = 32
+TASK_BYTES = 1 << 26  # of text that one task holds
 
 
 def _moves() -> tuple[np.ndarray, dict]:
@@ -119,7 +121,8 @@ def format_chats(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", ro
     checkpoint_dir(spark)
     named = turns.select(*[F.col(f"`{c}`").alias(n) for c, n in
                            ((conv, "conv"), (turn, "turn"), (role, "role"), (text, "text"))])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = named.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+    parts = tasks_for(spark, size, TASK_BYTES)
     ordered = (named.repartitionByRange(parts, "conv", "turn", "role", F.xxhash64("text"))
                .sortWithinPartitions("conv", "turn", "role", "text")
                .withColumn("place", F.monotonically_increasing_id()).checkpoint())

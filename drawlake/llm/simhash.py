@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.llm.tables import packed, stored, unpacked
+from drawlake.llm.tables import packed, stored, tasks_for, unpacked
 from drawlake.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -20,6 +20,7 @@ SEED = 42
 BITS = 64
 CHUNK = 1 << 16
 FRONTIER = 1 << 19
+KEYS_PER_TASK = 1 << 22
 
 
 def _fingerprint(text: bytes, words: int) -> bytes:
@@ -137,7 +138,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.struct(F.lit(t).alias("turn"), (F.shiftleft("fp", t).bitwiseOR(
             F.shiftrightunsigned("fp", BITS - t) if t else F.lit(0).cast("long"))).alias("key"))
         for t in turns])).alias("k")).select("k.*")
-    dealt = turned.repartition("turn", F.shiftrightunsigned("key", BITS - block))
+    tasks = tasks_for(fingerprints.sparkSession, len(turns) * fingerprints.count(), KEYS_PER_TASK)
+    dealt = turned.repartition(tasks, "turn", F.shiftrightunsigned("key", BITS - block))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)

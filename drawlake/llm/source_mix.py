@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.llm.sharding import stored_size
-from drawlake.llm.tables import in_storage_order, stored, unpacked
+from drawlake.llm.tables import in_storage_order, stored, tasks_for, unpacked
 
 BLOCK_BYTES = 1 << 16
+FILE_BYTES = 1 << 27  # of text in one file of a mixed corpus
 
 #: One cycle of a schedule, from ``n``, the blocks that each source has in it. With ``total``
 #: slots, a source's k-th block is released at floor((k - 1) * total / n) and due at
@@ -105,7 +106,7 @@ def mixed(docs: DataFrame, weights: Mapping[str, int] | None = None, source: str
     spark = docs.sparkSession
     total = docs.agg(F.sum(stored_size(F.col(f"`{text}`"))).alias("n")).first()["n"] or 0
     slots = total // block_bytes + 1 + docs.select(f"`{source}`").distinct().count()
-    files = max(1, min(slots, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    files = max(1, min(slots, tasks_for(spark, total, FILE_BYTES)))
     placed = mix_slots(docs, weights, source, text, block_bytes)
     part = F.least(F.lit(files - 1), F.floor(F.col("slot") * files / slots)).cast("int")
     return unpacked(placed.repartitionById(files, part).sortWithinPartitions("slot", "row"), docs)

@@ -7,7 +7,7 @@ time). A plan with a shuffle in it should be written first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawlake.session import new_work_dir
@@ -27,6 +27,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks to deal ``amount`` rows or bytes to, so that none gets much over ``per_task``;
+    the session's number of shuffle partitions at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_task))
+
+
 def packed(docs: DataFrame, **more: Column) -> DataFrame:
     """The whole input row as one column ``doc`` beside ``more``.
 
