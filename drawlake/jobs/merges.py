@@ -3,22 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drawlake.jobs import inputs
 from drawlake.plans.merge import merge_latest, retailer_history
 from drawlake.schemas import ENTRIES_DDL, RETAILERS_DDL
 from drawlake.session import new_work_dir
 from drawlake.sources import versioned
+from drawlake.sources.files import children
 from drawlake.sources.sinks import overwrite_table
 
 
-def upsert(updates: DataFrame, table_root: str, key: str, newest_by: str,
-           schema: str) -> DataFrame:
-    """Merge ``updates`` into the versioned table at ``table_root``; returns the new version."""
+BUCKETS = 64
+
+
+def upsert(updates: DataFrame, table_root: str, key: str, newest_by: str, schema: str,
+           buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``updates`` into the versioned table at ``table_root``; returns the new version.
+
+    The table is stored by hash buckets of ``key``. Only the buckets that ``updates`` has keys in are
+    read and written anew; the others pass to the new version as they are. Large tables that get
+    small batches want many ``buckets``; after a change of their number, the next merge rewrites all.
+    """
     spark = updates.sparkSession
-    base = versioned.current_version(spark, table_root)
-    current = None if base is None else versioned.read_version(spark, table_root, base, schema)
-    return versioned.commit(merge_latest(current, updates, key, newest_by), table_root, base or 0)
+    base = versioned.current_version(spark, table_root) or 0
+    column = f"bucket_of_{buckets}"
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = {f"{column}={row[0]}" for row in updates.select(bucket).distinct().collect()}
+    stored = versioned.folders_of(spark, table_root, base) if base else []
+    kept = [f for f in stored if (name := f.rpartition("/")[2]).startswith(f"{column}=")
+            and name not in touched]
+    merged = [f for f in stored if f not in kept]
+    current = versioned.read_folders(spark, table_root, merged, schema) if merged else None
+    folder = versioned.new_folder(base + 1)
+    (merge_latest(current, updates, key, newest_by).withColumn(column, bucket)
+     .hint("rebalance", column).write.partitionBy(column).parquet(f"{table_root}/{folder}"))
+    written = [f"{folder}/{name}" for name in children(spark, f"{table_root}/{folder}")
+               if name.startswith(f"{column}=")]
+    folders = kept + written or [folder]
+    versioned.record_version(spark, table_root, base + 1, folders)
+    return versioned.read_folders(spark, table_root, folders, schema)
 
 
 def retailer_upsert_latest(spark: SparkSession, source_dir: str,

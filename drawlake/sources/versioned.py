@@ -1,7 +1,8 @@
 """A table kept as immutable versions with a small commit list.
 
-A new version is written to a folder of its own and only then recorded, as the next number in
-``_versions``; readers take the highest number. A job that dies mid-write leaves an unrecorded
+New rows are written to a folder of their own. Only then is the version recorded, as the next
+number in ``_versions``: a list of the folders that make it up, so that a version can share folders
+with the one before. Readers take the highest number. A job that dies mid-write leaves an unrecorded
 folder that nobody reads, and no job ever writes into an existing version. Of two writers that
 build on the same version, the second fails when it records its own, instead of undoing the
 first one's changes.
@@ -10,6 +11,7 @@ first one's changes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,35 +24,50 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return max((int(n) for n in names if n.isdigit()), default=None)
 
 
-def read_version(spark: SparkSession, root: str, version: int,
-                 schema: str | None = None) -> DataFrame:
-    """The rows of one recorded version."""
+def folders_of(spark: SparkSession, root: str, version: int) -> list[str]:
+    """The folders below ``root`` that hold one recorded version."""
     files, record = located(spark, f"{root}/_versions/{version}")
     stream = files.open(record)
-    folder = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    folders = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
+    return folders.split("\n")
+
+
+def read_folders(spark: SparkSession, root: str, folders: Sequence[str],
+                 schema: str | None = None) -> DataFrame:
+    """The rows in some of a table's folders."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{root}/{folder}")
+    return reader.parquet(*[f"{root}/{folder}" for folder in folders])
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """The current version's rows, or None when nothing was recorded yet."""
     version = current_version(spark, root)
-    return None if version is None else read_version(spark, root, version, schema)
+    return None if version is None else read_folders(
+        spark, root, folders_of(spark, root, version), schema)
+
+
+def new_folder(version: int) -> str:
+    """A name for the rows that ``version`` adds; never that of a folder in use."""
+    return f"v{version}-{uuid.uuid4().hex[:12]}"
+
+
+def record_version(spark: SparkSession, root: str, version: int, folders: Sequence[str]) -> None:
+    """Make ``folders`` the table's ``version``; fails if another writer has recorded that number."""
+    files, record = located(spark, f"{root}/_versions/{version}")
+    out = files.create(record, False)
+    out.write(bytearray("\n".join(folders).encode()))
+    out.close()
 
 
 def commit(df: DataFrame, root: str, base: int | None = None) -> DataFrame:
-    """Write ``df`` as the version after ``base`` and return the stored rows.
+    """Write ``df`` as the whole version after ``base`` and return the stored rows.
 
-    ``base`` is the version that ``df`` was built on (default: the current one). Recording fails
-    if another writer has recorded that number meanwhile.
+    ``base`` is the version that ``df`` was built on (default: the current one).
     """
     spark = df.sparkSession
     version = (base if base is not None else current_version(spark, root) or 0) + 1
-    folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+    folder = new_folder(version)
     df.write.parquet(f"{root}/{folder}")
-    files, record = located(spark, f"{root}/_versions/{version}")
-    out = files.create(record, False)
-    out.write(bytearray(folder.encode()))
-    out.close()
-    return spark.read.parquet(f"{root}/{folder}")
+    record_version(spark, root, version, [folder])
+    return read_folders(spark, root, [folder])

@@ -8,6 +8,8 @@ import io
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from compare import assert_same, duck, norm, spark_rows
 from conftest import data_dir
 from drawlake.jobs import layers, merges
@@ -33,6 +35,23 @@ def test_upsert_batches_in_any_order_and_rerun(spark, scratch):
     assert versioned.current_version(spark, b) == 3
 
 
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    rows = read_source(spark, data_dir("odd"), "retailers")
+    merges.upsert(rows, scratch, "id", "updated_at", RETAILERS_DDL)
+    before = set(versioned.folders_of(spark, scratch, 1))
+    one = rows.where("updated_at IS NOT NULL").limit(1).withColumn("updated_at", F.expr("updated_at + INTERVAL 99 YEARS"))
+    one = spark.createDataFrame(one.collect(), one.schema)
+    merged = merges.upsert(one, scratch, "id", "updated_at", RETAILERS_DDL)
+    after = set(versioned.folders_of(spark, scratch, 2))
+    assert len(before) > 20 and len(before - after) == len(after - before) == 1
+    assert merged.count() == rows.select("id").distinct().count()
+    assert spark_rows(merged.where(F.col("id") == one.first()["id"])) == spark_rows(one)
+    nothing = merges.upsert(one.limit(0), scratch, "id", "updated_at", RETAILERS_DDL)
+    assert set(versioned.folders_of(spark, scratch, 3)) == after and spark_rows(nothing) == spark_rows(merged)
+    dealt_anew = merges.upsert(one, scratch, "id", "updated_at", RETAILERS_DDL, buckets=3)
+    assert len(versioned.folders_of(spark, scratch, 4)) == 3 and spark_rows(dealt_anew) == spark_rows(merged)
+
+
 def test_history_rerun_is_identical(spark):
     source = data_dir("odd")
     one = merges.retailer_history_scd2(spark, source)
