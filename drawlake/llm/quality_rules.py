@@ -58,8 +58,9 @@ def _count(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     rolling, found = np.zeros(len(words), np.uint64), np.arange(len(words))
     covered = []
     for n in range(1, max(MAX_REPEATED) + 1):
-        rolling[:len(words) - n + 1] = (rolling[:len(words) - n + 1] * np.uint64(0x100000001B3)
-                                        + (words[n - 1:] ^ words[n - 1:] >> np.uint64(29)))
+        windows = max(0, len(words) - n + 1)
+        rolling[:windows] = (rolling[:windows] * np.uint64(0x100000001B3)
+                             + (words[n - 1:] ^ words[n - 1:] >> np.uint64(29)))
         if n < BASE_WINDOW:
             continue
         found = found[found + n <= first[text_of[found] + 1]]

@@ -89,6 +89,14 @@ def test_repetition_counts_match_brute_force(docs, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+@pytest.mark.parametrize("n", range(1, 11))
+def test_a_short_text_can_be_alone_in_its_table(spark, n):
+    for text in (prose(n, n), "a " * n):
+        alone = spark.createDataFrame([(text,)], "text string").coalesce(1)
+        assert tuple(alone.select(quality_rules.repetition(F.col("text")).alias("m")).first().m)[:5] == (
+            repetition_by_hand(text))
+
+
 def fingerprint_by_hand(text: str | None) -> int:
     text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
