@@ -20,7 +20,7 @@ SHARDS = 8
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short, repeat themselves or are strewn with symbols."""
     return keep_good(docs)
 
 

@@ -1,4 +1,5 @@
-"""Rejects texts that repeat themselves, by the share of characters in repeated passages."""
+"""Rejects texts that repeat themselves, by the share of characters in repeated passages, and
+texts strewn with symbols."""
 
 from __future__ import annotations
 
@@ -17,6 +18,8 @@ MAX_REPEATED = {5: 0.30, 6: 0.29, 7: 0.28, 8: 0.27, 9: 0.26, 10: 0.25}
 #: Largest share of a text's word characters that may lie in lines equal to an earlier line.
 MAX_REPEATED_LINES = 0.30
 SYMBOLS = b"#*$%&|<>"
+#: Most symbols a word on average; prose has next to none, garbled text has several times as many.
+MAX_SYMBOLS = 0.1
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars",
           *[f"dup_chars_{n}" for n in MAX_REPEATED]]
@@ -101,8 +104,10 @@ def base_failed(m: Column) -> Column:
 
 
 def passes(m: Column) -> Column:
-    """True if neither the base rule nor any share of repeated characters rejects the text."""
-    kept = ~base_failed(m) & (m["dup_line_chars"] <= MAX_REPEATED_LINES * m["word_chars"])
+    """True if neither the base rule, the number of symbols nor any share of repeated characters
+    rejects the text."""
+    kept = ~base_failed(m) & (m["n_symbols"] <= MAX_SYMBOLS * m["n_words"])
+    kept &= m["dup_line_chars"] <= MAX_REPEATED_LINES * m["word_chars"]
     for n, share in MAX_REPEATED.items():
         kept &= m[f"dup_chars_{n}"] <= share * m["word_chars"]
     return kept

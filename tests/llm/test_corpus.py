@@ -89,6 +89,13 @@ def test_repetition_counts_match_brute_force(docs, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_texts_strewn_with_symbols_are_rejected(spark):
+    clean = prose(5, 50)
+    texts = [clean, clean + " 5% & more", clean.replace("e", "e%%*"), clean + " #" * 9]  # garbled for the test
+    kept = quality_rules.keep_good(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r.text for r in kept.collect()} == set(texts[:2])
+
+
 @pytest.mark.parametrize("n", range(1, 11))
 def test_a_short_text_can_be_alone_in_its_table(spark, n):
     for text in (prose(n, n), "a " * n):
