@@ -1,15 +1,15 @@
 """Finds benchmark items that leaked into a corpus, word edits included.
 
-Edit distance is turned into Hamming distance by the random-walk embedding of Chakraborty,
-Goldenberg and Koucky: a walk over the words writes the current word at every step and moves on
-or stays, as a random bit of the word decides. Where two texts are equal, their walks run in
-step. Sampling a few places of the embedding then makes a key that similar passages share with
-good chance; several samples raise it to the wanted recall. Every match is confirmed by the
-exact edit distance over a window of the item's size.
+An edit touches one piece of a text at most. So if an item is cut into one piece more than the
+edits allowed, every passage that holds the item has one of the pieces unchanged. Texts are
+searched for these pieces by hash, and each place found is confirmed by the exact edit distance
+over a window of the item's size. No item is missed, however short; an item too short for any
+edit is a single piece.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -20,31 +20,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.llm.tables import packed, stored, unpacked
-from drawlake.llm.text_arrays import chunks, hash_segments, segments
+from drawlake.llm.text_arrays import STEP, chunks, hash_segments, segments
 
 MAX_EDITS = 0.2  # of an item's words
-STEPS = 18  # of the walk; it moves on in half of them
-SAMPLES, SAMPLED = 8, 7
-STRIDE = 4  # corpus walks start at every fourth word, item walks at every word
+LONGEST_PIECE = 8  # words; of a longer piece the first ones are searched for
 BLOCK_ITEMS = 10_000
 _FILTER_BITS = 21
 
-_random = np.random.default_rng(11)
-_TURNS = _random.integers(0, 2**64, STEPS, dtype=np.uint64) | np.uint64(1)
-_PLACES = [np.sort(_random.choice(STEPS, SAMPLED, replace=False)) for _ in range(SAMPLES)]
-_MIX = _random.integers(0, 2**64, (SAMPLES, SAMPLED), dtype=np.uint64) | np.uint64(1)
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Words of all items with their bounds, and per sample the sorted keys of the item walks
-    with the item and the word at which each walk begins; ``seen`` marks the keys' first bits."""
+    """Words of all items with their bounds and the edits allowed, and for each size of piece the
+    sorted keys with the word at which each piece begins; ``seen`` marks the keys' first bits."""
     ids: list
     words: np.ndarray
     first: np.ndarray
-    keys: tuple[np.ndarray, ...]
-    walks: tuple[np.ndarray, ...]
+    allowed: list[int]
+    pieces: dict[int, tuple[np.ndarray, np.ndarray]]
     seen: np.ndarray
 
 
@@ -53,34 +47,34 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hash_segments(data, starts, ends), first
 
 
-def _keys(words: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-    """One key per sample for the walks that begin at the given words."""
-    words = np.concatenate([words, np.zeros(STEPS, np.uint64)])
-    at, written = begins.copy(), []
-    for turn in _TURNS:
-        word = words[at]
-        written.append(word)
-        at += (word * turn >> np.uint64(63)).astype(at.dtype)
-    return [sum(written[p] * m for p, m in zip(places, mix)) for places, mix in zip(_PLACES, _MIX)]
+def _runs(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size of piece, a key for the run of so many words that begins at each word."""
+    keys = np.zeros(len(words), np.uint64)
+    for size in range(1, LONGEST_PIECE + 1):
+        keys = keys[:max(0, len(words) - size + 1)] * STEP + words[size - 1:]
+        yield size, keys
 
 
-def index_items(items: list[tuple[object, str]]) -> ItemIndex:
+def index_items(items: list[tuple[object, str]], max_edits: float) -> ItemIndex:
     """Index (id, lower-cased text) pairs; an item without a word can't be found."""
     texts = pa.array([t for _, t in items], pa.string())
     parts = [_words(data, bounds) for data, bounds in chunks(texts, 1 << 62)]
     words, first = parts[0] if parts else (np.empty(0, np.uint64), np.zeros(1, np.int64))
-    begins = np.arange(len(words))
-    item = np.repeat(np.arange(len(items)), np.diff(first))
-    left = first[1:][item] - begins
-    begins = begins[(left >= STEPS // 2) | (begins - first[item] < STRIDE)]
+    allowed = [int(max_edits * n) for n in np.diff(first).tolist()]
+    begins = defaultdict(list)
+    for start, end, edits in zip(first.tolist(), first[1:].tolist(), allowed):
+        cuts = [start + (end - start) * i // (edits + 1) for i in range(edits + 2)]
+        for begin, until in zip(cuts, cuts[1:]):
+            begins[min(until - begin, LONGEST_PIECE)].append(begin)
     seen = np.zeros(1 << _FILTER_BITS, bool)
-    keys, walks = [], []
-    for key in _keys(words, begins):
-        order = np.argsort(key)
-        keys.append(key[order])
-        walks.append(begins[order])
-        seen[key >> np.uint64(64 - _FILTER_BITS)] = True
-    return ItemIndex([i for i, _ in items], words, first, tuple(keys), tuple(walks), seen)
+    pieces = {}
+    for size, keys in _runs(words):
+        if size in begins:
+            begin = np.array(begins[size])
+            order = np.argsort(keys[begin])
+            pieces[size] = keys[begin][order], begin[order]
+            seen[keys[begin] >> np.uint64(64 - _FILTER_BITS)] = True
+    return ItemIndex([i for i, _ in items], words, first, allowed, pieces, seen)
 
 
 def edit_distance_within(item: np.ndarray, window: np.ndarray) -> int:
@@ -95,22 +89,24 @@ def edit_distance_within(item: np.ndarray, window: np.ndarray) -> int:
 
 
 def _candidates(words: np.ndarray, first: np.ndarray, index: ItemIndex) -> np.ndarray:
-    """Distinct (text, item, word at which the item would begin) triples that share a key."""
-    begins = np.arange(0, len(words), STRIDE)
-    found = []
-    for key, keys, walks in zip(_keys(words, begins), index.keys, index.walks):
-        near = np.flatnonzero(index.seen[key >> np.uint64(64 - _FILTER_BITS)])
-        low, high = np.searchsorted(keys, key[near]), np.searchsorted(keys, key[near], "right")
+    """Distinct (text, item, word at which the item would begin) triples that share a piece."""
+    found = [np.empty((0, 3), np.int64)]
+    for size, keys in _runs(words):
+        if size not in index.pieces:
+            continue
+        wanted, begins = index.pieces[size]
+        near = np.flatnonzero(index.seen[keys >> np.uint64(64 - _FILTER_BITS)])
+        low, high = np.searchsorted(wanted, keys[near]), np.searchsorted(wanted, keys[near], "right")
         count = high - low
         hits = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-        begin, walk = np.repeat(begins[near], count), walks[hits]
-        item = np.searchsorted(index.first, walk, "right") - 1
-        text = np.searchsorted(first, begin, "right") - 1
-        found.append(np.stack([text, item, begin - (walk - index.first[item])], axis=1))
+        place, piece = np.repeat(near, count), begins[hits]
+        item = np.searchsorted(index.first, piece, "right") - 1
+        text = np.searchsorted(first, place, "right") - 1
+        found.append(np.stack([text, item, place - (piece - index.first[item])], axis=1))
     return np.unique(np.concatenate(found), axis=0)
 
 
-def find_items(texts: pa.Array, index: ItemIndex, max_edits: float) -> list[list[dict]]:
+def find_items(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
     """Per text, the items it holds with the fewest edits and the word near which each begins."""
     vocabulary = [set(index.words[a:b].tolist()) for a, b in zip(index.first, index.first[1:])]
     result: list[list[dict]] = []
@@ -120,7 +116,7 @@ def find_items(texts: pa.Array, index: ItemIndex, max_edits: float) -> list[list
         tried: dict[tuple[int, int], int] = {}
         for text, item, begin in _candidates(words, first, index).tolist():
             own = index.words[index.first[item]:index.first[item + 1]]
-            allowed = int(max_edits * len(own))
+            allowed = index.allowed[item]
             if best.get((text, item), (1,))[0] == 0 or tried.get((text, item), -1) >= begin:
                 continue
             # The window reaches further, so that it also serves the next few places.
@@ -142,21 +138,21 @@ def find_items(texts: pa.Array, index: ItemIndex, max_edits: float) -> list[list
     return result
 
 
-def _leaks(text: Column, index: ItemIndex, max_edits: float, kind: str) -> Column:
+def _leaks(text: Column, index: ItemIndex, kind: str) -> Column:
     """The items of ``index`` that a text holds: an array of (``item_id``, ``edits``, ``word``)."""
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(find_items(texts, index, max_edits), pa.list_(pa.struct(
+        return pa.array(find_items(texts, index), pa.list_(pa.struct(
             [("item_id", pa.string()), ("edits", pa.int32()), ("word", pa.int64())])))
 
     found = F.arrow_udf(find, "array<struct<item_id:string,edits:int,word:bigint>>")
     return found(F.lower(text)).cast(f"array<struct<item_id:{kind},edits:int,word:bigint>>")
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[ItemIndex]:
+def _blocks(benchmark: DataFrame, item: str, text: str, max_edits: float) -> Iterator[ItemIndex]:
     rows = (benchmark.select(F.col(f"`{item}`").cast("string"), F.lower(F.col(f"`{text}`")))
             .where(F.col(f"`{text}`").isNotNull()).toLocalIterator())
     while block := list(islice(rows, BLOCK_ITEMS)):
-        yield index_items([tuple(row) for row in block])
+        yield index_items([tuple(row) for row in block], max_edits)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -165,16 +161,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """One row for each text of ``docs`` and benchmark item that it holds.
 
     Returns ``key``, ``item_id``, ``edits`` and ``word`` (near which the passage begins). An item
-    is held if some run of the text's words is within ``max_edits`` times the item's words of it,
-    counted as words inserted, deleted or replaced; case and punctuation don't count. Whole texts
+    is held if some run of the text's words is within ``max_edits`` (below 1) times the item's words
+    of it, counted as words inserted, deleted or replaced; case and punctuation don't count. Whole texts
     are searched. NULL and empty texts hold nothing; NULL and wordless items are never held.
     Repeated rows and repeated items are reported one by one. The benchmark comes to the driver
     ``BLOCK_ITEMS`` items at a time, and each block is searched for in one pass over ``docs``.
     """
     kind = benchmark.select(F.col(f"`{item}`")).dtypes[0][1]
     found = None
-    for index in _blocks(benchmark, item, item_text):
-        leaks = docs.select(F.col(f"`{key}`"), F.explode(_leaks(F.col(f"`{text}`"), index, max_edits, kind))
+    for index in _blocks(benchmark, item, item_text, max_edits):
+        leaks = docs.select(F.col(f"`{key}`"), F.explode(_leaks(F.col(f"`{text}`"), index, kind))
                             .alias("leak")).select(F.col(f"`{key}`"), "leak.*")
         found = leaks if found is None else stored(found, "leaks").unionAll(leaks)
     return found if found is not None else docs.sparkSession.createDataFrame(
@@ -186,8 +182,8 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
                 item_text: str = "text", max_edits: float = MAX_EDITS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item (see ``find_leaks``), unchanged."""
     first = True
-    for index in _blocks(benchmark, item, item_text):
+    for index in _blocks(benchmark, item, item_text, max_edits):
         docs = docs if first else stored(docs, "clean-documents")
-        searched = packed(docs, leaks=_leaks(F.col(f"`{text}`"), index, max_edits, "string"))
+        searched = packed(docs, leaks=_leaks(F.col(f"`{text}`"), index, "string"))
         docs, first = unpacked(searched.where(F.size("leaks") == 0), docs), False
     return docs

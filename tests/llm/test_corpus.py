@@ -172,7 +172,7 @@ def test_leaks_are_found_with_edits_and_clean_texts_stay(spark, docs, empty):
     bench = spark.createDataFrame(items, "item_id long, text string")
     corpus = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_leaks(corpus, bench).collect()}
-    assert set(found) <= {(i, i) for i in range(30)} and len(found) >= 27 and set(found.values()) <= {1, 2}
+    assert set(found) == {(i, i) for i in range(30)} and set(found.values()) <= {1, 2}
     clean = {r.doc_id for r in decontaminate.drop_leaked(corpus, bench).collect()}
     assert clean == {i for i, _ in rows} - {d for d, _ in found}
     assert rows_of(decontaminate.drop_leaked(docs, bench)) == rows_of(docs)
@@ -180,6 +180,33 @@ def test_leaks_are_found_with_edits_and_clean_texts_stay(spark, docs, empty):
         assert nothing.columns == ["doc_id", "item_id", "edits", "word"] and nothing.count() == 0
 
 
+def edits_by_hand(item: list[str], text: list[str]) -> int:
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text):
+            row.append(min(last[j] + (word != other), last[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_every_leak_is_found_whatever_its_length(spark):
+    rng = random.Random(6)
+    items = {i: prose(500 + i, 1 + i % 20) for i in range(60)} | {60: prose(560, 59)}
+    texts = {}
+    for i, item in items.items():
+        for share in (0, 0.1, 0.2):
+            words = item.split()
+            for _ in range(int(share * len(words))):
+                at = rng.randrange(len(words))
+                words[at:at + rng.randrange(2)] = rng.choice([[], ["changed"]])
+            texts[len(texts)] = " ".join([prose(600 + i, rng.randrange(9)), *words, prose(700 + i, 5)])
+    found = decontaminate.find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                     spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    want = {(d, i): edits for d, text in texts.items() for i, item in items.items()
+            if (edits := edits_by_hand(item.split(), text.split())) <= len(item.split()) // 5}
+    assert len(want) >= len(texts) and {(r.doc_id, r.item_id): r.edits for r in found.collect()} == want
+
+
 def test_sources_keep_less_than_one_block_from_their_share(spark, docs, empty):
     weights = {"a": 5, "b": 2, "c": 1}
     rows = [(i, "x" * 9, s) for s, n in (("a", 1000), ("b", 400), ("c", 207)) for i in range(n)]
