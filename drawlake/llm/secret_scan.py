@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.llm.tables import stored
+from drawlake.llm.tables import place_of, stored
 from drawlake.session import new_work_dir
 
 _SPANS = "array<struct<start:int,end:int>>"
@@ -90,7 +90,7 @@ def find_secrets(versions: DataFrame, key: str = "doc_id", text: str = "text",
     schema = f"blob binary, rule string, spans {_SPANS}"
     spark.createDataFrame([], schema).write.mode("append").parquet(ledger)
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    row = F.monotonically_increasing_id()
+    row = place_of(versions)
     rows = stored(versions.select(F.col(f"`{key}`").alias("id"), row.alias("row"),
                                   F.unhex(F.sha2(content, 256)).alias("blob")), "text-versions")
     done = (spark.read.schema(schema).parquet(ledger).groupBy("blob")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.llm.tables import PARTITION_SHIFT, in_storage_order, packed, stored, unpacked
+from drawlake.llm.tables import in_storage_order, packed, place_of, stored, unpacked
 
 
 def stored_size(text: Column) -> Column:
@@ -21,7 +21,7 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text") -> DataFrame
     byte position of every row is a prefix sum over the whole table, built from totals per
     stored piece; a row goes to the shard in which the middle of its bytes falls, so a shard
     misses its target by one text at most. The texts themselves are never shuffled: rows find
-    their shard by row number in a small table of runs.
+    their shard by file and row number in a small table of runs.
 
     Rows with NULL or empty text count one byte. Repeated rows are placed one by one. A text
     larger than a shard's target leaves neighbouring shards small or empty. An empty table
@@ -34,15 +34,14 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text") -> DataFrame
     runs = stored(
         places.withColumn("shard", F.least(F.lit(shards - 1), F.floor(
             middle * shards / total.scalar()).cast("int")))
-        .groupBy(F.shiftright("row", PARTITION_SHIFT).alias("part"),
-                 (F.col("nth") - F.col("row")).alias("shift"), "shard")
-        .agg(F.min("row").alias("first_row"), F.max("row").alias("last_row")), "shard-runs")
+        .groupBy("row.file", (F.col("nth") - F.col("row.at")).alias("shift"), "shard")
+        .agg(F.min("row.at").alias("first_row"), F.max("row.at").alias("last_row")), "shard-runs")
     first = runs.groupBy("shard").agg(F.min(F.col("first_row") + F.col("shift")).alias("first_nth"))
     runs = stored(runs.join(first, "shard").select(
-        "part", "shard", "first_row", "last_row",
+        "file", "shard", "first_row", "last_row",
         (F.col("shift") - F.col("first_nth")).alias("shift")), "shard-slots")
-    rows = packed(docs, row=F.monotonically_increasing_id())
-    placed = rows.join(runs, (F.shiftright("row", PARTITION_SHIFT) == F.col("part"))
-                       & F.col("row").between(F.col("first_row"), F.col("last_row")))
+    rows = packed(docs, row=place_of(docs))
+    placed = rows.join(runs, (F.col("row.file") == F.col("file"))
+                       & F.col("row.at").between(F.col("first_row"), F.col("last_row")))
     return unpacked(placed, docs, size=stored_size(F.col("doc").getField(text)),
-                    shard=F.col("shard"), slot=F.col("row") + F.col("shift"))
+                    shard=F.col("shard"), slot=F.col("row.at") + F.col("shift"))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.llm.tables import packed, stored, tasks_for, unpacked
+from drawlake.llm.tables import packed, place_of, stored, tasks_for, unpacked
 from drawlake.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -197,7 +197,7 @@ def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Ties, as between repeated rows, go to the row stored first; a NULL key comes last. ``docs``
     must be a stored table, since rows are found again by their place in it.
     """
-    row = F.monotonically_increasing_id()
+    row = place_of(docs)
     rows = stored(docs.select(F.col(f"`{key}`").alias("id"), row.alias("row"),
                               fingerprint(F.col(f"`{text}`"), words).alias("fp")), "document-fingerprints")
     classes = near_duplicate_classes(rows, max_bits).select("fp", "class")

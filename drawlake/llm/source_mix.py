@@ -79,8 +79,9 @@ def mix_slots(docs: DataFrame, weights: Mapping[str, int] | None = None, source:
     empty. Sources are few: the schedule has a row for each block of a cycle.
     """
     named = F.coalesce(F.col(f"`{source}`").cast("string"), F.lit(""))
-    placed = in_storage_order(docs, stored_size(F.col(f"`{text}`")), named).withColumn(
-        "block", F.floor(F.col("start") / block_bytes)).withColumnRenamed("grp", "source").drop("nth")
+    placed = in_storage_order(docs, stored_size(F.col(f"`{text}`")), named).select(
+        "doc", F.col("grp").alias("source"), F.col("nth").alias("row"),
+        F.floor(F.col("start") / block_bytes).alias("block"))
     sizes = stored(docs.groupBy(named.alias("source")).agg(
         F.sum(stored_size(F.col(f"`{text}`"))).alias("size")), "source-sizes")
     blocks = sizes.select("source", F.ceil(F.col("size") / block_bytes).alias("blocks"))

@@ -1,8 +1,7 @@
 """Helpers shared by the corpus operators: stored intermediates and storage-order totals.
 
-Several operators read their input more than once and refer to rows by position, so the input
-must be a stored table (or another plan that yields the same rows in the same partitions each
-time). A plan with a shuffle in it should be written first.
+Several operators read their input more than once and refer to rows by the place where they are
+stored, so the input must be a stored Parquet table. Any other plan should be written first.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from drawlake.session import new_work_dir
 
-PARTITION_SHIFT = 33  # monotonically_increasing_id: partition number above, row number below
+PIECE_ROWS = 1024  # consecutive rows of a file that are summed together
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -48,31 +47,40 @@ def unpacked(df: DataFrame, docs: DataFrame, **more: Column) -> DataFrame:
     return df.select(*kept, *[c.alias(n) for n, c in more.items()])
 
 
+def place_of(docs: DataFrame) -> Column:
+    """Where a row of a stored table lies: (``file``, ``at``), its file and its number in the file.
+
+    Unlike partition and row numbers of a scan, this stays the same however Spark splits the
+    files, which can change between two scans as executors come and go.
+    """
+    stored_at = docs.metadataColumn("_metadata")
+    return F.struct(stored_at["file_path"].alias("file"), stored_at["row_index"].alias("at"))
+
+
 def in_storage_order(docs: DataFrame, size: Column, group: Column) -> DataFrame:
     """Running size and row count of every row within its group, in storage order.
 
-    Returns ``doc, row, grp, size, start, nth``: ``start`` is the total size and ``nth`` the
-    number of the group's rows stored before this one. Storage order is file name, then place
-    in the file. Rows are summed per piece (one file block read by one task); only the totals
-    of the pieces are ordered as a whole, so no task sees more of a group than one piece.
+    Returns ``doc, row, grp, size, start, nth``: ``row`` is the row's place (see ``place_of``),
+    ``start`` the total size and ``nth`` the number of the group's rows stored before this one.
+    Storage order is file name, then place in the file. Rows are summed per piece of
+    ``PIECE_ROWS`` rows; only the totals of the pieces are ordered as a whole, so no task sees
+    more of a group than one piece.
     """
-    file, block = F.input_file_name(), F.input_file_block_start()
-    rows = packed(docs, row=F.monotonically_increasing_id(), grp=group, size=size,
-                  file=file, piece=F.xxhash64(file, block, F.spark_partition_id()), block=block)
-    totals = stored(rows.groupBy("piece", "grp").agg(
-        F.min("file").alias("file"), F.min("block").alias("block"), F.min("row").alias("row"),
+    rows = packed(docs, row=place_of(docs), grp=group, size=size).withColumns({
+        "file": F.col("row.file"), "piece": F.floor(F.col("row.at") / PIECE_ROWS)})
+    totals = stored(rows.groupBy("file", "piece", "grp").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")), "piece-totals")
-    before = (Window.partitionBy("grp").orderBy("file", "block", "row")
+    before = (Window.partitionBy("grp").orderBy("file", "piece")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = stored(totals.select(
-        F.col("piece").alias("_piece"), F.col("grp").alias("_grp"),
+        F.col("file").alias("_file"), F.col("piece").alias("_piece"), F.col("grp").alias("_grp"),
         F.coalesce(F.sum("size").over(before), F.lit(0)).alias("size_before"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before")), "piece-offsets")
-    here = (Window.partitionBy("piece", "grp").orderBy("row")
+    here = (Window.partitionBy("file", "piece", "grp").orderBy("row.at")
             .rowsBetween(Window.unboundedPreceding, 0))
-    running = rows.drop("file", "block").withColumns({
+    running = rows.withColumns({
         "sum_here": F.sum("size").over(here), "n_here": F.count(F.lit(1)).over(here)})
-    joined = running.join(offsets, (F.col("piece") == F.col("_piece"))
+    joined = running.join(offsets, (F.col("file") == F.col("_file")) & (F.col("piece") == F.col("_piece"))
                           & F.col("grp").eqNullSafe(F.col("_grp")))
     return joined.select("doc", "row", "grp", "size",
                          (F.col("size_before") + F.col("sum_here") - F.col("size")).alias("start"),

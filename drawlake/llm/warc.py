@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo,
                                     Filter, In, InputPartition, WriterCommitMessage)
 
-from drawlake.llm.tables import packed, stored
+from drawlake.llm.tables import place_of, stored
 
 PARTITION_BYTES = 1 << 27
 BATCH_BYTES = 1 << 23
@@ -192,11 +192,10 @@ def write_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "u
     """
     spark = pages.sparkSession
     spark.dataSource.register(WarcSource)
-    row = F.monotonically_increasing_id()
     content = F.coalesce(F.col(f"`{html}`").cast("string"), F.lit("")).cast("binary")
-    rows = packed(pages.select(F.col(f"`{key}`").cast("string").alias("key"), F.col(f"`{key}`").alias("order"),
-                               F.col(f"`{url}`").cast("string").alias("url"), content.alias("html")), row=row)
-    known = rows.select("row", "doc.*").withColumn("digest", F.sha2("html", 256))
+    known = pages.select(place_of(pages).alias("row"), F.col(f"`{key}`").cast("string").alias("key"),
+                         F.col(f"`{key}`").alias("order"), F.col(f"`{url}`").cast("string").alias("url"),
+                         content.alias("html")).withColumn("digest", F.sha2("html", 256))
     first = F.min(F.struct(F.col("order").isNull(), "order", "row", "key"))
     copied = stored(known.where(F.octet_length("html") >= LEAST_REVISITED).groupBy("digest")
                     .agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from drawlake.llm import (chat_format, decontaminate, jobs, language_id, quality_rules, secret_scan,
-                          sharding, simhash, source_mix, url_filter, warc)
+                          sharding, simhash, source_mix, tables, url_filter, warc)
 from drawlake.llm.tables import stored
 
 DOCS = ("doc_id long, text string, lang string, source string, n_chars long, shard string, doc string, "
@@ -65,6 +66,34 @@ def test_shards_are_contiguous_gapless_and_balanced(docs, empty):
     assert len(sizes) == 4 and max(sizes) - min(sizes) <= 14
 
 
+def test_rows_are_found_again_when_files_are_split_anew(spark, docs, scratch, monkeypatch):
+    setting, sizes = "spark.sql.files.maxPartitionBytes", itertools.cycle(["40k", "128m"])
+    before, want, kept = spark.conf.get(setting), rows_of(docs), rows_of(simhash.keep_one_each(docs))
+    contents = {hashlib.sha256((text or "").encode()).hexdigest() for _, text, *_ in want}
+
+    def split_anew(df, purpose):
+        table = stored(df, purpose)
+        spark.conf.set(setting, next(sizes))
+        return table
+
+    for module in (tables, sharding, simhash, source_mix, secret_scan, warc):
+        monkeypatch.setattr(module, "stored", split_anew)
+    try:
+        for nth in range(2):
+            sharded = sharding.assign_shards(docs, 4)
+            assert rows_of(sharded.select("doc_id", "text")) == rows_of(docs.select("doc_id", "text"))
+            assert rows_of(source_mix.mixed(docs)) == want
+            assert rows_of(simhash.keep_one_each(docs)) == kept
+            assert {r.blob for r in secret_scan.find_secrets(docs).collect()} == contents
+            archive = f"file://{scratch}/split-anew-{nth}"
+            warc.write_pages(docs, archive, "doc_id", "source", "text")
+            whole = warc.read_warc(spark, archive).where("record_type = 'response'").collect()
+            assert {r.payload_digest.partition(":")[2] for r in whole} == contents
+            next(sizes)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def repetition_by_hand(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
