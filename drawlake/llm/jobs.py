@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from drawlake.llm.chat_format import format_chats
 from drawlake.llm.decontaminate import find_leaks
 from drawlake.llm.language_id import identify_language, learn_languages
+from drawlake.llm.minhash import near_duplicates as similar_documents
 from drawlake.llm.quality_rules import base_failed, passes, repetition
 from drawlake.llm.secret_scan import RULES, find_secrets
 from drawlake.llm.sharding import assign_shards
@@ -85,6 +86,11 @@ def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicates(_table(spark, source, "documents"))
 
 
+def document_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Group all documents whose word shingles are nearly the same and say which ones to keep."""
+    return similar_documents(_table(spark, source, "documents"))
+
+
 def leaked_benchmark_items(spark: SparkSession, source: str) -> DataFrame:
     """Find the benchmark items that documents hold, so that they don't enter training."""
     return find_leaks(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
