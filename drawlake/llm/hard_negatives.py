@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from drawlake.llm.tables import tasks_for
 
 SCALE = 256
-BLOCK_ROWS = 1 << 18  # rows scored in one task
+BLOCK_ROWS = 1 << 18  # rows scored in one task, at most
+LEAST_ROWS = 1 << 11  # smaller blocks would keep more candidates than they save time
 BLOCK_ANCHORS = 1 << 15
 TILE = 1 << 22  # scores held at once
 EXACT = 1 << 53  # whole numbers up to here are exact as doubles
@@ -172,7 +173,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
         F.col("id").isNotNull() & F.col("label").isNotNull() & finite)
     spark = vectors.sparkSession
     sizes = rows.agg(F.count(F.lit(1)), F.count_if("is_anchor")).first()
-    blocks, groups = tasks_for(spark, sizes[0], BLOCK_ROWS), -(-sizes[1] // BLOCK_ANCHORS) or 1
+    blocks = max(1, min(tasks_for(spark, sizes[0], BLOCK_ROWS), -(-sizes[0] // LEAST_ROWS)))
+    groups = max(1, -(-sizes[1] // BLOCK_ANCHORS))
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
