@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.jobs import inputs
-from drawlake.plans import draw, farmers, forecast, groups, quality, reports, stock
+from drawlake.plans import (activity, availability, draw, farmers, forecast, groups, identity, quality, reach,
+                            reports, stock)
 from drawlake.session import new_work_dir
 from drawlake.sources.sinks import overwrite_table
 
@@ -305,3 +306,50 @@ def farmer_return_scores(spark: SparkSession, source_dir: str,
                          cutoff: dt.datetime | str = "2025-03-01T00:00:00+00:00") -> DataFrame:
     """How likely each farmer is to enter again in the coming month."""
     return farmers.farmer_return_scores(inputs.entries(spark, source_dir), cutoff)
+
+
+# Stock against demand ------------------------------------------------------------------------
+def entry_stock_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock in the ledger at the moment of each entry, to find entries for goods that weren't there."""
+    return availability.entry_stock_at_sale(inputs.entries(spark, source_dir), inputs.ledger(spark, source_dir))
+
+
+def stock_out_lost_entries(spark: SparkSession, source_dir: str,
+                           start: dt.datetime | str = "2024-10-01T00:00:00+00:00",
+                           end: dt.datetime | str = "2025-04-01T00:00:00+00:00") -> DataFrame:
+    """Entries lost to stock-outs per retailer and product, to rank where better supply would pay."""
+    return availability.stock_out_lost_entries(inputs.entries(spark, source_dir), inputs.ledger(spark, source_dir),
+                                               start, end)
+
+
+# Reach, habits and identities ------------------------------------------------------------------
+def farmer_reach_by_period(spark: SparkSession, source_dir: str, first_day: dt.date | str = "2025-01-01",
+                           last_day: dt.date | str = "2025-03-31", warehouse: str | None = None) -> DataFrame:
+    """Distinct farmers in a range of days, per state, zone and overall.
+
+    The daily summaries are stored in ``<warehouse>/daily_reach``; ``reach.farmer_reach`` answers any
+    other range from there without reading entries.
+    """
+    path = f"{(warehouse or new_work_dir(spark, 'reach')).rstrip('/')}/daily_reach"
+    overwrite_table(reach.daily_reach(inputs.fact(spark, source_dir)), path)
+    return reach.farmer_reach(spark.read.parquet(path), first_day, last_day)
+
+
+def farmer_entry_bursts(spark: SparkSession, source_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Entries that one farmer made in quick succession, to check for purchases that were split up."""
+    return activity.farmer_entry_bursts(inputs.entries(spark, source_dir), gap_seconds)
+
+
+def possible_same_farmers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mobile numbers that may belong to one farmer, to keep a person from winning twice."""
+    return identity.possible_same_farmers(inputs.entries(spark, source_dir))
+
+
+def retailer_unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with far more or fewer entries than usual, to spot fraud, outages and missing data."""
+    return activity.retailer_unusual_days(inputs.fact(spark, source_dir))
+
+
+def farmer_activity_survival(spark: SparkSession, source_dir: str, idle_days: int = 30) -> DataFrame:
+    """How long farmers stay in the campaign, those still active included without bias."""
+    return activity.farmer_activity_survival(inputs.entries(spark, source_dir), idle_days)

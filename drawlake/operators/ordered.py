@@ -7,8 +7,8 @@ of the ledger would then sort a third of the data in one task. Where no key has
 1. cuts the hot keys at quantiles of the leading order column, as many as their size asks for,
    and stores these cut points, so that every row's slice is fixed by the row itself;
 2. computes positions, neighbours and running sums inside each (slice, key) segment;
-3. reduces every segment to one summary row (row count, sums, first and last values, as a
-   partial aggregate) and runs a small window over the summaries of each key to get the
+3. reduces every segment to one summary row (row count, sums, first, last and latest known values,
+   as a partial aggregate) and runs a small window over the summaries of each key to get the
    offsets carried into each slice;
 4. joins the offsets back on (slice, key) and fixes the segment edges.
 
@@ -57,6 +57,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  previous: Mapping[str, str | Column] | None = None,
                  following: Mapping[str, str | Column] | None = None,
                  running: Mapping[str, Column] | None = None,
+                 latest: Mapping[str, str | Column] | None = None,
                  slice_rows: int | None = None, drop_repeats: bool = False) -> DataFrame:
     """Add ordered-window columns per ``keys``, ordering by ``order`` ascending, NULL first.
 
@@ -64,6 +65,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     previous:  output name -> column; the value on the previous row of the key (NULL first).
     following: output name -> column; the value on the next row of the key (NULL last).
     running:   output name -> expression; its sum over rows up to and including this one.
+    latest:    output name -> column; its last value other than NULL up to and including this row.
     slice_rows: about how many rows of one key are ordered in one task (``SLICE_ROWS``).
     drop_repeats: keep one copy of exactly repeated rows.
     The first column of ``order`` is a number, date or time; rows of a key that are equal in it
@@ -72,6 +74,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     """
     keys, order = list(keys), list(order)
     previous, following, running = dict(previous or {}), dict(following or {}), dict(running or {})
+    latest = {name: F.col(src) if isinstance(src, str) else src for name, src in (latest or {}).items()}
     base_cols = df.columns
     rows = df.dropDuplicates() if drop_repeats else df
     cuts = _cut_points(df, keys, order[0], slice_rows)
@@ -82,7 +85,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
             *base_cols, *([F.row_number().over(whole).alias(position)] if position else []),
             *[F.lag(src, 1).over(whole).alias(name) for name, src in previous.items()],
             *[F.lead(src, 1).over(whole).alias(name) for name, src in following.items()],
-            *[F.sum(expr).over(upto).alias(name) for name, expr in running.items()])
+            *[F.sum(expr).over(upto).alias(name) for name, expr in running.items()],
+            *[F.last(src, ignorenulls=True).over(upto).alias(name) for name, src in latest.items()])
 
     # The slice depends on the row and the stored cut points alone, so it is the same wherever
     # the plan computes it.
@@ -98,7 +102,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         F.row_number().over(seg).alias("_rn"),
         *[F.lag(src, 1).over(seg).alias(f"_lag_{name}") for name, src in previous.items()],
         *[F.lead(src, 1).over(seg).alias(f"_lead_{name}") for name, src in following.items()],
-        *[F.sum(f"_val_{name}").over(upto).alias(f"_cum_{name}") for name in running])
+        *[F.sum(f"_val_{name}").over(upto).alias(f"_cum_{name}") for name in running],
+        *[F.last(src, ignorenulls=True).over(upto).alias(f"_known_{name}") for name, src in latest.items()])
 
     # Summaries come straight from the sliced rows (a partial aggregate), not from the
     # windowed rows, so the segment sort runs once. ``order`` is total up to exact repeats,
@@ -109,7 +114,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         *[F.sum(f"_val_{name}").alias(f"_tot_{name}") for name in running],
         *[F.max_by(src, order_struct).alias(f"_last_{name}") for name, src in previous.items()],
         *[F.min_by(src, order_struct).alias(f"_first_{name}")
-          for name, src in following.items()])
+          for name, src in following.items()],
+        *[F.max_by(src, F.when(src.isNotNull(), order_struct)).alias(f"_latest_{name}")
+          for name, src in latest.items()])
 
     by_key = Window.partitionBy(*keys).orderBy("_slice")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +125,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off_cnt"),
         *[F.sum(f"_tot_{name}").over(before).alias(f"_off_{name}") for name in running],
         *[F.lag(f"_last_{name}", 1).over(by_key).alias(f"_pl_{name}") for name in previous],
-        *[F.lead(f"_first_{name}", 1).over(by_key).alias(f"_nf_{name}") for name in following])
+        *[F.lead(f"_first_{name}", 1).over(by_key).alias(f"_nf_{name}") for name in following],
+        *[F.last(f"_latest_{name}", ignorenulls=True).over(before).alias(f"_pk_{name}") for name in latest])
 
     joined = join_null_safe(local, offsets, ["_slice", *keys], "inner")
     out = [F.col(c) for c in base_cols]
@@ -134,4 +142,5 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         cum_type = local.schema[f"_cum_{name}"].dataType
         out.append((F.coalesce(F.col(f"_off_{name}"), F.lit(0)) + F.col(f"_cum_{name}"))
                    .cast(cum_type).alias(name))
+    out += [F.coalesce(f"_known_{name}", f"_pk_{name}").alias(name) for name in latest]
     return joined.select(*out)

@@ -1,0 +1,18 @@
+"""Intermediate results written once and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from drawlake.session import new_work_dir
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared work folder and read it back.
+
+    For a result that several steps read: it is computed once, a lost executor costs only a read,
+    and the planner knows its true size.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,8 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_dir
 from drawlake.jobs import analytics, layers, merges
-from drawlake.plans import bronze, draw, farmers, gold, groups, merge, quality, reports, silver, stock
+from drawlake.plans import (activity, availability, bronze, draw, farmers, gold, groups, identity, merge, quality,
+                            reports, silver, stock)
 from drawlake.streaming import jobs as streams
 
 RUN_TIME = "2025-04-01T06:00:00+00:00"
@@ -74,6 +75,12 @@ CASES = {
     "retailer_latest": (merges.retailer_upsert_latest, merge.RETAILER_LATEST_SQL),
     "entry_latest": (merges.entries_upsert_by_id, merge.ENTRY_LATEST_SQL),
     "history": (merges.retailer_history_scd2, merge.RETAILER_HISTORY_SQL),
+    "stock_at_sale": (analytics.entry_stock_at_sale, availability.ENTRY_STOCK_AT_SALE_SQL),
+    "lost_entries": (analytics.stock_out_lost_entries, availability.STOCK_OUT_LOST_ENTRIES_SQL),
+    "bursts": (analytics.farmer_entry_bursts, activity.FARMER_ENTRY_BURSTS_SQL),
+    "unusual_days": (analytics.retailer_unusual_days, activity.RETAILER_UNUSUAL_DAYS_SQL),
+    "survival": (analytics.farmer_activity_survival, activity.FARMER_ACTIVITY_SURVIVAL_SQL),
+    "same_farmers": (analytics.possible_same_farmers, identity.POSSIBLE_SAME_FARMERS_SQL),
     "stream_hourly": (streams.stream_hourly_entry_counts, streams.HOURLY_ENTRY_COUNTS_SQL),
     "stream_retailers": (streams.stream_retailer_totals, streams.RETAILER_TOTALS_SQL),
     "stream_stock": (streams.stream_ledger_running_stock, streams.LEDGER_RUNNING_STOCK_SQL),
