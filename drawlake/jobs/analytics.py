@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from drawlake.jobs import inputs
 from drawlake.plans import (activity, availability, draw, farmers, forecast, groups, identity, quality, reach,
-                            reports, stock)
+                            reports, segments, stock)
 from drawlake.session import new_work_dir
 from drawlake.sources.sinks import overwrite_table
 
@@ -353,3 +353,13 @@ def retailer_unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def farmer_activity_survival(spark: SparkSession, source_dir: str, idle_days: int = 30) -> DataFrame:
     """How long farmers stay in the campaign, those still active included without bias."""
     return activity.farmer_activity_survival(inputs.entries(spark, source_dir), idle_days)
+
+
+def farmer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five segments of farmers by how often, how much and how recently they buy, for messages."""
+    return segments.farmer_segments(inputs.entries(spark, source_dir))
+
+
+def product_bundles(spark: SparkSession, source_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Three or four products that the same farmers buy, for bundles."""
+    return draw.product_bundles(inputs.entries(spark, source_dir), min_share)

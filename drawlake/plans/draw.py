@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions import normalized_mobile, valid_quantity
 from drawlake.plans.merge import ENTRY_LATEST_SQL, merge_latest
+from drawlake.sources.staging import staged
 
 
 def prize_draw_winners(entries: DataFrame, seed: str = "campaign", prizes: int = 100) -> DataFrame:
@@ -56,6 +58,26 @@ def product_affinity(entries: DataFrame) -> DataFrame:
         (F.col("farmers_both").cast("double") * everyone / chance).alias("lift"))
 
 
+def product_bundles(entries: DataFrame, min_share: float = 0.05, sizes: tuple[int, int] = (3, 4)) -> DataFrame:
+    """Sets of three or four products that at least ``min_share`` of the farmers buy.
+
+    ``products`` are joined by commas; ``lift`` compares their share with what chance would give if farmers chose each product on its own.
+    Only sets all of whose parts are common enough are ever counted.
+    """
+    baskets = staged(entries.where(valid_quantity("quantity") & F.col("farmer_mobile").isNotNull()
+                                   & F.col("product_id").isNotNull())
+                     .groupBy("farmer_mobile").agg(F.collect_set("product_id").alias("items")), "baskets")
+    found = staged(FPGrowth(minSupport=min_share).fit(baskets).freqItemsets, "frequent-products")
+    everyone = baskets.agg(F.count(F.lit(1))).scalar()
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), F.col("freq").alias("buyers"))
+    bundles = found.where(F.size("items").between(*sizes)).select(F.array_sort("items").alias("products"), "freq")
+    chance = F.product(F.col("buyers") / everyone)
+    return (bundles.select("products", "freq", F.explode("products").alias("product")).join(single, "product")
+            .groupBy("products", F.col("freq").alias("farmers")).agg(chance.alias("chance"))
+            .select(F.array_join("products", ",").alias("products"), "farmers", (F.col("farmers") / everyone).alias("share"),
+                    (F.col("farmers") / everyone / F.col("chance")).alias("lift")))
+
+
 PRIZE_DRAW_WINNERS_SQL = f"""
 WITH e AS (
     SELECT *, regexp_replace(farmer_mobile, '[^0-9]', '', 'g') AS d FROM ({ENTRY_LATEST_SQL})
@@ -85,3 +107,18 @@ SELECT x.p AS product_a, y.p AS product_b, any_value(sx.n) AS farmers_a, any_val
 FROM b x JOIN b y ON x.f = y.f AND x.p < y.p JOIN s sx ON sx.p = x.p JOIN s sy ON sy.p = y.p
 GROUP BY x.p, y.p
 """
+
+PRODUCT_BUNDLES_SQL = """
+WITH b AS (
+    SELECT DISTINCT farmer_mobile AS f, product_id AS p FROM lucky_draw
+    WHERE quantity > 0 AND quantity < 10000 AND farmer_mobile IS NOT NULL AND product_id IS NOT NULL
+), a AS (SELECT count(DISTINCT f) AS n FROM b),
+s AS (SELECT p, count(*) / any_value(n) AS share FROM b, a GROUP BY p),
+t AS (SELECT [x.p, y.p, z.p] AS products, count(*) AS farmers FROM b x JOIN b y ON x.f = y.f AND x.p < y.p
+      JOIN b z ON z.f = x.f AND z.p > y.p GROUP BY ALL),
+q AS (SELECT [x.p, y.p, z.p, w.p] AS products, count(*) AS farmers FROM b x JOIN b y ON x.f = y.f AND x.p < y.p
+      JOIN b z ON z.f = x.f AND z.p > y.p JOIN b w ON w.f = x.f AND w.p > z.p GROUP BY ALL)
+SELECT array_to_string(products, ',') AS products, farmers, farmers / n AS share, farmers / n /
+       (SELECT product(share) FROM s WHERE list_contains(products, s.p)) AS lift
+FROM (FROM t UNION ALL FROM q), a WHERE farmers >= n * 0.05
+"""

@@ -64,12 +64,23 @@ def state_drilldown(fact: DataFrame) -> DataFrame:
                          .alias("total_quantity"))
 
 
+def _combined(rows: DataFrame, *columns: str) -> DataFrame:
+    """Entries (``n``) and quantity (``q``) per combination of ``columns``.
+
+    Several distinct counts multiply the rows that they start from, so they start from these.
+    """
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+
+
 def retailer_profile(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per distinct dimension retailer: KPIs, farmers, active days and quantity per entry."""
-    stats = fact.where(F.col("retailer_id").isNotNull()).groupBy("retailer_id").agg(
-        F.count(F.lit(1)).alias("total_entries"), F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("farmer_mobile").alias("unique_farmers"),
-        F.count_distinct("entry_date").alias("active_days"))
+    # The days of a campaign are few, so each retailer's set of them is small.
+    stats = (fact.where(F.col("retailer_id").isNotNull()).groupBy("retailer_id", "farmer_mobile")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), F.collect_set("entry_date").alias("days"))
+             .groupBy("retailer_id").agg(
+                 F.sum("n").alias("total_entries"), F.sum("q").alias("total_quantity"),
+                 F.count("farmer_mobile").alias("unique_farmers"),
+                 F.size(F.array_distinct(F.flatten(F.collect_set("days")))).cast("bigint").alias("active_days")))
     retailers = dim.where(F.col("retailer_id").isNotNull()).select("retailer_id").distinct()
     joined = retailers.join(stats, "retailer_id", "left")
     zero = F.lit(0).cast("bigint")
@@ -197,16 +208,17 @@ def inventory_movement_monthly(ledger: DataFrame) -> DataFrame:
 
 def product_performance(enriched: DataFrame) -> DataFrame:
     """Per product: entries, quantity, distinct farmers and retailers."""
-    return enriched.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("total_entries"), F.sum("quantity").alias("total_quantity"),
+    return _combined(enriched, "product_id", "farmer_mobile", "retailer_account_id").groupBy("product_id").agg(
+        F.sum("n").alias("total_entries"), F.sum("q").alias("total_quantity"),
         F.count_distinct("farmer_mobile").alias("unique_farmers"),
         F.count_distinct("retailer_account_id").alias("active_retailers"))
 
 
 def manufacturer_summary(enriched: DataFrame) -> DataFrame:
     """Per manufacturer: entries, quantity, distinct products, farmers and retailers."""
-    return enriched.groupBy("manufacturer_id").agg(
-        F.count(F.lit(1)).alias("total_entries"), F.sum("quantity").alias("total_quantity"),
+    combined = _combined(enriched, "manufacturer_id", "product_id", "farmer_mobile", "retailer_account_id")
+    return combined.groupBy("manufacturer_id").agg(
+        F.sum("n").alias("total_entries"), F.sum("q").alias("total_quantity"),
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("farmer_mobile").alias("unique_farmers"),
         F.count_distinct("retailer_account_id").alias("active_retailers"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from drawlake.jobs import analytics, inputs
 from drawlake.operators.asof import join_latest
-from drawlake.plans import activity, availability, identity, reach
+from drawlake.plans import activity, availability, identity, reach, segments
 from rows import entry, frames, movement, ts
 
 PAIR = {"retailer_account_id": "A", "product_id": "P"}
@@ -118,6 +119,25 @@ def test_reach_of_a_range_stays_near_the_exact_count(spark, days):
             assert abs(r.farmers_estimate - group.farmer_mobile.nunique()) <= max(1, 0.1 * group.farmer_mobile.nunique())
 
 
+def test_segments_are_tight_and_do_not_depend_on_row_order(spark):
+    entries = inputs.entries(spark, data_dir("sf0.01"))
+    farmers = segments.farmer_segments(entries).toPandas()
+    measures = farmers.assign(entries=np.log(farmers.entries), quantity=np.log(farmers.quantity.astype(float)))
+    measures = measures[["entries", "quantity", "idle_days"]]
+    scaled = (measures - measures.mean()) / measures.std(ddof=0)
+    inside = scaled.groupby(farmers.segment).apply(lambda g: ((g - g.mean()) ** 2).to_numpy().sum()).sum()
+    assert farmers.farmer_mobile.is_unique and set(farmers.segment) == {1, 2, 3, 4, 5}
+    assert inside < 0.3 * (scaled ** 2).to_numpy().sum()
+    again = segments.farmer_segments(entries.repartition(13).unionByName(entries)).toPandas()
+    assert dict(zip(again.farmer_mobile, again.segment)) == dict(zip(farmers.farmer_mobile, farmers.segment))
+
+
+def test_few_or_equal_farmers_have_segments(spark):
+    _, entries, _ = frames(spark, entries=[entry(id=str(i), farmer_mobile=str(i % 3)) for i in range(6)])
+    assert {r.segment for r in segments.farmer_segments(entries).collect()} == {1}
+    assert segments.farmer_segments(entries.where("false")).collect() == []
+
+
 def test_a_range_reads_stored_summaries_only(spark, scratch):
     summaries = reach.daily_reach(inputs.fact(spark, data_dir("sf0.001")))
     summaries.write.parquet(f"{scratch}/daily")

@@ -81,6 +81,7 @@ CASES = {
     "unusual_days": (analytics.retailer_unusual_days, activity.RETAILER_UNUSUAL_DAYS_SQL),
     "survival": (analytics.farmer_activity_survival, activity.FARMER_ACTIVITY_SURVIVAL_SQL),
     "same_farmers": (analytics.possible_same_farmers, identity.POSSIBLE_SAME_FARMERS_SQL),
+    "bundles": (analytics.product_bundles, draw.PRODUCT_BUNDLES_SQL),
     "stream_hourly": (streams.stream_hourly_entry_counts, streams.HOURLY_ENTRY_COUNTS_SQL),
     "stream_retailers": (streams.stream_retailer_totals, streams.RETAILER_TOTALS_SQL),
     "stream_stock": (streams.stream_ledger_running_stock, streams.LEDGER_RUNNING_STOCK_SQL),
