@@ -9,7 +9,7 @@ from drawlake.functions import normalized_mobile, utc_date, valid_quantity
 from drawlake.operators.ordered import ordered_scan
 from drawlake.plans.gold import FACT_ENTRIES_SQL
 from drawlake.plans.merge import ENTRY_LATEST_SQL, merge_latest
-from drawlake.sources.staging import staged
+from drawlake.sources.sinks import staged
 
 PAST_WEEKS = 8
 

@@ -12,7 +12,7 @@ from drawlake.operators.asof import join_latest
 from drawlake.plans.bronze import instant_literal
 from drawlake.plans.merge import ENTRY_LATEST_SQL, merge_latest
 from drawlake.plans.stock import STOCK_OUT_EPISODES_SQL, stock_out_episodes
-from drawlake.sources.staging import staged
+from drawlake.sources.sinks import staged
 
 PAIR = ["retailer_account_id", "product_id"]
 _MICROS_PER_HOUR = 3_600_000_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from drawlake.functions import normalized_mobile, valid_quantity
 from drawlake.plans.merge import ENTRY_LATEST_SQL, merge_latest
-from drawlake.sources.staging import staged
+from drawlake.sources.sinks import staged
 
 
 def prize_draw_winners(entries: DataFrame, seed: str = "campaign", prizes: int = 100) -> DataFrame:
@@ -61,8 +61,9 @@ def product_affinity(entries: DataFrame) -> DataFrame:
 def product_bundles(entries: DataFrame, min_share: float = 0.05, sizes: tuple[int, int] = (3, 4)) -> DataFrame:
     """Sets of three or four products that at least ``min_share`` of the farmers buy.
 
-    ``products`` are joined by commas; ``lift`` compares their share with what chance would give if farmers chose each product on its own.
-    Only sets all of whose parts are common enough are ever counted.
+    ``products`` are joined by commas; ``lift`` compares their share with what chance would give if
+    farmers chose each product on its own. Only sets all of whose parts are common enough are ever
+    counted.
     """
     baskets = staged(entries.where(valid_quantity("quantity") & F.col("farmer_mobile").isNotNull()
                                    & F.col("product_id").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.functions import normalized_mobile, valid_quantity
-from drawlake.sources.staging import staged
+from drawlake.sources.sinks import staged
 
 LONG_NAME = 40  # characters
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from drawlake.functions import utc_date, valid_quantity
 from drawlake.plans.merge import merge_latest
-from drawlake.sources.staging import staged
+from drawlake.sources.sinks import staged
 
 SEGMENTS = 5
 GRID = 20  # cells to a standard deviation

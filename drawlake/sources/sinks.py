@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.session import new_work_dir
+
 
 @dataclass
 class WriteAudit:
@@ -86,3 +88,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     overwrite_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared work folder, for a result that several steps read.
+
+    It is computed once, and a lost executor costs only a read.
+    """
+    return materialize(df, new_work_dir(df.sparkSession, purpose))

@@ -9,6 +9,7 @@ from conftest import data_dir
 from drawlake.jobs import analytics, layers, merges
 from drawlake.plans import (activity, availability, bronze, draw, farmers, gold, groups, identity, merge, quality,
                             reports, silver, stock)
+from drawlake.streaming import alerts
 from drawlake.streaming import jobs as streams
 
 RUN_TIME = "2025-04-01T06:00:00+00:00"
@@ -82,6 +83,7 @@ CASES = {
     "survival": (analytics.farmer_activity_survival, activity.FARMER_ACTIVITY_SURVIVAL_SQL),
     "same_farmers": (analytics.possible_same_farmers, identity.POSSIBLE_SAME_FARMERS_SQL),
     "bundles": (analytics.product_bundles, draw.PRODUCT_BUNDLES_SQL),
+    "stream_alerts": (alerts.stream_stock_out_alerts, alerts.STOCK_OUT_ALERTS_SQL),
     "stream_hourly": (streams.stream_hourly_entry_counts, streams.HOURLY_ENTRY_COUNTS_SQL),
     "stream_retailers": (streams.stream_retailer_totals, streams.RETAILER_TOTALS_SQL),
     "stream_stock": (streams.stream_ledger_running_stock, streams.LEDGER_RUNNING_STOCK_SQL),
