@@ -322,6 +322,12 @@ def stock_out_lost_entries(spark: SparkSession, source_dir: str,
                                                start, end)
 
 
+def stock_transfer_plan(spark: SparkSession, source_dir: str,
+                        as_of: dt.datetime | str = "2025-04-01T00:00:00+00:00") -> DataFrame:
+    """Transfers between retailers of one district, before new stock is bought."""
+    return availability.stock_transfer_plan(inputs.ledger(spark, source_dir), inputs.retailers(spark, source_dir), as_of)
+
+
 # Reach, habits and identities ------------------------------------------------------------------
 def farmer_reach_by_period(spark: SparkSession, source_dir: str, first_day: dt.date | str = "2025-01-01",
                            last_day: dt.date | str = "2025-03-31", warehouse: str | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.functions import valid_quantity
+from drawlake.functions import is_usable_state, valid_quantity
 from drawlake.operators.asof import join_latest
+from drawlake.operators.latest import latest_per_key
+from drawlake.operators.ordered import ordered_scan
 from drawlake.plans.bronze import instant_literal
 from drawlake.plans.merge import ENTRY_LATEST_SQL, merge_latest
-from drawlake.plans.stock import STOCK_OUT_EPISODES_SQL, stock_out_episodes
+from drawlake.plans.stock import STOCK_OUT_EPISODES_SQL, stock_on_hand_asof, stock_out_episodes
 from drawlake.sources.sinks import staged
 
 PAIR = ["retailer_account_id", "product_id"]
@@ -70,6 +72,48 @@ def stock_out_lost_entries(entries: DataFrame, ledger: DataFrame, start: dt.date
                F.greatest(F.col("expected_entries") - F.col("entries_out"), F.lit(0.0))).alias("lost_entries"))
 
 
+def stock_transfer_plan(ledger: DataFrame, retailers: DataFrame, as_of: dt.datetime | str, days: int = 28,
+                        slice_rows: int | None = None) -> DataFrame:
+    """Transfers within a district that let surplus stock cover shortages.
+
+    A retailer needs what it sold in the last ``days`` days. In each district and for each product,
+    the surpluses are laid end to end on one line and the shortages on another; where a surplus
+    and a shortage lie side by side, that many units go from one retailer to the other. So every unit
+    of the smaller total is moved, and nobody gives or gets too much.
+    """
+    now = instant_literal(as_of)
+    nothing = F.lit(0).cast("decimal(38,18)")
+    held = stock_on_hand_asof(ledger, as_of).where(
+        F.col("balance").isNotNull() & F.col(PAIR[0]).isNotNull() & F.col(PAIR[1]).isNotNull())
+    sales = ledger.where((F.col("ledger_type") == "SALE") & (F.col("quantity_change") < 0) & (F.col("created_at") < now)
+                         & (F.col("created_at") >= now - F.make_dt_interval(F.lit(days)))).distinct()
+    sold = sales.groupBy(*PAIR).agg(F.sum(-F.col("quantity_change")).alias("need"))
+    account = latest_per_key(retailers.where(F.col("buyer_account_id").isNotNull()), ["buyer_account_id"],
+                             ["updated_at", *[c for c in retailers.columns if c != "updated_at"]], ["state", "district"])
+    located = account.where(is_usable_state("state") & is_usable_state("district"))
+    over = F.greatest("balance", nothing) - F.coalesce("need", nothing)
+    area = ["state", "district", "product_id"]
+    balance = staged(held.join(sold, PAIR, "left").join(located, F.col(PAIR[0]) == F.col("buyer_account_id")).select(
+        *area, F.col(PAIR[0]).alias("retailer"), over.cast("decimal(38,18)").alias("over")).where("over != 0"), "stock-balance")
+
+    def line(side: str, sign: int) -> DataFrame:
+        """Where each retailer's part of a line begins, and where the line ends."""
+        own = balance.where(F.col("over") * sign > 0).withColumn("units", F.abs("over"))
+        laid = ordered_scan(own, area, ["units", "retailer"], running={"upto": F.col("units")}, slice_rows=slice_rows)
+        ends = own.groupBy(*area).agg(F.sum("units").cast("decimal(38,18)").alias("at"), F.lit("").alias(side))
+        return laid.select(*area, (F.col("upto") - F.col("units")).cast("decimal(38,18)").alias("at"),
+                           F.col("retailer").alias(side)).unionByName(ends)
+
+    marks = line("giver", 1).unionByName(line("receiver", -1), allowMissingColumns=True).groupBy(*area, "at").agg(
+        F.max("giver").alias("giver"), F.max("receiver").alias("receiver"))
+    parts = ordered_scan(marks, area, ["at"], latest={"from_retailer": "giver", "to_retailer": "receiver"},
+                         following={"until": "at"}, slice_rows=slice_rows)
+    # An empty name stands past the end of a line.
+    moved = parts.where((F.col("from_retailer") != "") & (F.col("to_retailer") != ""))
+    return moved.groupBy(*area, "from_retailer", "to_retailer").agg(
+        F.sum(F.col("until") - F.col("at")).cast("decimal(38,18)").alias("units")).where("units > 0")
+
+
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 ENTRY_STOCK_AT_SALE_SQL = f"""
 WITH e AS (SELECT * FROM ({ENTRY_LATEST_SQL}) WHERE quantity > 0 AND quantity < 10000),

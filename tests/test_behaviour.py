@@ -4,17 +4,36 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import duck
 from conftest import data_dir
 from drawlake.jobs import analytics, inputs
 from drawlake.operators.asof import join_latest
 from drawlake.plans import activity, availability, identity, reach, segments
 from rows import entry, frames, movement, ts
 
+# Stock less the sales of 28 days, for retailers with a known state and district.
+BALANCES_SQL = """
+WITH s AS (
+    SELECT retailer_account_id AS r, product_id AS p, balance_after AS b FROM retailer_ledger
+    WHERE created_at < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND balance_after IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY r, p ORDER BY created_at DESC, id DESC, b DESC) = 1
+), n AS (
+    SELECT retailer_account_id AS r, product_id AS p, -sum(quantity_change) AS need FROM (SELECT DISTINCT * FROM retailer_ledger)
+    WHERE ledger_type = 'SALE' AND quantity_change < 0 AND created_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'
+      AND created_at >= TIMESTAMPTZ '2025-03-04 00:00:00+00' GROUP BY r, p
+), a AS (
+    SELECT buyer_account_id AS r, state, district FROM retailers
+    QUALIFY row_number() OVER (PARTITION BY r ORDER BY updated_at DESC NULLS LAST, id DESC NULLS LAST) = 1
+)
+SELECT r, p, greatest(b, 0) - coalesce(need, 0) AS units, state, district FROM s LEFT JOIN n USING (r, p) JOIN a USING (r)
+WHERE trim(state) <> '' AND trim(district) <> '' AND units <> 0
+"""
 PAIR = {"retailer_account_id": "A", "product_id": "P"}
 
 
@@ -64,6 +83,28 @@ def test_lost_entries_follow_the_rate_in_stock(spark):
     assert (always.hours_in, always.expected_entries, always.lost_entries) == (0, None, None)
 
 
+@pytest.mark.parametrize("slice_rows", [None, 5])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_transfers_cover_what_the_district_can(spark, folder, slice_rows):
+    source = data_dir(folder)
+    plan = availability.stock_transfer_plan(inputs.ledger(spark, source), inputs.retailers(spark, source),
+                                            "2025-04-01T00:00:00+00:00", slice_rows=slice_rows).collect()
+    over, places = {}, {}
+    for r, p, units, state, district in duck(source).execute(BALANCES_SQL).fetchall():
+        over[r, p], places[r] = units, (state, district)
+    given, got, moved, area = Counter(), Counter(), Counter(), Counter()
+    for t in plan:
+        assert t.units > 0 and places[t.from_retailer] == places[t.to_retailer] == (t.state, t.district)
+        given[t.from_retailer, t.product_id] += t.units
+        got[t.to_retailer, t.product_id] += t.units
+        moved[t.state, t.district, t.product_id] += t.units
+    assert all(v <= over[k] for k, v in given.items()) and all(v <= -over[k] for k, v in got.items())
+    for (r, p), units in over.items():
+        area[(*places[r], p), units > 0] += abs(units)
+    assert moved == Counter({a: min(area[a, True], area[a, False]) for a, _ in area if area[a, True] and area[a, False]})
+    assert len(plan) == len({(t.product_id, t.from_retailer, t.to_retailer) for t in plan}) > 0
+
+
 @pytest.mark.parametrize("slice_rows", [None, 3])
 def test_bursts_cross_midnight_and_split_after_the_gap(spark, slice_rows):
     times = ["2025-01-01T23:30:00", "2025-01-02T00:30:00", "2025-01-02T01:30:00",  # one burst, an hour apart each
