@@ -18,20 +18,31 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 120
 CHARS_PER_ROW = 250
-MAX_LETTERS = 200  # letters with a symbol of their own; rarer ones share one
 SEGMENT = 256
 BATCH_CHARS = 1 << 21
 _BREAK, _OTHER, _PAD = 0, 1, 2
 
 
+@dataclass(frozen=True)
+class Parser:
+    """An automaton whose rows of transitions overlap in one array: from ``state``, ``symbol`` leads
+    to ``target[at]``, with ``at = base[state] + symbol``, if ``owner[at]`` is that state. Its size
+    follows the reference, not the number of letters. ``root`` has the transitions of state 0, and
+    ``cost`` what a phrase that begins with a symbol counts: two if the reference lacks that symbol."""
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    root: np.ndarray
+    cost: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``symbols`` maps a code point to its symbol; per language, ``moves`` gives for each state
-    and symbol twice the next state's offset, plus one where a new phrase begins; ``bits`` is the
-    cost of naming a place in the reference."""
+    """``symbols`` maps a code point to its symbol, one for each learned letter; ``bits`` is, per
+    language, the cost of naming a place in the reference."""
     languages: tuple[str, ...]
     symbols: np.ndarray
-    moves: tuple[np.ndarray, ...]
+    parsers: tuple[Parser, ...]
     bits: tuple[float, ...]
 
 
@@ -64,18 +75,32 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def _parser(symbols: list[int], width: int) -> np.ndarray:
-    """The automaton as a flat table that also restarts at the root where a phrase ends."""
+def _parser(symbols: list[int], width: int) -> Parser:
     automaton = suffix_automaton(symbols)
-    root = np.ones(width, np.int32)  # a symbol the reference lacks is a phrase by itself
-    for symbol, state in automaton[0].items():
-        root[symbol] = 2 * state * width + 1
-    table = np.tile(root, (len(automaton), 1))
-    for state, moves in enumerate(automaton):
-        for symbol, target in moves.items():
-            table[state, symbol] = 2 * target * width + (state == 0)
-    table[:, _PAD] = 2 * np.arange(len(automaton)) * width
-    return table.reshape(-1)
+    base = np.zeros(len(automaton), np.int32)
+    root = np.zeros(width, np.int32)  # a symbol the reference lacks leads nowhere
+    root[list(automaton[0])] = list(automaton[0].values())
+    cost = np.where(root > 0, 1, 2).astype(np.int32)
+    cost[_PAD] = 0
+    # Rows of several transitions go ever further on; those of one then fill the gaps.
+    taken: dict[int, tuple[int, int]] = {}
+    at = gap = width
+    for state in sorted(range(len(automaton)), key=lambda s: -len(automaton[s])):
+        moves = automaton[state]
+        if len(moves) > 1:
+            while any(at + symbol in taken for symbol in moves):
+                at += 1
+            base[state] = at
+        elif moves:
+            while gap in taken:
+                gap += 1
+            base[state] = gap - next(iter(moves))
+        taken.update((int(base[state]) + symbol, (state, to)) for symbol, to in moves.items())
+    size = max(taken, default=0) + width + 1
+    owner, target = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    places = np.fromiter(taken, np.int64, len(taken))
+    owner[places], target[places] = np.array(list(taken.values()), np.int32).reshape(-1, 2).T
+    return Parser(base, owner, target, root, cost)
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -99,25 +124,21 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     texts: dict[str, list[str]] = {}
     for row in sample:
         texts.setdefault(row["lang"], []).append(row["text"].lower())
-    seen: dict[str, int] = {}
-    for char in "".join("".join(t) for t in texts.values()):
-        if char.isalpha():
-            seen[char] = seen.get(char, 0) + 1
-    common = sorted(seen, key=lambda c: (-seen[c], c))[:MAX_LETTERS]
-    table = _symbol_table(common)
-    tables, bits = [], []
+    letters = sorted({char for own in texts.values() for t in own for char in t if char.isalpha()})
+    table = _symbol_table(letters)
+    parsers, bits = [], []
     for own in texts.values():
         data, _ = _symbols(own, table)
         symbols = data.tolist()
-        tables.append(_parser(symbols, _PAD + 1 + len(common)))
+        parsers.append(_parser(symbols, _PAD + 1 + len(letters)))
         bits.append(math.log2(len(symbols) + 1))
-    return LanguageModel(tuple(texts), table, tuple(tables), tuple(bits))
+    return LanguageModel(tuple(texts), table, tuple(parsers), tuple(bits))
 
 
 def _symbol_table(letters: list[str]) -> np.ndarray:
     """A symbol for every code point: one for each of ``letters``, one for all other letters."""
     table = np.fromiter((_OTHER if chr(c).isalpha() else _BREAK for c in range(0x110000)),
-                        np.uint8, 0x110000)
+                        np.min_scalar_type(_PAD + len(letters)), 0x110000)
     table[[ord(c) for c in letters]] = _PAD + 1 + np.arange(len(letters))
     return table
 
@@ -133,15 +154,15 @@ def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return data[keep], np.diff(np.concatenate([[0], kept[ends]]))
 
 
-def _phrases(table: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+def _phrases(parser: Parser, lanes: np.ndarray) -> np.ndarray:
     """Phrases in each column of ``lanes``; all columns advance by one symbol at a time."""
     state = np.zeros(lanes.shape[1], np.int32)
     count = np.zeros(lanes.shape[1], np.int32)
     for symbols in lanes:
-        state += symbols
-        move = table[state]
-        count += move & 1
-        state = move >> 1
+        at = parser.base[state] + symbols
+        goes_on = parser.owner[at] == state
+        count += np.where(goes_on & (state > 0), 0, parser.cost[symbols])
+        state = np.where(goes_on, parser.target[at], parser.root[symbols])
     return count
 
 
@@ -155,8 +176,8 @@ def _judge(texts: list[str], model: LanguageModel) -> tuple[list[str], list[floa
     lanes.reshape(-1)[place] = data
     lanes = np.ascontiguousarray(lanes.T)
     owner = np.repeat(np.arange(len(texts)), parts)
-    costs = np.stack([bits * np.bincount(owner, _phrases(table, lanes), len(texts))
-                      for table, bits in zip(model.moves, model.bits)])
+    costs = np.stack([bits * np.bincount(owner, _phrases(parser, lanes), len(texts))
+                      for parser, bits in zip(model.parsers, model.bits)])
     letters = np.bincount(np.repeat(np.arange(len(texts)), lengths), data != _BREAK, len(texts))
     best = costs.argmin(axis=0)
     ranked = np.sort(costs, axis=0)

@@ -12,6 +12,7 @@ from drawlake.llm.tables import in_storage_order, stored, tasks_for, unpacked
 
 BLOCK_BYTES = 1 << 16
 FILE_BYTES = 1 << 27  # of text in one file of a mixed corpus
+CYCLE_SLOTS = 1000  # about as many, if weights follow the sizes of the sources
 
 #: One cycle of a schedule, from ``n``, the blocks that each source has in it. With ``total``
 #: slots, a source's k-th block is released at floor((k - 1) * total / n) and due at
@@ -67,12 +68,14 @@ def mix_slots(docs: DataFrame, weights: Mapping[str, int] | None = None, source:
     """Deal every row of a stored table a ``slot`` so that the slots interleave the sources.
 
     Each source is cut, in storage order, into blocks of ``block_bytes``. In a cycle of as many
-    slots as the weights add up to, a source gets as many blocks as its weight (one unless
-    ``weights`` names it), earliest deadline first among the released blocks. In any run of slots
+    slots as the weights add up to, a source gets as many blocks as its weight, earliest deadline first among the released blocks. In any run of slots
     from the start, a source is then less than one block away from its share, as long as
     no source has run out; the others then share the slots by their weights. Nothing is
     dropped or repeated.
 
+    A source that ``weights`` doesn't name has weight one. Without ``weights``, each has its share of all
+    blocks, in thousandths and one at least, so that all sources last almost to the end.
+
     Returns ``doc`` (the row), ``source``, ``block``, ``slot`` and ``row`` (the order within a
     slot). A NULL source counts as the source named ''; NULL and empty texts take one byte; a text
     larger than a block takes the slot in which it begins and leaves the next ones of its source
@@ -85,7 +88,8 @@ def mix_slots(docs: DataFrame, weights: Mapping[str, int] | None = None, source:
     sizes = stored(docs.groupBy(named.alias("source")).agg(
         F.sum(stored_size(F.col(f"`{text}`"))).alias("size")), "source-sizes")
     blocks = sizes.select("source", F.ceil(F.col("size") / block_bytes).alias("blocks"))
-    weight = F.lit(1)
+    weight = F.lit(1) if weights else F.greatest(F.lit(1), F.round(
+        CYCLE_SLOTS * F.col("blocks") / blocks.agg(F.sum("blocks")).scalar()))
     for name, share in (weights or {}).items():
         weight = F.when(F.col("source") == name, F.lit(share)).otherwise(weight)
     plan = stored(_schedule(blocks, weight.cast("long")), "mix-schedule").withColumnRenamed("source", "_source")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -41,6 +42,25 @@ class Written(WriterCommitMessage):
     path: str | None
 
 
+def storage_uri(location: str) -> str:
+    """A location as Arrow knows it: what Hadoop calls ``s3a`` or ``s3n`` is ``s3`` there."""
+    return re.sub("^s3[an]://", "s3://", location)
+
+
+def storage(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a location and the path in it."""
+    return fs.FileSystem.from_uri(storage_uri(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that the cluster gives to paths without one."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return path
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop.Path(path).makeQualified(default, hadoop.Path(os.getcwd())).toString()
+
+
 class WarcReader(DataSourceReader):
     """Reads headers first and passes over the content of records that no filter lets through."""
 
@@ -58,7 +78,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Files]:
         """Whole files, small ones together, up to ``PARTITION_BYTES`` where a file allows it."""
-        store, root = fs.FileSystem.from_uri(self.location)
+        store, root = storage(self.location)
         plan, size = [], PARTITION_BYTES
         for f in sorted(store.get_file_info(fs.FileSelector(root)), key=lambda f: f.path):
             if f.type != fs.FileType.File or f.base_name[0] in "._":
@@ -71,7 +91,7 @@ class WarcReader(DataSourceReader):
         return plan or [Files([])]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.location)
+        store, _ = storage(self.location)
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as file:
@@ -116,7 +136,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.location = options["path"]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        store, root = fs.FileSystem.from_uri(self.location)
+        store, root = storage(self.location)
         store.create_dir(root, recursive=True)
         path, out = f"{root}/_{uuid.uuid4().hex}.warc", None
         for batch in iterator:
@@ -135,13 +155,13 @@ class WarcWriter(DataSourceArrowWriter):
         return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
     def commit(self, messages: list[Written]) -> None:
-        store, root = fs.FileSystem.from_uri(self.location)
+        store, root = storage(self.location)
         for i, message in enumerate(m for m in messages if m and m.path):
             name = message.path.rpartition("_")[2]
             store.move(message.path, f"{root}/part-{i:05d}-{name}")
 
     def abort(self, messages: list[Written]) -> None:
-        store, _ = fs.FileSystem.from_uri(self.location)
+        store, _ = storage(self.location)
         for message in messages:
             if message and message.path:
                 store.delete_file(message.path)
@@ -153,7 +173,7 @@ def _header(value: str) -> str:
 
 
 class WarcSource(DataSource):
-    """``format("warc")`` with option ``path``, a folder of ``.warc`` or ``.warc.gz`` files.
+    """``format("warc")`` with option ``path``, a folder of ``.warc`` or ``.warc.gz`` files as a URI.
 
     Option ``payload=false`` reads headers only. Equality and IN filters on header columns are
     applied while reading, so the content of other records is never decoded.
@@ -177,7 +197,7 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
     """The records of all archives in a folder; switches on filter push-down for the session."""
     spark.conf.set(PUSHDOWN, "true")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    return spark.read.format("warc").option("payload", str(payload).lower()).load(qualified(spark, path))
 
 
 def write_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "url",
@@ -209,14 +229,14 @@ def write_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "u
                   F.when(again, _record_id(F.col("first_key"))).alias("refers_to"),
                   F.octet_length("html").cast("string").alias("payload_bytes"),
                   F.when(~again, F.col("html")).alias("payload"))
-     .write.format("warc").mode("append").option("path", path).save())
+     .write.format("warc").mode("append").option("path", qualified(spark, path)).save())
 
 
 def _record_id(key: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), F.coalesce(key, F.lit("")), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(F.url_encode(key), F.lit("")), F.lit(">"))
 
 
 def key_of(record_id: Column) -> Column:
     """The page key in a record number written by ``write_pages``; NULL where it was NULL."""
     key = F.regexp_extract(record_id, "^<urn:page:(.*)>$", 1)
-    return F.when(key != "", key)
+    return F.when(key != "", F.url_decode(key))
