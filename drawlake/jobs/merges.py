@@ -9,40 +9,41 @@ from drawlake.jobs import inputs
 from drawlake.plans.merge import merge_latest, retailer_history
 from drawlake.schemas import ENTRIES_DDL, RETAILERS_DDL
 from drawlake.session import new_work_dir
-from drawlake.sources import versioned
 from drawlake.sources.files import children
-from drawlake.sources.sinks import overwrite_table
-
+from drawlake.sources.sinks import overwrite_table, staged
 
 BUCKETS = 64
 
 
 def upsert(updates: DataFrame, table_root: str, key: str, newest_by: str, schema: str,
            buckets: int = BUCKETS) -> DataFrame:
-    """Merge ``updates`` into the versioned table at ``table_root``; returns the new version.
+    """Merge ``updates`` into the Parquet table at ``table_root``; returns the stored rows.
 
-    The table is stored by hash buckets of ``key``. Only the buckets that ``updates`` has keys in are
-    read and written anew; the others pass to the new version as they are. Large tables that get
-    small batches want many ``buckets``; after a change of their number, the next merge rewrites all.
+    The table is partitioned by hash buckets of ``key``. Only the buckets that ``updates`` has keys in
+    are read and overwritten; the others keep their files. Large tables that get small batches want
+    many ``buckets``; after a change of their number, the next merge rewrites all. Two merges into one
+    table must not run at once. Failed tasks and lost executors leave the table as it was. If the
+    driver itself dies while Spark moves finished buckets into place, restore the table before merging again.
     """
     spark = updates.sparkSession
-    base = versioned.current_version(spark, table_root) or 0
     column = f"bucket_of_{buckets}"
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    touched = {f"{column}={row[0]}" for row in updates.select(bucket).distinct().collect()}
-    stored = versioned.folders_of(spark, table_root, base) if base else []
-    kept = [f for f in stored if (name := f.rpartition("/")[2]).startswith(f"{column}=")
-            and name not in touched]
-    merged = [f for f in stored if f not in kept]
-    current = versioned.read_folders(spark, table_root, merged, schema) if merged else None
-    folder = versioned.new_folder(base + 1)
-    (merge_latest(current, updates, key, newest_by).withColumn(column, bucket)
-     .hint("rebalance", column).write.partitionBy(column).parquet(f"{table_root}/{folder}"))
-    written = [f"{folder}/{name}" for name in children(spark, f"{table_root}/{folder}")
-               if name.startswith(f"{column}=")]
-    folders = kept + written or [folder]
-    versioned.record_version(spark, table_root, base + 1, folders)
-    return versioned.read_folders(spark, table_root, folders, schema)
+    stored = [name for name in children(spark, table_root) if name.startswith("bucket_of_")]
+    same_buckets = all(name.startswith(f"{column}=") for name in stored)
+    current = None
+    if stored:
+        current = spark.read.schema(schema).parquet(table_root)
+        if same_buckets:
+            touched = [row[0] for row in updates.select(bucket).distinct().collect()]  # ``buckets`` at most
+            current = current.where(F.col(column).isin(touched))
+        current = current.select(*updates.columns)
+    merged = merge_latest(current, updates, key, newest_by)
+    if not same_buckets:
+        merged = staged(merged, "merged-rows")  # the old files go before the new ones are written
+    (merged.withColumn(column, bucket).hint("rebalance", column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if same_buckets else "static")
+     .partitionBy(column).parquet(table_root))
+    return spark.read.schema(schema).parquet(table_root).select(*updates.columns)
 
 
 def retailer_upsert_latest(spark: SparkSession, source_dir: str,

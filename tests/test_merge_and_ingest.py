@@ -15,8 +15,8 @@ from conftest import data_dir
 from drawlake.jobs import layers, merges
 from drawlake.plans import merge
 from drawlake.schemas import RETAILERS_DDL
-from drawlake.sources import versioned
 from drawlake.sources.export_lines import parse_retailer_export
+from drawlake.sources.files import data_files
 from drawlake.sources.tables import read_source
 
 
@@ -26,30 +26,38 @@ def test_upsert_batches_in_any_order_and_rerun(spark, scratch):
     first, second = rows.randomSplit([0.5, 0.5], seed=5)
     a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     merges.upsert(first, a, "id", "updated_at", RETAILERS_DDL)
-    merges.upsert(second, a, "id", "updated_at", RETAILERS_DDL)
+    other = merges.upsert(second, a, "id", "updated_at", RETAILERS_DDL)
     merges.upsert(second, b, "id", "updated_at", RETAILERS_DDL)
     merges.upsert(first, b, "id", "updated_at", RETAILERS_DDL)
     again = merges.upsert(rows, b, "id", "updated_at", RETAILERS_DDL)
-    assert spark_rows(versioned.read_current(spark, a)) == spark_rows(again)
+    assert spark_rows(other) == spark_rows(again)
     assert_same(again, duck(source), merge.RETAILER_LATEST_SQL)
-    assert versioned.current_version(spark, b) == 3
 
 
 def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    def merge(updates, **settings):
+        merged = merges.upsert(updates, scratch, "id", "updated_at", RETAILERS_DDL, **settings)
+        return spark_rows(merged), set(data_files(spark, scratch))
+
     rows = read_source(spark, data_dir("odd"), "retailers")
-    merges.upsert(rows, scratch, "id", "updated_at", RETAILERS_DDL)
-    before = set(versioned.folders_of(spark, scratch, 1))
+    _, before = merge(rows)
     one = rows.where("updated_at IS NOT NULL").limit(1).withColumn("updated_at", F.expr("updated_at + INTERVAL 99 YEARS"))
     one = spark.createDataFrame(one.collect(), one.schema)
-    merged = merges.upsert(one, scratch, "id", "updated_at", RETAILERS_DDL)
-    after = set(versioned.folders_of(spark, scratch, 2))
+    merged, after = merge(one)
     assert len(before) > 20 and len(before - after) == len(after - before) == 1
+    assert sum(merged.values()) == rows.select("id").distinct().count()
+    assert spark_rows(one).keys() <= merged.keys()
+    assert merge(one.limit(0)) == (merged, after)
+    dealt_anew, files = merge(one, buckets=3)
+    assert len({name.split("/")[0] for name in files}) == 3 and dealt_anew == merged
+
+
+def test_first_batch_may_be_empty(spark, scratch):
+    rows = read_source(spark, data_dir("odd"), "retailers")
+    root = os.path.join(scratch, "table")
+    assert merges.upsert(rows.limit(0), root, "id", "updated_at", RETAILERS_DDL).count() == 0
+    merged = merges.upsert(rows, root, "id", "updated_at", RETAILERS_DDL)
     assert merged.count() == rows.select("id").distinct().count()
-    assert spark_rows(merged.where(F.col("id") == one.first()["id"])) == spark_rows(one)
-    nothing = merges.upsert(one.limit(0), scratch, "id", "updated_at", RETAILERS_DDL)
-    assert set(versioned.folders_of(spark, scratch, 3)) == after and spark_rows(nothing) == spark_rows(merged)
-    dealt_anew = merges.upsert(one, scratch, "id", "updated_at", RETAILERS_DDL, buckets=3)
-    assert len(versioned.folders_of(spark, scratch, 4)) == 3 and spark_rows(dealt_anew) == spark_rows(merged)
 
 
 def test_history_rerun_is_identical(spark):
@@ -237,15 +245,6 @@ def test_upsert_on_another_file_system_keeps_old_ids(spark, scratch):
         files.set("fs.defaultFS", default)
 
 
-def test_second_writer_on_the_same_version_fails(spark, scratch):
-    import pytest
-    versioned.commit(spark.range(1).toDF("x"), scratch)
-    versioned.commit(spark.range(2).toDF("x"), scratch, base=1)
-    with pytest.raises(Exception, match="exist"):
-        versioned.commit(spark.range(3).toDF("x"), scratch, base=1)
-    assert versioned.read_current(spark, scratch).count() == 2
-
-
 def test_long_fields_parse_and_the_first_bad_line_is_named(spark):
     from drawlake.schemas import RETAILERS, column_names
     names = column_names(RETAILERS)

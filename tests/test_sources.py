@@ -1,4 +1,4 @@
-"""Source readers: CSV quoting rules, JDBC slicing, versioned tables, layer writes."""
+"""Source readers: CSV quoting rules, JDBC slicing, layer writes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from drawlake.sources import versioned
 from drawlake.sources.jdbc import connection_properties, hash_predicates
 from drawlake.sources.sinks import overwrite_table
 from drawlake.sources.tables import read_csv_source
@@ -52,15 +51,6 @@ def test_credentials_come_from_the_environment(monkeypatch):
     assert "password" not in connection_properties()
 
 
-def test_versioned_table_commits_in_order(spark, scratch):
-    root = os.path.join(scratch, "t")
-    assert versioned.read_current(spark, root) is None
-    versioned.commit(spark.createDataFrame([(1,)], "x int"), root)
-    versioned.commit(spark.createDataFrame([(2,), (3,)], "x int"), root)
-    assert versioned.current_version(spark, root) == 2
-    assert sorted(r.x for r in versioned.read_current(spark, root).collect()) == [2, 3]
-
-
 def test_overwrite_reports_rows_and_replaces_schema(spark, scratch):
     path = os.path.join(scratch, "t")
     assert overwrite_table(spark.createDataFrame([(1, "a")], "x int, y string"), path) == 1
