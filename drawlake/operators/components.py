@@ -5,7 +5,8 @@ farmer with another retailer). Each round moves labels one hop across the edges
 grouped minimums, lets every node adopt its label's own label (pointer jumping, so long
 chains shrink geometrically), then checkpoints the labels to the shared checkpoint folder so the lineage
 stays one round deep and a lost executor only recomputes the current round. The loop ends
-when no label changes, so the result is exact.
+when no label changes, so the result is exact. Nodes, shared values and labels that hold a large
+share of the rows are joined without being gathered in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawlake.operators.joins import frequent_keys, join_lookup
 from drawlake.session import checkpoint_dir
 
 
@@ -28,17 +30,18 @@ def connected_components(edges: DataFrame, node: str, via: str,
     links = links.checkpoint()
     labels = links.select("n").distinct().select("n", F.col("n").alias("label")).checkpoint()
     rounds = 0
+    n_links, n_nodes = links.count(), labels.count()
+    often_n, often_v = frequent_keys(links, "n", n_links), frequent_keys(links, "v", n_links)
     while True:
         rounds += 1
-        via_label = (links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
-        proposed = links.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
+        via_label = join_lookup(links, labels, "n", often_n).groupBy("v").agg(F.min("label").alias("vl"))
+        proposed = join_lookup(links, via_label, "v", often_v).groupBy("n").agg(F.min("vl").alias("pl"))
         hooked = (labels.join(proposed, "n", "left")
-                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")))
+                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")).checkpoint())
         # Pointer jumping: take the label of the label, halving long chains each round.
-        jumps = hooked.select(F.col("n").alias("_ln"), F.col("label").alias("_jl"))
-        updated = (hooked.join(jumps, hooked["label"] == jumps["_ln"], "left")
-                   .select("n", F.least("label", F.coalesce("_jl", "label")).alias("label"))
-                   .checkpoint())
+        jumps = hooked.select(F.col("n").alias("label"), F.col("label").alias("next"))
+        updated = (join_lookup(hooked, jumps, "label", frequent_keys(hooked, "label", n_nodes))
+                   .select("n", F.least("label", "next").alias("label")).checkpoint())
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "n")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated

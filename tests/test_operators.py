@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from drawlake.operators.components import connected_components
+from drawlake.operators.joins import frequent_keys, join_lookup
 from drawlake.operators.latest import latest_per_key
 from drawlake.operators.ordered import ordered_scan
 from drawlake.operators.ranking import competition_rank
@@ -99,6 +100,26 @@ def test_connected_components_match_union_find(spark):
     assert got == union_find_components(edges)
 
 
+def test_components_of_a_hub_and_many_pairs(spark):
+    edges = [(i, 0) for i in range(300)] + [(1000 + i, 1 + i // 2) for i in range(600)] + [(5000, i) for i in range(400, 700)]
+    df = spark.createDataFrame(edges, "node int, via int")
+    got = {r.node: r.component for r in connected_components(df, "node", "via").collect()}
+    assert got == union_find_components(edges)
+
+
+def test_lookup_of_frequent_keys_shuffles_only_the_others(spark):
+    keys = [b"hot"] * 500 + [bytes([i]) for i in range(200)] + [None] * 300
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k binary, i int")
+    lookup = spark.createDataFrame([(b"hot", 1), (b"\x05", 2), (b"unused", 3)], "k binary, x int")
+    often = frequent_keys(rows, "k")
+    assert often == [b"hot"] and frequent_keys(rows.limit(0), "k") == []
+    for frequent in (often, []):
+        got = join_lookup(rows, lookup, "k", frequent)
+        assert sorted((r.i, r.x) for r in got.collect()) == [(i, 1) for i in range(500)] + [(505, 2)]
+        every = join_lookup(rows, lookup, "k", frequent, "left")
+        assert every.count() == 1000 and every.where("x is null").count() == 499
+
+
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 5)),
               st.integers(0, 30)),
