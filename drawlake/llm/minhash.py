@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from drawlake.llm.tables import place_of, stored, tasks_for
 from drawlake.llm.text_arrays import SEPARATORS, chunks, hash_segments, per_text, segments
 from drawlake.operators.components import connected_components
+from drawlake.operators.joins import frequent_keys, join_lookup
 
 SHINGLE_WORDS = 3
 SIMILAR = 85  # percent
@@ -192,11 +193,12 @@ def _groups(sets: DataFrame) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * band + 1, band)) for i in range(BANDS)])
     bands = stored(sets.select("digest", "n", F.explode(keys).alias("band")), "sketch-bands")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(bands.join(shared, "band"), "shared-bands")
+    members = stored(join_lookup(bands, shared, "band", frequent_keys(bands, "band")), "shared-bands")
     met = members.groupBy("digest").agg(F.sum("size").alias("met"))
     centers = (members.join(met, "digest").groupBy("band")
                .agg(F.max(F.struct("met", "digest"))["digest"].alias("center")))
-    return stored(members.join(centers, "band").select("center", "digest", "n").distinct(), "candidate-groups")
+    named = join_lookup(members, stored(centers, "band-centers"), "band", frequent_keys(members, "band"))
+    return stored(named.select("center", "digest", "n").distinct(), "candidate-groups")
 
 
 def _dealt(groups: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def _dealt(groups: DataFrame) -> DataFrame:
         F.sequence(i, last), lambda j: F.struct(i.alias("i"), j.alias("j"), F.lit(0).alias("side")))))
     meeting = F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(
         F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), (own > other).cast("int").alias("side")))
-    return groups.join(blocks, "center").select(
+    return join_lookup(groups, blocks, "center", frequent_keys(groups, "center")).select(
         "center", "digest", central.alias("central"), F.explode(F.when(central, everywhere).otherwise(meeting)).alias("b")
         ).select("center", "digest", "central", "b.*")
 
@@ -256,11 +258,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     links = stored(near_links(docs, sets, text, words, percent).distinct(), "similar-sets")
     classes = connected_components(links, "node", "via")
     found = sets.join(classes, F.col("digest") == F.col("node"), "left").where("copies > 1 or node is not null")
-    found = stored(found.select(F.col("digest").alias("_digest"), "first", F.coalesce("component", "digest").alias("class")),
+    found = stored(found.select("digest", "first", F.coalesce("component", "digest").alias("class")),
                    "near-classes")
     firsts = found.groupBy("class").agg(F.min("first").alias("first"))
-    members = found.select("_digest", "class").join(firsts, "class")
+    members = join_lookup(found.select("digest", "class"), firsts, "class", frequent_keys(found, "class"))
     component = F.coalesce("first", "id")
-    return rows.join(members, F.col("digest") == F.col("_digest"), "left").select(
+    return join_lookup(rows, stored(members, "class-members"), "digest", frequent_keys(rows, "digest"), "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), component.isNull()).alias("kept"))

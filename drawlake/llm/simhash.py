@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.llm.tables import packed, place_of, stored, tasks_for, unpacked
+from drawlake.llm.tables import join_places, packed, place_of, stored, tasks_for, unpacked
 from drawlake.operators.components import connected_components
+from drawlake.operators.joins import frequent_keys, join_lookup
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -170,9 +171,13 @@ def near_duplicate_classes(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     distinct = stored(rows.groupBy("fp").agg(F.min("id").alias("first")), "fingerprints")
     links = stored(near_links(distinct, max_bits), "fingerprint-links")
     classes = connected_components(links, "fp", "via").withColumnRenamed("component", "class")
-    labelled = distinct.join(classes, "fp", "left").withColumn("class", F.coalesce("class", "fp"))
-    firsts = labelled.groupBy("class").agg(F.min("first").alias("first"))
-    return labelled.drop("first").join(firsts, "class").select("fp", "class", "first")
+    linked = stored(distinct.join(classes, "fp"), "linked-fingerprints")
+    firsts = linked.groupBy("class").agg(F.min("first").alias("first_in_class"))
+    found = join_lookup(linked.select("fp", "class"), firsts, "class", frequent_keys(linked, "class"))
+    return stored(distinct.join(found, "fp", "left").select(
+        "fp", F.coalesce("class", "fp").alias("class"),
+        F.when(F.col("class").isNull(), F.col("first")).otherwise(F.col("first_in_class")).alias("first")),
+        "fingerprint-classes")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -185,7 +190,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = stored(docs.select(F.col(f"`{key}`").alias("id"), fingerprint(F.col(f"`{text}`"), words)
                               .alias("fp")), "document-fingerprints")
-    return rows.join(near_duplicate_classes(rows, max_bits), "fp").select(
+    classes = near_duplicate_classes(rows, max_bits)
+    return join_lookup(rows, classes, "fp", frequent_keys(rows, "fp")).select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first").alias("component_id"))
 
@@ -202,6 +208,7 @@ def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                               fingerprint(F.col(f"`{text}`"), words).alias("fp")), "document-fingerprints")
     classes = near_duplicate_classes(rows, max_bits).select("fp", "class")
     order = F.struct(F.col("id").isNull(), "id", "row")
-    kept = stored(rows.join(classes, "fp").groupBy("class").agg(F.min(order)["row"].alias("row"))
-                  .select("row"), "kept-rows")
-    return unpacked(packed(docs, row=row).join(kept.hint("shuffle_hash"), "row", "left_semi"), docs)
+    kept = (join_lookup(rows, classes, "fp", frequent_keys(rows, "fp"))
+            .groupBy("class").agg(F.min(order)["row"].alias("row")))
+    dropped = stored(rows.select("row").join(kept, "row", "left_anti"), "dropped-rows")
+    return unpacked(join_places(packed(docs, row=row), dropped, "left_anti"), docs)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from drawlake.session import new_work_dir
 
 PIECE_ROWS = 1024  # consecutive rows of a file that are summed together
+FEW_PLACES = 100_000  # rows named by their places that are broadcast, some 200 bytes each
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -57,6 +58,16 @@ def place_of(docs: DataFrame) -> Column:
     return F.struct(stored_at["file_path"].alias("file"), stored_at["row_index"].alias("at"))
 
 
+def join_places(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to the stored table ``places`` on their column ``row`` (see ``place_of``).
+
+    Up to ``FEW_PLACES`` places are broadcast, so that no text moves. More are joined by a hash table
+    in each task, which shuffles the texts but does not sort them.
+    """
+    few = places.count() <= FEW_PLACES
+    return rows.join(F.broadcast(places) if few else places.hint("shuffle_hash"), "row", how)
+
+
 def in_storage_order(docs: DataFrame, size: Column, group: Column) -> DataFrame:
     """Running size and row count of every row within its group, in storage order.
 
