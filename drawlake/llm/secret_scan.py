@@ -83,7 +83,7 @@ def find_secrets(versions: DataFrame, key: str = "doc_id", text: str = "text",
     matches of a rule are leftmost and don't overlap. ``ledger`` is the folder of the ledger; it
     is created if it does not exist, and without one a run starts afresh. NULL text counts as
     empty. Repeated texts are scanned once and reported for each row, so a text that makes up a
-    third of the table costs no more than any other. Few new texts are scanned where they lie, and a
+    third of the table costs no more than any other. New texts are scanned where they lie, and a
     run without any scans nothing. Other columns are ignored.
     """
     spark = versions.sparkSession
@@ -99,10 +99,10 @@ def find_secrets(versions: DataFrame, key: str = "doc_id", text: str = "text",
     todo = F.array_except(F.array(*[F.lit(r.key) for r in rules]),
                           F.coalesce("done", F.array().cast("array<string>")))
     unseen = stored(rows.groupBy("blob").agg(F.min("row").alias("row")).join(done, "blob", "left")
-                    .select("row", "blob", todo.alias("todo")).where(F.size("todo") > 0), "unseen-texts")
+                    .select("row", todo.alias("todo")).where(F.size("todo") > 0), "unseen-texts")
     if not unseen.isEmpty():
         texts = versions.select(row.alias("row"), content.alias("text"))
-        contents = join_places(texts, unseen).select("blob", "todo", "text")
+        contents = join_places(texts, unseen).select(F.unhex(F.sha2("text", 256)).alias("blob"), "todo", "text")
         _scan(contents, rules).write.mode("append").parquet(ledger)
 
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.key), F.lit(i))])

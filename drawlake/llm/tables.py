@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from drawlake.session import new_work_dir
 
 PIECE_ROWS = 1024  # consecutive rows of a file that are summed together
-FEW_PLACES = 100_000  # rows named by their places that are broadcast, some 200 bytes each
+BITMAP_ROWS = 32_768  # consecutive rows of a file that one bitmap covers, the size Spark's bitmaps have
+FEW_BITMAPS = 10_000  # bitmaps that are broadcast, some 4 KB each
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -61,11 +62,25 @@ def place_of(docs: DataFrame) -> Column:
 def join_places(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``rows`` to the stored table ``places`` on their column ``row`` (see ``place_of``).
 
-    Up to ``FEW_PLACES`` places are broadcast, so that no text moves. More are joined by a hash table
-    in each task, which shuffles the texts but does not sort them.
+    Places are distinct; their other columns should take few values, as a set of rules does. Places are
+    packed into bitmaps, one bit for each row of a file, and broadcast, so that no text moves: a
+    billion rows take some 125 MB. Beyond ``FEW_BITMAPS`` bitmaps the places themselves are joined by a hash
+    table in each task, which shuffles the texts but does not sort them.
     """
-    few = places.count() <= FEW_PLACES
-    return rows.join(F.broadcast(places) if few else places.hint("shuffle_hash"), "row", how)
+    more = [c for c in places.columns if c != "row"]
+    part = F.floor(F.col("row.at") / BITMAP_ROWS)
+    # Places are dealt by file before they are packed, so that no half-empty bitmaps are shuffled.
+    bitmaps = stored(places.select(F.col("row.file").alias("_file"), part.alias("_part"),
+                                   (F.col("row.at") % BITMAP_ROWS).alias("_bit"), *more)
+                     .repartition("_file", "_part").groupBy("_file", "_part", *more)
+                     .agg(F.bitmap_construct_agg("_bit").alias("_bits")), "place-bitmaps")
+    if bitmaps.count() > FEW_BITMAPS:
+        return rows.join(places.hint("shuffle_hash"), "row", how)
+    bit = F.col("row.at") % BITMAP_ROWS
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    named = ((F.col("row.file") == F.col("_file")) & (part == F.col("_part"))
+             & (F.getbit(byte, (bit % 8).cast("int")) == 1))
+    return rows.join(F.broadcast(bitmaps), named, how).drop("_file", "_part", "_bits")
 
 
 def in_storage_order(docs: DataFrame, size: Column, group: Column) -> DataFrame:

@@ -277,6 +277,21 @@ def test_secrets_match_brute_force_and_stay_in_the_ledger(spark, docs, empty, sc
     assert secret_scan.find_secrets(docs).count() == docs.count() and secret_scan.find_secrets(empty).count() == 0
 
 
+def test_texts_stay_where_they_lie_however_many_are_picked(spark, monkeypatch):
+    rows = stored(spark.range(0, 240_000, 1, 2).selectExpr("id", "concat('text ', id) AS text"), "many-texts")
+    placed = rows.select("id", "text", tables.place_of(rows).alias("row"))
+    places = stored(placed.where("id % 7 != 3").selectExpr("row", "array(id % 2) AS todo"), "many-places")
+    picked = tables.join_places(placed, places)
+    rest = tables.join_places(placed, places.select("row"), "left_anti")
+    for found in (picked, rest):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    monkeypatch.setattr(tables, "FEW_BITMAPS", 0)
+    for found in (picked, tables.join_places(placed, places)):
+        assert found.where("id % 7 != 3 AND todo[0] = id % 2").count() == found.count() == places.count()
+    assert rest.where("id % 7 = 3").count() == rest.count() == 240_000 - places.count()
+
+
 def repair_cost_by_hand(roles: tuple[int, ...]) -> int:
     """Cheapest legal role sequence by trying all of them."""
     costs = {-1: 0}
