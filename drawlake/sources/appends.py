@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from drawlake.sources.files import children, data_files, located, path_exists
+from drawlake.sources.sinks import COMPRESSION
 
 
 def append_once(df: DataFrame, path: str, staging: str, partition_by: Sequence[str] = ()) -> None:
@@ -23,7 +24,7 @@ def append_once(df: DataFrame, path: str, staging: str, partition_by: Sequence[s
     written = [a for a in children(spark, staging) if path_exists(spark, f"{staging}/{a}/_SUCCESS")]
     if not written:
         written = [f"rows-{uuid.uuid4().hex[:12]}"]
-        df.write.partitionBy(*partition_by).parquet(f"{staging}/{written[0]}")
+        df.write.partitionBy(*partition_by).parquet(f"{staging}/{written[0]}", compression=COMPRESSION)
     for name in data_files(spark, f"{staging}/{written[0]}"):
         files, source = located(spark, f"{staging}/{written[0]}/{name}")
         _, target = located(spark, f"{path}/{name}")

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from drawlake.jobs.incremental import incremental_refresh
 from drawlake.jobs.run import BRONZE_TABLES, GOLD_TABLES, SILVER_CLUSTERING, CampaignRun
+from drawlake.plans import silver
 from drawlake.sources import appends
 from drawlake.sources.appends import append_once
+from drawlake.sources.layout import full_id, short_id
+from drawlake.sources.tables import read_source
 
 STAMPS = ("_ingested_at", "_silver_processed_at")
 
@@ -64,3 +67,22 @@ def test_append_is_finished_after_a_stop(spark, scratch, monkeypatch):
         append_once(new, table, staging, ["part"])
     assert sorted((r.x, str(r.part)) for r in spark.read.parquet(table).collect()) == [
         (0, "a"), (1, "a"), (1, "a"), (2, "b"), (3, "None")]
+
+
+def test_ledger_rows_move_once_to_their_clustered_files(spark):
+    ledger = read_source(spark, data_dir("sf0.001"), "retailer_ledger")
+    laid = silver.ledger_enriched(ledger, "2025-03-01T00:00:00Z", laid_out=True)
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
+    plain = silver.ledger_enriched(ledger, "2025-03-01T00:00:00Z")
+    cut = silver.ledger_enriched(ledger, "2025-03-01T00:00:00Z", slice_rows=20, laid_out=True)
+    assert sorted(map(str, laid.collect())) == sorted(map(str, plain.collect())) == sorted(map(str, cut.collect()))
+
+
+def test_short_ids_keep_any_text(spark):
+    uuid = "0a1b2c3d-0000-4fff-8abc-0123456789ab"  # made up for the test
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid[1:] + "\n", uuid.replace("-", ""), "x" * 16, "é\0", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "id string").select("id", short_id(F.col("id")).alias("short"))
+    found = rows.select("id", "short", full_id(F.col("short")).alias("full")).collect()
+    assert [r.full for r in found] == texts and len(found[0].short) == 16
+    assert len({r.short and bytes(r.short) for r in found}) == len(texts)
